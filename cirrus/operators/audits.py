@@ -221,3 +221,133 @@ def forecast_revisions(stored: DataFrame, updates: DataFrame) -> DataFrame:
         "mean_abs_change",
         "max_abs_change",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Independent statements of what the reports return, over tables registered
+# under their names. Days and hours are taken in UTC.
+
+_DAY = "CAST(timezone('UTC', forecast_timestamp) AS DATE)"
+
+CITY_FRESHNESS_SQL = """
+SELECT city_id, count(*) AS n_rows, min(forecast_timestamp) AS first_forecast,
+       max(forecast_timestamp) AS last_forecast, max(load_timestamp) AS last_load,
+       count(DISTINCT city_name) AS n_names
+FROM forecasts GROUP BY city_id
+"""
+
+CITY_DAY_SUMMARY_SQL = f"""
+SELECT city_id, city_name, {_DAY} AS forecast_date, count(*) AS n_rows,
+       min(temperature_celsius) AS min_temp_celsius, max(temperature_celsius) AS max_temp_celsius,
+       avg(temperature_celsius) AS avg_temp_celsius,
+       avg(CASE WHEN CAST(humidity AS VARCHAR) NOT IN ('nan', '-nan') THEN humidity END) AS avg_humidity,
+       max(CASE WHEN CAST(probability_precipitation AS VARCHAR) NOT IN ('nan', '-nan') THEN probability_precipitation END) AS max_pop
+FROM forecasts WHERE forecast_timestamp IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+DAILY_TOP3_RANGE_SQL = f"""
+WITH r AS (
+  SELECT {_DAY} AS forecast_date, city_id, city_name,
+         max(temperature_celsius) - min(temperature_celsius) AS temp_range
+  FROM forecasts WHERE forecast_timestamp IS NOT NULL GROUP BY 1, 2, 3),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY forecast_date
+        ORDER BY temp_range DESC NULLS LAST, city_id NULLS LAST, city_name NULLS LAST) AS rank_in_day FROM r)
+SELECT forecast_date, CAST(rank_in_day AS INTEGER) AS rank_in_day, city_id, city_name, temp_range
+FROM k WHERE rank_in_day <= 3
+"""
+
+HIGH_HUMIDITY_DAILY_COUNTS_SQL = f"""
+SELECT city_id, city_name, {_DAY} AS forecast_date, count(*) AS n_slots, max(humidity) AS max_humidity
+FROM forecasts
+WHERE forecast_timestamp IS NOT NULL AND humidity > 90 AND CAST(humidity AS VARCHAR) NOT IN ('nan', '-nan')
+GROUP BY 1, 2, 3
+"""
+
+WEATHER_CONDITION_COUNTS_SQL = """
+WITH c AS (SELECT city_id, weather_main, count(*) AS n_rows FROM forecasts GROUP BY 1, 2)
+SELECT city_id, weather_main, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY city_id) AS share FROM c
+"""
+
+CITY_NAME_COLLISIONS_SQL = """
+SELECT city_name, count(DISTINCT city_id) AS n_ids, count(*) AS n_rows
+FROM forecasts GROUP BY city_name HAVING count(DISTINCT city_id) >= 2
+"""
+
+DUPLICATE_KEY_AUDIT_SQL = """
+SELECT city_id, forecast_timestamp, sum(n) AS n_rows, count(*) AS n_distinct_rows,
+       max(load_timestamp) AS max_load_timestamp
+FROM (SELECT city_id, city_name, forecast_timestamp, temperature_celsius, temperature_fahrenheit,
+             feels_like_celsius, humidity, temp_min_kelvin, temp_max_kelvin, wind_speed, wind_deg,
+             probability_precipitation, weather_main, weather_description, weather_icon, load_timestamp,
+             daily_avg_temp_celsius, humidity_trend, daily_avg_feels_like_celsius, count(*) AS n
+      FROM forecasts WHERE city_id IS NOT NULL AND forecast_timestamp IS NOT NULL GROUP BY ALL) g
+GROUP BY city_id, forecast_timestamp HAVING sum(n) >= 2
+"""
+
+NULL_KEY_AUDIT_SQL = """
+SELECT city_id, count(*) AS n_rows, count(DISTINCT load_timestamp) AS n_loads
+FROM forecasts WHERE forecast_timestamp IS NULL GROUP BY city_id
+"""
+
+STORED_METRIC_DRIFT_SQL = f"""
+WITH g AS (
+  SELECT city_id, city_name, {_DAY} AS forecast_date, temperature_celsius,
+         CASE WHEN CAST(daily_avg_temp_celsius AS VARCHAR) NOT IN ('nan', '-nan') THEN daily_avg_temp_celsius END AS stored_avg
+  FROM forecasts WHERE forecast_timestamp IS NOT NULL),
+r AS (SELECT *, avg(temperature_celsius) OVER (PARTITION BY city_id, city_name, forecast_date) AS recomputed_avg FROM g)
+SELECT city_id, city_name, forecast_date, any_value(recomputed_avg) AS recomputed_avg,
+       count(DISTINCT stored_avg) AS n_stored_values, max(abs(stored_avg - recomputed_avg)) AS max_abs_diff
+FROM r GROUP BY 1, 2, 3
+"""
+
+UNIT_CONSISTENCY_CHECK_SQL = """
+SELECT city_id, city_name, forecast_timestamp, temperature_celsius, temperature_fahrenheit,
+       temperature_celsius * 9.0 / 5.0 + 32.0 AS expected_fahrenheit
+FROM forecasts
+WHERE abs(temperature_fahrenheit - (temperature_celsius * 9.0 / 5.0 + 32.0))
+      > 1e-9 * greatest(1.0, abs(temperature_fahrenheit))
+"""
+
+UNREFRESHED_FUTURE_ROWS_SQL = """
+WITH l AS (SELECT city_id, max(load_timestamp) AS last_load FROM forecasts GROUP BY city_id)
+SELECT f.city_id, f.forecast_timestamp, f.load_timestamp, l.last_load,
+       (epoch_us(l.last_load) - epoch_us(f.load_timestamp)) / 3600000000.0 AS age_hours
+FROM forecasts f JOIN l ON f.city_id = l.city_id
+WHERE f.forecast_timestamp > l.last_load AND f.load_timestamp < l.last_load
+"""
+
+FORECAST_LEAD_PROFILE_SQL = """
+SELECT CAST(floor((epoch_us(forecast_timestamp) - epoch_us(load_timestamp)) / 3600000000.0) AS BIGINT) AS lead_hours,
+       count(*) AS n_rows, count(DISTINCT city_id) AS n_cities, avg(temperature_celsius) AS avg_temp_celsius
+FROM forecasts WHERE forecast_timestamp IS NOT NULL GROUP BY 1
+"""
+
+HIGH_HUMIDITY_PERIODS_SQL = """
+WITH k AS (
+  SELECT city_id, forecast_timestamp,
+         max(CASE WHEN CAST(humidity AS VARCHAR) NOT IN ('nan', '-nan') THEN humidity END) AS max_h,
+         bool_or(humidity > 90 AND CAST(humidity AS VARCHAR) NOT IN ('nan', '-nan')) AS humid
+  FROM forecasts WHERE forecast_timestamp IS NOT NULL GROUP BY 1, 2),
+h AS (
+  SELECT *, CASE WHEN epoch_us(forecast_timestamp)
+                      - lag(epoch_us(forecast_timestamp)) OVER (PARTITION BY city_id ORDER BY forecast_timestamp)
+                      = 10800000000 THEN 0 ELSE 1 END AS is_start
+  FROM k WHERE humid),
+p AS (SELECT *, sum(is_start) OVER (PARTITION BY city_id ORDER BY forecast_timestamp
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pid FROM h)
+SELECT city_id, min(forecast_timestamp) AS period_start, max(forecast_timestamp) AS period_end,
+       count(*) AS n_slots, max(max_h) AS max_humidity
+FROM p GROUP BY city_id, pid
+"""
+
+FORECAST_REVISIONS_SQL = """
+WITH pairs AS (
+  SELECT u.batch_id, u.temperature_celsius - f.temperature_celsius AS d
+  FROM forecast_updates u JOIN forecasts f
+    ON u.city_id = f.city_id AND u.forecast_timestamp = f.forecast_timestamp),
+b AS (SELECT DISTINCT batch_id FROM forecast_updates)
+SELECT b.batch_id, count(p.d) AS n_pairs, avg(p.d) AS mean_change, avg(abs(p.d)) AS mean_abs_change,
+       max(abs(p.d)) AS max_abs_change
+FROM b LEFT JOIN pairs p ON b.batch_id = p.batch_id GROUP BY b.batch_id
+"""

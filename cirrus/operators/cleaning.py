@@ -91,3 +91,36 @@ def moving_avg_impute(
             F.when(F.col("imputed"), celsius_to_fahrenheit(F.col(column))).otherwise(F.col("temperature_fahrenheit")),
         )
     return out.drop("_fill")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Statistics per staged batch and exact city name, over ``forecast_updates``.
+
+CITY_TEMP_STATS_SQL = """
+SELECT batch_id, city_name, count(*) AS n_rows, avg(temperature_celsius) AS mean_temp_celsius,
+       stddev_samp(temperature_celsius) AS stddev_temp_celsius
+FROM forecast_updates GROUP BY batch_id, city_name
+"""
+
+_WITH_STATS = """
+WITH s AS (
+  SELECT u.*, avg(temperature_celsius) OVER (PARTITION BY batch_id, city_name) AS m,
+         stddev_samp(temperature_celsius) OVER (PARTITION BY batch_id, city_name) AS sd
+  FROM forecast_updates u),
+k AS (SELECT *, coalesce(sd = 0 OR (temperature_celsius >= m - 3 * sd AND temperature_celsius <= m + 3 * sd), false) AS kept
+      FROM s)
+"""
+
+SIGMA_OUTLIER_FILTER_SQL = _WITH_STATS + """
+SELECT batch_id, city_id, city_name, forecast_timestamp, temperature_celsius, temperature_fahrenheit,
+       feels_like_celsius, humidity, temp_min_kelvin, temp_max_kelvin, wind_speed, wind_deg,
+       probability_precipitation, weather_main, weather_description, weather_icon, load_timestamp,
+       daily_avg_temp_celsius, humidity_trend, daily_avg_feels_like_celsius
+FROM k WHERE kept
+"""
+
+SIGMA_OUTLIERS_SQL = _WITH_STATS + """
+SELECT batch_id, city_id, city_name, forecast_timestamp, temperature_celsius, m AS mean_temp_celsius,
+       sd AS stddev_temp_celsius, (temperature_celsius - m) / sd AS z
+FROM k WHERE NOT kept
+"""

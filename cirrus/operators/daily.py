@@ -80,3 +80,46 @@ def enrich_daily_metrics(df: DataFrame, group_cols: Sequence[str], hours: tuple[
     out = base.join(metrics, on=[*group_cols, "forecast_date"], how="left").drop("forecast_date")
     order = list(df.columns) if all(c in df.columns for c in metric_cols) else list(df.columns) + metric_cols
     return out.select(*order)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_DAY = "CAST(timezone('UTC', forecast_timestamp) AS DATE)"
+_HOUR = "hour(timezone('UTC', forecast_timestamp))"
+_HUM = "CASE WHEN CAST(humidity AS VARCHAR) NOT IN ('nan', '-nan') THEN humidity END"
+
+DAILY_CITY_MEANS_SQL = f"""
+SELECT batch_id, city_name, {_DAY} AS forecast_date, count(*) AS n_rows,
+       avg(temperature_celsius) AS daily_avg_temp_celsius, avg(feels_like_celsius) AS daily_avg_feels_like_celsius
+FROM forecast_updates WHERE forecast_timestamp IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+HUMIDITY_TREND_SQL = f"""
+SELECT batch_id, city_name, {_DAY} AS forecast_date,
+       avg(CASE WHEN {_HOUR} = 0 THEN {_HUM} END) AS humidity_00,
+       avg(CASE WHEN {_HOUR} = 12 THEN {_HUM} END) AS humidity_12,
+       avg(CASE WHEN {_HOUR} = 12 THEN {_HUM} END) - avg(CASE WHEN {_HOUR} = 0 THEN {_HUM} END) AS humidity_trend
+FROM forecast_updates WHERE {_HOUR} IN (0, 12) GROUP BY 1, 2, 3
+"""
+
+HUMIDITY_TREND_STORED_SQL = f"""
+SELECT city_id, {_DAY} AS forecast_date,
+       avg(CASE WHEN {_HOUR} = 0 THEN {_HUM} END) AS humidity_00,
+       avg(CASE WHEN {_HOUR} = 12 THEN {_HUM} END) AS humidity_12,
+       avg(CASE WHEN {_HOUR} = 12 THEN {_HUM} END) - avg(CASE WHEN {_HOUR} = 0 THEN {_HUM} END) AS humidity_trend
+FROM forecasts WHERE {_HOUR} IN (0, 12) GROUP BY 1, 2
+"""
+
+ENRICH_DAILY_METRICS_SQL = f"""
+WITH m AS (
+  SELECT batch_id, city_name, {_DAY} AS d,
+         avg(temperature_celsius) AS t, avg(feels_like_celsius) AS fl,
+         avg(CASE WHEN {_HOUR} = 12 THEN {_HUM} END) - avg(CASE WHEN {_HOUR} = 0 THEN {_HUM} END) AS ht
+  FROM forecast_updates WHERE forecast_timestamp IS NOT NULL GROUP BY 1, 2, 3)
+SELECT u.batch_id, u.city_id, u.city_name, u.forecast_timestamp, u.temperature_celsius, u.temperature_fahrenheit,
+       u.feels_like_celsius, u.humidity, u.temp_min_kelvin, u.temp_max_kelvin, u.wind_speed, u.wind_deg,
+       u.probability_precipitation, u.weather_main, u.weather_description, u.weather_icon, u.load_timestamp,
+       m.t AS daily_avg_temp_celsius, m.ht AS humidity_trend, m.fl AS daily_avg_feels_like_celsius
+FROM forecast_updates u LEFT JOIN m
+  ON u.batch_id = m.batch_id AND u.city_name = m.city_name AND CAST(timezone('UTC', u.forecast_timestamp) AS DATE) = m.d
+"""

@@ -92,3 +92,51 @@ def merge_counts(current: DataFrame, batches: DataFrame, order: DataFrame) -> Da
         F.coalesce("updated", F.lit(0)).cast("long").alias("updated"),
         (F.coalesce("staged", F.lit(0)) - F.coalesce("updated", F.lit(0))).cast("long").alias("inserted"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Staged batches of the manifest applied to ``forecasts`` in load order.
+
+_COLS = ", ".join(TABLE_COLUMNS)
+_LAST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in TABLE_COLUMNS)
+
+_APPLIED_BATCHES = """
+WITH runs AS (SELECT batch_id, max(load_timestamp) AS lt FROM run_manifest GROUP BY batch_id),
+ord AS (
+  SELECT batch_id, CAST(row_number() OVER (ORDER BY lt, batch_id) AS INTEGER) AS load_order
+  FROM runs WHERE batch_id IN (SELECT batch_id FROM forecast_updates)),
+src AS (SELECT u.*, o.load_order FROM forecast_updates u JOIN ord o ON u.batch_id = o.batch_id)
+"""
+
+MERGE_UPSERT_SQL = _APPLIED_BATCHES + f"""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY city_id, forecast_timestamp
+                               ORDER BY load_order DESC, load_timestamp DESC NULLS LAST, {_LAST_FIRST}) AS rn
+  FROM src WHERE city_id IS NOT NULL AND forecast_timestamp IS NOT NULL),
+winners AS (SELECT {_COLS} FROM ranked WHERE rn = 1)
+SELECT {_COLS} FROM forecasts f
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.city_id = f.city_id AND w.forecast_timestamp = f.forecast_timestamp)
+UNION ALL
+SELECT {_COLS} FROM winners
+"""
+
+MERGE_COUNTS_SQL = _APPLIED_BATCHES + """
+, keys AS (
+  SELECT DISTINCT city_id, forecast_timestamp, 0 AS load_order FROM forecasts
+  WHERE city_id IS NOT NULL AND forecast_timestamp IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT city_id, forecast_timestamp, load_order FROM src
+  WHERE city_id IS NOT NULL AND forecast_timestamp IS NOT NULL),
+first_seen AS (SELECT city_id, forecast_timestamp, min(load_order) AS fo FROM keys GROUP BY 1, 2),
+per_batch AS (
+  SELECT k.load_order, count(*) AS staged, sum(CASE WHEN f.fo < k.load_order THEN 1 ELSE 0 END) AS updated
+  FROM keys k JOIN first_seen f ON k.city_id = f.city_id AND k.forecast_timestamp = f.forecast_timestamp
+  WHERE k.load_order > 0 GROUP BY 1),
+nulls AS (
+  SELECT load_order, count(*) AS null_keys FROM src
+  WHERE city_id IS NULL OR forecast_timestamp IS NULL GROUP BY 1)
+SELECT o.batch_id, o.load_order, CAST(coalesce(n.null_keys, 0) AS BIGINT) AS null_keys,
+       CAST(coalesce(p.staged, 0) AS BIGINT) AS staged, CAST(coalesce(p.updated, 0) AS BIGINT) AS updated,
+       CAST(coalesce(p.staged, 0) - coalesce(p.updated, 0) AS BIGINT) AS inserted
+FROM ord o LEFT JOIN per_batch p ON o.load_order = p.load_order LEFT JOIN nulls n ON o.load_order = n.load_order
+"""

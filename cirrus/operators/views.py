@@ -139,3 +139,78 @@ def register_views(stored: DataFrame, as_of=None, prefix: str = "") -> list[str]
         df.createOrReplaceTempView(prefix + name)
         names.append(prefix + name)
     return names
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ``{as_of}`` is a timestamp expression; the views' default is the current time.
+
+_DAY = "CAST(timezone('UTC', forecast_timestamp) AS DATE)"
+
+DAILY_AVG_BY_CITY_SQL = f"""
+SELECT city_id, city_name, {_DAY} AS forecast_date, count(*) AS n_rows, avg(temperature_celsius) AS avg_temp_celsius
+FROM forecasts WHERE forecast_timestamp IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+DAILY_TREND_ALL_DAYS_SQL = f"""
+SELECT city_id, city_name, forecast_date, avg_temp_celsius,
+       avg(avg_temp_celsius) OVER (PARTITION BY city_name ORDER BY forecast_date, city_id
+                                   ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS trend_7
+FROM ({DAILY_AVG_BY_CITY_SQL}) d
+"""
+
+CITY_TEMP_RANGE_SQL = """
+SELECT city_id, city_name, count(*) AS n_rows, min(temperature_celsius) AS min_temp_celsius,
+       max(temperature_celsius) AS max_temp_celsius, max(temperature_celsius) - min(temperature_celsius) AS temp_range
+FROM forecasts GROUP BY city_id, city_name
+"""
+
+HIGH_HUMIDITY_SQL = """
+SELECT city_name, forecast_timestamp, humidity FROM forecasts
+WHERE humidity > 90 AND CAST(humidity AS VARCHAR) NOT IN ('nan', '-nan')
+ORDER BY forecast_timestamp NULLS FIRST, city_name NULLS FIRST, humidity NULLS FIRST
+"""
+
+DAILY_AVG_TEMPERATURE_SQL = f"""
+WITH d AS (
+  SELECT city_id, city_name, {_DAY} AS forecast_date, avg(temperature_celsius) AS avg_temp_celsius
+  FROM forecasts WHERE forecast_timestamp >= {{as_of}} - INTERVAL 7 DAY GROUP BY 1, 2, 3)
+SELECT city_name, forecast_date, avg_temp_celsius,
+       avg(avg_temp_celsius) OVER (PARTITION BY city_name ORDER BY forecast_date, city_id
+                                   ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS trend_last_7_days
+FROM d ORDER BY city_name, forecast_date DESC
+"""
+
+DAILY_AVG_TEMPERATURE_BY_ID_SQL = f"""
+WITH d AS (
+  SELECT city_id, min(city_name) AS city_name, {_DAY} AS forecast_date, avg(temperature_celsius) AS avg_temp_celsius
+  FROM forecasts WHERE forecast_timestamp >= {{as_of}} - INTERVAL 7 DAY GROUP BY city_id, 3)
+SELECT city_id, city_name, forecast_date, avg_temp_celsius,
+       avg(avg_temp_celsius) OVER (PARTITION BY city_id ORDER BY forecast_date
+                                   ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS trend_last_7_days
+FROM d ORDER BY city_id, forecast_date DESC
+"""
+
+TEMP_VARIATION_SQL = """
+SELECT city_name, max(temperature_celsius) - min(temperature_celsius) AS temp_variation_24h
+FROM forecasts WHERE forecast_timestamp >= {as_of} - INTERVAL 24 HOUR
+GROUP BY city_id, city_name
+ORDER BY temp_variation_24h DESC NULLS LAST, city_id, city_name LIMIT 3
+"""
+
+TEMP_VARIATION_WINDOW_SQL = """
+WITH r AS (
+  SELECT city_id, city_name, max(temperature_celsius) - min(temperature_celsius) AS temp_range, count(*) AS n_rows
+  FROM forecasts
+  WHERE forecast_timestamp >= {start} AND forecast_timestamp < {end}
+  GROUP BY city_id, city_name)
+SELECT CAST(row_number() OVER (ORDER BY temp_range DESC NULLS LAST, city_id, city_name) AS INTEGER) AS rank,
+       city_id, city_name, temp_range, n_rows
+FROM r ORDER BY rank LIMIT {k}
+"""
+
+# The bounded view over the 24 hours after the last recorded load.
+TEMP_VARIATION_AFTER_LAST_LOAD_SQL = TEMP_VARIATION_WINDOW_SQL.format(
+    start="(SELECT max(load_timestamp) FROM run_manifest)",
+    end="(SELECT max(load_timestamp) FROM run_manifest) + INTERVAL 24 HOUR",
+    k=3,
+)

@@ -226,3 +226,24 @@ def field_presence(landing: DataFrame) -> DataFrame:
     }
     per_body = decoded.select("batch_id", *[F.coalesce(v, F.lit(False)).alias(f"has_{k}") for k, v in flags.items()])
     return per_body.groupBy("batch_id").agg(*[F.max(f"has_{k}").alias(f"has_{k}") for k in flags])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Landing reports that need no JSON decoding.
+
+REDACT_FETCH_ERRORS_SQL = """
+SELECT batch_id, requested_city_id, status, regexp_replace(error, 'appid=[^& ]*', 'appid=***', 'g') AS error_redacted
+FROM (SELECT DISTINCT * FROM fetch_landing) d WHERE error IS NOT NULL
+"""
+
+LATE_LANDING_ROWS_SQL = """
+WITH m AS (SELECT batch_id, max(load_timestamp) AS load_timestamp FROM run_manifest GROUP BY batch_id)
+SELECT d.batch_id, d.requested_city_id, d.status, d.fetched_at, m.load_timestamp,
+       CAST(floor((epoch_us(d.fetched_at) - epoch_us(m.load_timestamp)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM (SELECT DISTINCT * FROM fetch_landing) d JOIN m ON d.batch_id = m.batch_id
+WHERE d.fetched_at > m.load_timestamp
+"""
+
+FETCH_TARGETS_SQL = """
+SELECT city_id, min(city_label) AS city_label, count(*) AS n_labels FROM city_registry GROUP BY city_id
+"""
