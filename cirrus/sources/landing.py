@@ -67,7 +67,10 @@ def decode(landing: DataFrame) -> DataFrame:
     parsed_struct = F.from_json(
         F.col("body"), schemas.RESPONSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
     )
-    df = landing.withColumn("r", parsed_struct)
+    # Exploding a one-element array keeps the parsed struct as a column of its own,
+    # so the optimizer cannot copy the parse into every field reference: each body
+    # is parsed once, whatever number of fields the later steps read.
+    df = landing.select("*", F.explode(F.array(parsed_struct)).alias("r"))
     fields_null = (
         F.col("r.cod").isNull()
         & F.col("r.message").isNull()
