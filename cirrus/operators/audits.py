@@ -223,7 +223,7 @@ def forecast_revisions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
 # Independent statements of what the reports return, over tables registered
 # under their names. Days and hours are taken in UTC.
 

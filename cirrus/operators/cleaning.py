@@ -93,7 +93,7 @@ def moving_avg_impute(
     return out.drop("_fill")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
 # Statistics per staged batch and exact city name, over ``forecast_updates``.
 
 CITY_TEMP_STATS_SQL = """

@@ -82,7 +82,7 @@ def enrich_daily_metrics(df: DataFrame, group_cols: Sequence[str], hours: tuple[
     return out.select(*order)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
 
 _DAY = "CAST(timezone('UTC', forecast_timestamp) AS DATE)"
 _HOUR = "hour(timezone('UTC', forecast_timestamp))"

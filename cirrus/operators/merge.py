@@ -94,7 +94,7 @@ def merge_counts(current: DataFrame, batches: DataFrame, order: DataFrame) -> Da
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
 # Staged batches of the manifest applied to ``forecasts`` in load order.
 
 _COLS = ", ".join(TABLE_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cirrus.functions import is_humid, utc_date
 from cirrus.schemas import PARTITION_COLUMN
 
-# Reference view names, as published.
+# Names under which the three insight views are published.
 VIEW_NAMES = ("daily_avg_temperature_view", "temp_variation_24h_view", "high_humidity_view")
 
 # Look-back of the trend view, rows of its moving average, look-back of the range view, size of its top list.
@@ -27,7 +27,7 @@ TOP_K = 3
 
 
 def as_of_column(as_of: dt.datetime | str | None) -> Column:
-    """The reference instant: a given timestamp or, by default, the current time."""
+    """The instant the views look back from: a given timestamp or, by default, the current time."""
     if as_of is None:
         return F.current_timestamp()
     return F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else F.lit(as_of)
@@ -141,7 +141,7 @@ def register_views(stored: DataFrame, as_of=None, prefix: str = "") -> list[str]
     return names
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
 # ``{as_of}`` is a timestamp expression; the views' default is the current time.
 
 _DAY = "CAST(timezone('UTC', forecast_timestamp) AS DATE)"

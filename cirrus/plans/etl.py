@@ -22,7 +22,7 @@ from cirrus.plans.table import ForecastTable, configure_writes
 from cirrus.schemas import OPTIONAL_COLUMNS, TABLE_COLUMNS
 from cirrus.sources import landing as L
 
-# Outlier and daily groups of the reference behaviour: per batch and city name.
+# Outlier and daily groups of the standard transform: per batch and city name.
 NAME_GROUPS = ("batch_id", "city_name")
 # The same rules keyed by city id, so cities sharing a name never share statistics.
 ID_GROUPS = ("batch_id", "city_id")

@@ -231,7 +231,7 @@ def field_presence(landing: DataFrame) -> DataFrame:
     return per_body.groupBy("batch_id").agg(*[F.max(f"has_{k}").alias(f"has_{k}") for k in flags])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
 # Landing reports that need no JSON decoding.
 
 REDACT_FETCH_ERRORS_SQL = """
