@@ -167,7 +167,13 @@ def apply_runs(
     return table.upsert(batches, order.select("batch_id", "load_order"), work_dir)
 
 
-def run_counts(landing: DataFrame, manifest: DataFrame, stored: DataFrame, items_dir: str | None = None) -> DataFrame:
+def run_counts(
+    landing: DataFrame,
+    manifest: DataFrame,
+    stored: DataFrame,
+    items_dir: str | None = None,
+    items: DataFrame | None = None,
+) -> DataFrame:
     """Audit counts per landed run, from distinct landing rows to staged inserts and updates.
 
     ``malformed`` counts 200 responses whose body had a syntax or type error
@@ -181,7 +187,7 @@ def run_counts(landing: DataFrame, manifest: DataFrame, stored: DataFrame, items
         F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
         F.count(F.when((F.col("status") == 200) & F.col("r._corrupt_record").isNotNull(), 1)).alias("malformed"),
     )
-    flat = flat_items(landing, items_dir)
+    flat = items if items is not None else flat_items(landing, items_dir)
     items = flat.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("items"), F.count("temperature_celsius").alias("with_temperature")
     )

@@ -229,9 +229,9 @@ def etl_run(spark: SparkSession, data_dir: str, batch_id: str | None = None) ->
     ).withColumn("load_order", F.lit(1))
     etl.quarantine(landing).write.mode("overwrite").parquet(f"{work}/quarantine")
     etl.apply_runs(spark, table, landing, None, order, work)
-    etl.run_counts(landing, manifest, _stored(spark, data_dir), f"{work}/audit_items").write.mode("overwrite").parquet(
-        f"{work}/audit"
-    )
+    items = spark.read.schema(L.flatten_items(landing).schema).parquet(f"{work}/items")
+    audit = etl.run_counts(landing, manifest, _stored(spark, data_dir), items=items)
+    audit.write.mode("overwrite").parquet(f"{work}/audit")
     return table.read()
 
 

@@ -37,11 +37,19 @@ def with_partition(df: DataFrame) -> DataFrame:
     return df.select(*TABLE_COLUMNS, utc_date(F.col("forecast_timestamp")).alias(PARTITION_COLUMN))
 
 
-def _laid_out(df: DataFrame) -> DataFrame:
-    """Range-partition by day and city so a large day spreads over several tasks, then sort within."""
-    return df.repartitionByRange(PARTITION_COLUMN, "city_id").sortWithinPartitions(
-        PARTITION_COLUMN, "city_id", "forecast_timestamp"
-    )
+# Files written per forecast day: a day is split by a hash of the city id, so a
+# large day spreads over this many tasks and each city lands in one file of its day.
+DAY_BUCKETS = 4
+
+
+def _laid_out(df: DataFrame, day_buckets: int = DAY_BUCKETS) -> DataFrame:
+    """Hash-partition by (day, city bucket) and sort by city within, ready for a day-partitioned write.
+
+    Unlike range partitioning this needs no sampling pass over the input, so an
+    expensive input (a merge) is computed once.
+    """
+    bucket = F.pmod(F.xxhash64("city_id"), F.lit(day_buckets))
+    return df.repartition(PARTITION_COLUMN, bucket).sortWithinPartitions(PARTITION_COLUMN, "city_id", "forecast_timestamp")
 
 
 @dataclass
