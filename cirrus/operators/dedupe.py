@@ -36,3 +36,22 @@ def latest_per_key(
     cols = list(df.columns)
     best = F.max(F.struct(*[F.col(c) for c in first], F.struct(*[F.col(c) for c in cols]).alias("row")))
     return df.groupBy(*keys).agg(best.alias("_best")).select("_best.row.*")
+
+
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
+
+_ALL = (
+    "city_id, city_name, forecast_timestamp, temperature_celsius, temperature_fahrenheit, feels_like_celsius, "
+    "humidity, temp_min_kelvin, temp_max_kelvin, wind_speed, wind_deg, probability_precipitation, weather_main, "
+    "weather_description, weather_icon, load_timestamp, daily_avg_temp_celsius, humidity_trend, "
+    "daily_avg_feels_like_celsius"
+)
+
+DEDUPE_FORECASTS_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY city_id, forecast_timestamp
+      ORDER BY load_timestamp DESC NULLS LAST, {", ".join(c + " DESC NULLS LAST" for c in _ALL.split(", "))}) AS rn
+  FROM forecasts WHERE city_id IS NOT NULL AND forecast_timestamp IS NOT NULL)
+SELECT {_ALL} FROM r WHERE rn = 1
+"""

@@ -130,3 +130,12 @@ class ForecastTable:
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.path)
         )
+
+
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
+
+PARTITIONED_WRITE_SQL = """
+SELECT CAST(timezone('UTC', forecast_timestamp) AS DATE) AS forecast_date, count(*) AS n_rows,
+       count(DISTINCT city_id) AS n_cities
+FROM forecasts GROUP BY 1
+"""

@@ -162,3 +162,11 @@ def high_humidity_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = run_folder(spark, "high_humidity_alert_stream")
     humid_alert_stream(spark, data_dir, sink)
     return spark.read.parquet(f"{sink}/alerts")
+
+
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
+
+HIGH_HUMIDITY_ALERTS_SQL = """
+SELECT batch_id, city_id, city_name, forecast_timestamp, humidity FROM forecast_updates
+WHERE humidity > 90 AND CAST(humidity AS VARCHAR) NOT IN ('nan', '-nan')
+"""

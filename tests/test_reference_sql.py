@@ -2,8 +2,9 @@
 
 import pytest
 
-from cirrus.operators import audits, cleaning, daily, merge, views
-from cirrus.plans import jobs
+from cirrus.operators import audits, cleaning, daily, dedupe, merge, views
+from cirrus.plans import jobs, table
+from cirrus.streaming import jobs as stream_jobs
 from cirrus.sources import landing
 from tests.compare import check
 
@@ -39,6 +40,9 @@ CASES = {
     "redact_fetch_errors": (jobs.redact_fetch_errors, landing.REDACT_FETCH_ERRORS_SQL),
     "late_landing_rows": (jobs.late_landing_rows, landing.LATE_LANDING_ROWS_SQL),
     "fetch_targets": (jobs.fetch_targets, landing.FETCH_TARGETS_SQL),
+    "dedupe_forecasts": (jobs.dedupe_forecasts, dedupe.DEDUPE_FORECASTS_SQL),
+    "partitioned_write": (jobs.partitioned_write, table.PARTITIONED_WRITE_SQL),
+    "high_humidity_alert_stream": (jobs.high_humidity_alert_stream, stream_jobs.HIGH_HUMIDITY_ALERTS_SQL),
 }
 
 

@@ -84,3 +84,88 @@ def test_etl_run_for_each_landed_run(spark, data_root):
         exp = brute_force(stored, _batches(data_dir, [b]))
         got = jobs.etl_run(spark, data_dir, b)
         assert_same_rows([tuple(r) for r in got.collect()], exp, got.columns)
+
+
+def _stored_rows(data_dir):
+    return [
+        tuple(v.astimezone(dt.timezone.utc).replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r.values())
+        for r in pq.read_table(os.path.join(data_dir, "forecasts.parquet")).to_pylist()
+    ]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_incremental_refresh(spark, data_root, dataset):
+    """Every manifest run once, in load order: landing runs transformed, staging runs as staged."""
+    data_dir = _dir(data_root, dataset)
+    manifest = pq.read_table(os.path.join(data_dir, "run_manifest.parquet")).to_pylist()
+    paths = {m["batch_id"]: m["path"] for m in manifest}
+    transformed = brute_force_transform(data_dir)
+    flags = presence(data_dir)
+    updates = [
+        tuple(v.astimezone(dt.timezone.utc).replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r.values())
+        for r in pq.read_table(os.path.join(data_dir, "forecast_updates.parquet")).to_pylist()
+    ]
+    batches = []
+    for b in _runs_in_load_order(data_dir):
+        if paths[b].startswith("landing/"):
+            batches.append(([r[1:] for r in transformed if r[0] == b], flags.get(b, set())))
+        elif paths[b].startswith("staging/"):
+            batches.append(([r[1:] for r in updates if r[0] == b], set(OPTIONAL_COLUMNS)))
+    exp = brute_force(_stored_rows(data_dir), batches)
+    got = jobs.incremental_refresh(spark, data_dir)
+    assert_same_rows([tuple(r) for r in got.collect()], exp, got.columns)
+
+
+def test_stage_batch_for_a_landed_run(spark, data_root):
+    data_dir = _dir(data_root, "sf0.01")
+    b = sorted(presence(data_dir))[0]
+    rows = [r[1:] for r in brute_force_transform(data_dir) if r[0] == b]
+    exp = brute_force([], [(rows, set(OPTIONAL_COLUMNS))])
+    got = jobs.stage_batch(spark, data_dir, b)
+    assert_same_rows([tuple(r) for r in got.collect()], exp, got.columns)
+
+
+def test_moving_average_imputation(spark, data_root):
+    data_dir = _dir(data_root, "odd")
+    flat = jobs.flatten_forecast_items(spark, data_dir).select(
+        "batch_id", "requested_city_id", "item_index", "city_id", "city_name", "forecast_timestamp",
+        "temperature_celsius", "temperature_fahrenheit").collect()
+    groups = {}
+    for r in flat:
+        groups.setdefault((r.batch_id, r.city_name), []).append(r)
+    exp = []
+    for rows in groups.values():
+        rows.sort(key=lambda r: (r.forecast_timestamp is not None, r.forecast_timestamp or dt.datetime.min,
+                                 r.requested_city_id, r.item_index))
+        for i, r in enumerate(rows):
+            t, f, imputed = r.temperature_celsius, r.temperature_fahrenheit, False
+            if t is None:
+                prev = [p.temperature_celsius for p in rows[max(0, i - 3):i] if p.temperature_celsius is not None]
+                if prev:
+                    t, imputed = sum(prev) / len(prev), True
+                    f = t * 9 / 5 + 32
+            exp.append((r.batch_id, r.requested_city_id, r.item_index, r.city_id, r.city_name, r.forecast_timestamp, t, f, imputed))
+    got = jobs.moving_avg_impute(spark, data_dir)
+    assert any(e[-1] for e in exp)
+    assert_same_rows([tuple(r) for r in got.collect()], exp, got.columns)
+
+
+def test_approximate_reports_within_bounds(spark, data_root):
+    data_dir = _dir(data_root, "sf0.01")
+    stored = pq.read_table(os.path.join(data_dir, "forecasts.parquet")).to_pylist()
+    by_city, by_day = {}, {}
+    for r in stored:
+        by_city.setdefault(r["city_id"], []).append(r["temperature_celsius"])
+        if r["forecast_timestamp"] is not None:
+            by_day.setdefault(r["forecast_timestamp"].astimezone(dt.timezone.utc).date(), set()).add(r["city_id"])
+    for r in jobs.approx_temp_quantiles(spark, data_dir).collect():
+        vals = sorted(by_city[r.city_id])
+        n = len(vals)
+        assert r.n_rows == n
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.95, r.p95)):
+            target = -(-q * n // 1)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+    for r in jobs.approx_cities_per_day(spark, data_dir).collect():
+        exact = len(by_day[r.forecast_date])
+        assert abs(r.approx_cities - exact) <= 0.05 * exact
