@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,9 +70,11 @@ class ForecastTable:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
+        try:
+            self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
+            return True
+        except AnalysisException:
+            return False
 
     def create_if_absent(self) -> None:
         """Create an empty table with the 19 described columns unless one exists."""

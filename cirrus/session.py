@@ -14,6 +14,9 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_ROOT: str | None = None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -24,12 +27,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get().rstrip("/")
-    local = tempfile.mkdtemp(prefix="cirrus-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
+    global _LOCAL_ROOT
+    try:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            return current.get().rstrip("/")
+    except Exception:
+        pass
+    if _LOCAL_ROOT is None:
+        _LOCAL_ROOT = tempfile.mkdtemp(prefix="cirrus-checkpoints-")
+        try:
+            spark.sparkContext.setCheckpointDir(_LOCAL_ROOT)
+        except Exception:
+            pass
+    return _LOCAL_ROOT
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

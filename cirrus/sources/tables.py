@@ -50,7 +50,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A landing table that arrives as a few large files would otherwise be parsed
     by a few tasks; a table already split finer is left as it is.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan's split.
+        return df
+    return df.repartition(target) if current < target else df
