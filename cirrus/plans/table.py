@@ -38,19 +38,26 @@ def with_partition(df: DataFrame) -> DataFrame:
     return df.select(*TABLE_COLUMNS, utc_date(F.col("forecast_timestamp")).alias(PARTITION_COLUMN))
 
 
-# Files written per forecast day: a day is split by a hash of the city id, so a
-# large day spreads over this many tasks and each city lands in one file of its day.
-DAY_BUCKETS = 4
+# Rows per writing task when a table or its touched days are laid out: about
+# half a gigabyte of Parquet input per task at this table's row width.
+ROWS_PER_WRITE_TASK = 4_000_000
 
 
-def _laid_out(df: DataFrame, day_buckets: int = DAY_BUCKETS) -> DataFrame:
-    """Hash-partition by (day, city bucket) and sort by city within, ready for a day-partitioned write.
+def _laid_out(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Range-partition by (day, city) and sort by city within, ready for a day-partitioned write.
 
-    Unlike range partitioning this needs no sampling pass over the input, so an
-    expensive input (a merge) is computed once.
+    Range partitioning splits a large day over several tasks and packs small
+    days together, so files follow the data, not a fixed count. It samples its
+    input first, so it is applied to materialised rows (a scan), never to an
+    expensive plan such as a merge. The task count grows with ``rows``.
     """
-    bucket = F.pmod(F.xxhash64("city_id"), F.lit(day_buckets))
-    return df.repartition(PARTITION_COLUMN, bucket).sortWithinPartitions(PARTITION_COLUMN, "city_id", "forecast_timestamp")
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows:
+        n = max(n, -(-rows // ROWS_PER_WRITE_TASK))
+    return df.repartitionByRange(n, PARTITION_COLUMN, "city_id").sortWithinPartitions(
+        PARTITION_COLUMN, "city_id", "forecast_timestamp"
+    )
 
 
 @dataclass
@@ -94,7 +101,9 @@ class ForecastTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows`` (all rows kept, NULL days in their own partition)."""
         configure_writes(self.spark)
-        _laid_out(with_partition(rows)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(self.path)
+        _laid_out(with_partition(rows), rows.count()).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
+            self.path
+        )
 
     def upsert(self, batches: DataFrame, order: DataFrame, work_dir: str) -> UpsertReport:
         """Apply staged ``batches`` (table columns plus ``batch_id``, ``load_order`` and optional ``has_*``).
@@ -120,7 +129,7 @@ class ForecastTable:
             return UpsertReport(counts=counts, days=[], merged_path=None)
         merged_path = f"{work_dir.rstrip('/')}/merged"
         merged = fold_batches(current_days, batches)
-        _laid_out(with_partition(merged)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(merged_path)
+        with_partition(merged).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(merged_path)
         self.publish(merged_path)
         return UpsertReport(counts=counts, days=days, merged_path=merged_path)
 
@@ -128,7 +137,8 @@ class ForecastTable:
         """Replace the days present under ``merged_path``; other days keep their files."""
         saved = self.spark.read.schema(STORED_SCHEMA).parquet(merged_path)
         (
-            saved.write.mode("overwrite")
+            _laid_out(saved, saved.count())
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.path)

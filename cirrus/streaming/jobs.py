@@ -20,7 +20,7 @@ from cirrus.plans import etl
 from cirrus.plans.table import ForecastTable, configure_writes
 from cirrus.session import run_folder
 from cirrus.sources import landing as L
-from cirrus.sources.tables import read_stream, read_table
+from cirrus.sources.tables import read_stream, read_table, spread
 
 LANDING_STREAM_COLUMNS = [
     "batch_id", "requested_city_id", "item_index", "city_id", "city_name",
@@ -44,7 +44,7 @@ def refresh_table(
     failure applies the same runs to the table they already produced, which
     changes nothing.
     """
-    landing = read_table(spark, data_dir, "fetch_landing")
+    landing = spread(read_table(spark, data_dir, "fetch_landing"))
     updates = read_table(spark, data_dir, "forecast_updates")
     runs = read_stream(spark, data_dir, "run_manifest", max_files_per_trigger).dropDuplicates(["batch_id"])
 
