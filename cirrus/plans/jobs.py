@@ -148,8 +148,7 @@ def moving_avg_impute(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_id", "requested_city_id", "item_index", "city_id", "city_name", "forecast_timestamp",
         "temperature_celsius", "temperature_fahrenheit",
     )
-    order = [F.col("forecast_timestamp").asc_nulls_first(), F.col("requested_city_id").asc_nulls_first(), F.col("item_index")]
-    return cleaning.moving_avg_impute(items, STAT_GROUPS, order)
+    return cleaning.moving_avg_impute(items, STAT_GROUPS)
 
 
 # ---------------------------------------------------------------- transform and load

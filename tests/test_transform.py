@@ -82,10 +82,31 @@ def test_trend_uses_hours_without_minutes_and_missing_hour_gives_null(spark):
 
 
 def test_moving_average_imputation(spark):
-    rows = [("b", "A", i, dt.datetime(2024, 1, 1, 3 * i), t) for i, t in enumerate([10.0, 20.0, 30.0, None])]
-    df = spark.createDataFrame(rows, "batch_id string, city_name string, item_index int, forecast_timestamp timestamp, temperature_celsius double")
+    rows = [("b", "A", 1, i, dt.datetime(2024, 1, 1, 3 * i), t) for i, t in enumerate([10.0, 20.0, 30.0, None])]
+    df = spark.createDataFrame(
+        rows,
+        "batch_id string, city_name string, requested_city_id long, item_index int, forecast_timestamp timestamp, temperature_celsius double",
+    )
     df = df.withColumn("temperature_fahrenheit", F.col("temperature_celsius") * 9 / 5 + 32)
-    out = moving_avg_impute(df, ["batch_id", "city_name"], ["forecast_timestamp", "item_index"]).orderBy("item_index").collect()
+    out = moving_avg_impute(df, ["batch_id", "city_name"]).orderBy("item_index").collect()
     assert [r.temperature_celsius for r in out] == [10.0, 20.0, 30.0, 20.0]
     assert [r.imputed for r in out] == [False, False, False, True]
     assert abs(out[3].temperature_fahrenheit - 68.0) < 1e-9
+
+
+def test_imputation_across_crowded_and_sparse_slots(spark):
+    # Two cities share a name; slots hold one or two rows; NULL instants sort first.
+    t = [dt.datetime(2024, 1, 1, h) for h in (0, 3, 6)]
+    rows = [
+        ("b", "A", 2, 0, None, 5.0), ("b", "A", 1, 0, t[0], 10.0), ("b", "A", 2, 1, t[0], None),
+        ("b", "A", 1, 1, t[1], None), ("b", "A", 1, 2, t[2], 40.0), ("b", "A", 2, 2, t[2], None), ("b", "A", 3, 0, t[2], None),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "batch_id string, city_name string, requested_city_id long, item_index int, forecast_timestamp timestamp, temperature_celsius double",
+    )
+    got = {(r.requested_city_id, r.item_index): (r.temperature_celsius, r.imputed) for r in moving_avg_impute(df, ["batch_id", "city_name"]).collect()}
+    assert got[(2, 1)] == (7.5, True)  # mean of 5 and 10
+    assert got[(1, 1)] == (7.5, True)  # preceding rows 5, 10, NULL
+    assert got[(2, 2)] == (40.0, True)  # preceding rows NULL, NULL, 40
+    assert got[(3, 0)] == (40.0, True)  # preceding NULL, 40, NULL
