@@ -17,8 +17,11 @@ def nan_to_null(c: Column) -> Column:
 
 
 def is_humid(humidity: Column, threshold: float = HUMID_THRESHOLD) -> Column:
-    """Strictly above the threshold; NULL and NaN are not humid."""
-    return F.coalesce((humidity > F.lit(threshold)) & ~F.isnan(humidity), F.lit(False))
+    """Strictly above the threshold; NaN is not humid and NULL gives NULL (false in a filter).
+
+    Kept as a plain comparison so the bound reaches the Parquet scan as a pushed filter.
+    """
+    return (humidity > F.lit(threshold)) & ~F.isnan(humidity)
 
 
 def redact_appid(text: Column) -> Column:
