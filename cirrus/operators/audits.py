@@ -223,6 +223,51 @@ def forecast_revisions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+
+def humidity_trend_drift(stored: DataFrame) -> DataFrame:
+    """Stored humidity trend against the trend recomputed from stored rows, per city id and UTC day.
+
+    The stored trend was computed by the run that last wrote each row, so rows
+    of one day can carry different values; the recomputed trend uses every
+    stored row of the day (mean humidity at UTC 12h minus at 0h, NaN skipped).
+    """
+    from cirrus.functions import utc_hour
+
+    h = nan_to_null(F.col("humidity"))
+    hour = utc_hour(F.col("forecast_timestamp"))
+    stored_trend = nan_to_null(F.col("humidity_trend"))
+    agg = _timed(stored).groupBy("city_id", "forecast_date").agg(
+        (F.avg(F.when(hour == 12, h)) - F.avg(F.when(hour == 0, h))).alias("recomputed_trend"),
+        F.countDistinct(stored_trend).alias("n_stored_values"),
+        F.max(stored_trend).alias("_hi"),
+        F.min(stored_trend).alias("_lo"),
+    )
+    diff = F.greatest(F.col("_hi") - F.col("recomputed_trend"), F.col("recomputed_trend") - F.col("_lo"))
+    return agg.withColumn(
+        "max_abs_diff", F.when(F.col("_hi").isNotNull() & F.col("recomputed_trend").isNotNull(), diff)
+    ).drop("_hi", "_lo")
+
+
+def forecast_slot_gaps(stored: DataFrame, step_hours: int = 3) -> DataFrame:
+    """Per city, how many forecast slots are missing between its first and last stored instant.
+
+    Forecasts come every ``step_hours`` hours; a city skipped by some runs shows
+    missing slots. Instants off the grid count as present but not expected.
+    """
+    step = step_hours * 3600 * 1_000_000
+    us = F.unix_micros(F.col("forecast_timestamp"))
+    agg = stored.filter(F.col("forecast_timestamp").isNotNull()).groupBy("city_id").agg(
+        F.min("forecast_timestamp").alias("first_forecast"),
+        F.max("forecast_timestamp").alias("last_forecast"),
+        F.countDistinct(F.when(us % F.lit(step) == 0, F.col("forecast_timestamp"))).alias("n_slots_present"),
+    )
+    first = F.unix_micros("first_forecast")
+    last = F.unix_micros("last_forecast")
+    expected = F.floor(last / F.lit(step)) - F.ceil(first / F.lit(step)) + F.lit(1)
+    return agg.withColumn("n_slots_expected", expected.cast("long")).withColumn(
+        "n_slots_missing", (F.col("n_slots_expected") - F.col("n_slots_present")).cast("long")
+    ).select("city_id", "first_forecast", "last_forecast", "n_slots_expected", "n_slots_present", "n_slots_missing")
+
 # ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
 # Independent statements of what the reports return, over tables registered
 # under their names. Days and hours are taken in UTC.
@@ -351,3 +396,35 @@ SELECT b.batch_id, count(p.d) AS n_pairs, avg(p.d) AS mean_change, avg(abs(p.d))
        max(abs(p.d)) AS max_abs_change
 FROM b LEFT JOIN pairs p ON b.batch_id = p.batch_id GROUP BY b.batch_id
 """
+
+HUMIDITY_TREND_DRIFT_SQL = f"""
+WITH g AS (
+  SELECT city_id, {_DAY} AS forecast_date, hour(timezone('UTC', forecast_timestamp)) AS h,
+         CASE WHEN CAST(humidity AS VARCHAR) NOT IN ('nan', '-nan') THEN humidity END AS hum,
+         CASE WHEN CAST(humidity_trend AS VARCHAR) NOT IN ('nan', '-nan') THEN humidity_trend END AS st
+  FROM forecasts WHERE forecast_timestamp IS NOT NULL),
+a AS (
+  SELECT city_id, forecast_date,
+         avg(CASE WHEN h = 12 THEN hum END) - avg(CASE WHEN h = 0 THEN hum END) AS recomputed_trend,
+         count(DISTINCT st) AS n_stored_values, max(st) AS hi, min(st) AS lo
+  FROM g GROUP BY 1, 2)
+SELECT city_id, forecast_date, recomputed_trend, n_stored_values,
+       CASE WHEN hi IS NOT NULL AND recomputed_trend IS NOT NULL
+            THEN greatest(hi - recomputed_trend, recomputed_trend - lo) END AS max_abs_diff
+FROM a
+"""
+
+FORECAST_SLOT_GAPS_SQL = """
+WITH a AS (
+  SELECT city_id, min(forecast_timestamp) AS first_forecast, max(forecast_timestamp) AS last_forecast,
+         count(DISTINCT CASE WHEN epoch_us(forecast_timestamp) % 10800000000 = 0 THEN forecast_timestamp END)
+           AS n_slots_present
+  FROM forecasts WHERE forecast_timestamp IS NOT NULL GROUP BY city_id)
+SELECT city_id, first_forecast, last_forecast,
+       CAST(floor(epoch_us(last_forecast) / 10800000000.0) - ceil(epoch_us(first_forecast) / 10800000000.0) + 1 AS BIGINT)
+         AS n_slots_expected,
+       n_slots_present,
+       CAST(floor(epoch_us(last_forecast) / 10800000000.0) - ceil(epoch_us(first_forecast) / 10800000000.0) + 1
+            - n_slots_present AS BIGINT) AS n_slots_missing
+FROM a
+"""

@@ -404,6 +404,16 @@ def high_humidity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.high_humidity_periods(_stored(spark, data_dir))
 
 
+def humidity_trend_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored per-run humidity trend against the trend recomputed from all stored rows of the day."""
+    return audits.humidity_trend_drift(_stored(spark, data_dir))
+
+
+def forecast_slot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing three-hour forecast slots per city between its first and last stored instant."""
+    return audits.forecast_slot_gaps(_stored(spark, data_dir))
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.forecast_revisions(_stored(spark, data_dir), _updates(spark, data_dir))
 

@@ -41,6 +41,8 @@ CASES = {
     "late_landing_rows": (jobs.late_landing_rows, landing.LATE_LANDING_ROWS_SQL),
     "fetch_targets": (jobs.fetch_targets, landing.FETCH_TARGETS_SQL),
     "dedupe_forecasts": (jobs.dedupe_forecasts, dedupe.DEDUPE_FORECASTS_SQL),
+    "humidity_trend_drift": (jobs.humidity_trend_drift, audits.HUMIDITY_TREND_DRIFT_SQL),
+    "forecast_slot_gaps": (jobs.forecast_slot_gaps, audits.FORECAST_SLOT_GAPS_SQL),
     "partitioned_write": (jobs.partitioned_write, table.PARTITIONED_WRITE_SQL),
     "high_humidity_alert_stream": (jobs.high_humidity_alert_stream, stream_jobs.HIGH_HUMIDITY_ALERTS_SQL),
 }
