@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -169,3 +170,52 @@ def test_approximate_reports_within_bounds(spark, data_root):
     for r in jobs.approx_cities_per_day(spark, data_dir).collect():
         exact = len(by_day[r.forecast_date])
         assert abs(r.approx_cities - exact) <= 0.05 * exact
+
+
+def _flat_items(data_dir):
+    """Every item of accepted responses as (batch, requested id, index, temperature °C, humidity)."""
+    from tests.test_transform_brute_force import _get, _num
+
+    out = []
+    for r in _distinct_landing(data_dir):
+        reason, doc = classify(r)
+        if reason != "ok":
+            continue
+        for i, it in enumerate(doc["list"]):
+            it = it if isinstance(it, dict) else {}
+            k = _num(_get(it, "main", "temp"))
+            out.append((r["batch_id"], r["requested_city_id"], i, None if k is None else k - 273.15, _num(_get(it, "main", "humidity"))))
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_flatten_and_run_counts(spark, data_root, dataset):
+    data_dir = _dir(data_root, dataset)
+    flat = _flat_items(data_dir)
+    got = jobs.flatten_forecast_items(spark, data_dir).select(
+        "batch_id", "requested_city_id", "item_index", "temperature_celsius", "humidity")
+    assert_same_rows([tuple(r) for r in got.collect()], flat, got.columns)
+
+    rows = brute_force_transform(data_dir)
+    stored_keys = {(r[0], r[2]) for r in _stored_rows(data_dir) if r[0] is not None and r[2] is not None}
+    exp = {}
+    for r in _distinct_landing(data_dir):
+        e = exp.setdefault(r["batch_id"], Counter())
+        e["landing_rows"] += 1
+        e["accepted"] += classify(r)[0] == "ok"
+    for b, _, _, t, _ in flat:
+        exp[b]["items"] += 1
+        exp[b]["with_temperature"] += t is not None
+    staged = {}
+    for r in rows:
+        exp[r[0]]["after_outliers"] += 1
+        if r[1] is not None and r[3] is not None:
+            staged.setdefault(r[0], set()).add((r[1], r[3]))
+    for b, keys in staged.items():
+        exp[b]["staged"] = len(keys)
+        exp[b]["updated"] = len(keys & stored_keys)
+        exp[b]["inserted"] = len(keys - stored_keys)
+    cols = ["landing_rows", "accepted", "items", "with_temperature", "after_outliers", "staged", "inserted", "updated"]
+    want = [(b, *[c[k] for k in cols]) for b, c in exp.items()]
+    got = jobs.run_row_counts(spark, data_dir)
+    assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
