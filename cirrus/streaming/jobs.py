@@ -12,6 +12,7 @@ data. The de-duplication state is one small key per landing row or per run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,14 @@ LANDING_STREAM_COLUMNS = [
 ]
 
 
+def _exists(spark: SparkSession, path: str, schema) -> bool:
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def refresh_table(
     spark: SparkSession,
     data_dir: str,
@@ -36,23 +45,36 @@ def refresh_table(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Run the manifest stream: every distinct run is applied once, in load order within a micro-batch.
+    """Run the manifest stream: every distinct run is applied once, the table ending as if in load order.
 
     Landing runs are transformed from their responses; staging runs use their
-    staged rows. The manifest is appended after each run's data, so arrival
-    order is load order across micro-batches. Replaying a micro-batch after a
-    failure applies the same runs to the table they already produced, which
-    changes nothing.
+    staged rows. A small log of applied runs (one row per run) is kept beside
+    the table. When a run arrives that loaded earlier than runs already applied,
+    it is folded together with those later runs, in load order; re-applying a
+    run writes the rows it already wrote, so the result equals load-order
+    application whatever the micro-batch boundaries. Replaying a micro-batch
+    after a failure applies the same runs again, which changes nothing.
     """
     landing = spread(read_table(spark, data_dir, "fetch_landing"))
     updates = read_table(spark, data_dir, "forecast_updates")
     runs = read_stream(spark, data_dir, "run_manifest", max_files_per_trigger).dropDuplicates(["batch_id"])
+    log_path = f"{work_dir}/applied_runs"
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        if micro.isEmpty():
+        new = micro.groupBy("batch_id").agg(F.max("load_timestamp").alias("load_timestamp"), F.max("path").alias("path"))
+        first = new.agg(F.min(F.struct("load_timestamp", "batch_id")).alias("m")).first()["m"]
+        if first is None:
             return
-        order = etl.load_order(micro)
-        etl.apply_runs(spark, table, landing, updates, order, f"{work_dir}/epoch-{epoch_id}")
+        todo = new
+        if _exists(spark, log_path, new.schema):
+            applied = spark.read.schema(new.schema).parquet(log_path).select(*new.columns)
+            t0, b0 = F.lit(first["load_timestamp"]), F.lit(first["batch_id"])
+            later = applied.filter(
+                (F.col("load_timestamp") > t0) | ((F.col("load_timestamp") == t0) & (F.col("batch_id") > b0))
+            )
+            todo = new.unionByName(later).dropDuplicates(["batch_id"])
+        etl.apply_runs(spark, table, landing, updates, etl.load_order(todo), f"{work_dir}/epoch-{epoch_id}")
+        new.write.mode("overwrite").parquet(f"{log_path}/epoch={epoch_id}")
 
     writer = runs.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work_dir}/checkpoint")
     query = writer.trigger(**(trigger or {"availableNow": True})).start()

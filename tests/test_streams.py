@@ -93,3 +93,28 @@ def test_refresh_equals_runs_applied_one_by_one(spark, sf001, tmp_path):
     before = stream_table.read().agg(F.sum("temperature_celsius")).first()[0]
     streams.refresh_table(spark, data, stream_table, str(tmp_path / "stream"))
     assert stream_table.read().agg(F.sum("temperature_celsius")).first()[0] == before
+
+
+def test_refresh_is_independent_of_arrival_order(spark, sf001, tmp_path):
+    """Runs arriving latest-loaded first, one per micro-batch, end in the same table as load order."""
+    import time
+
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("fetch_landing", "forecast_updates", "forecasts", "city_registry"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), data / f"{name}.parquet")
+    manifest = pq.read_table(os.path.join(sf001, "run_manifest.parquet"))
+    folder = data / "run_manifest.parquet"
+    folder.mkdir()
+    rows = sorted(manifest.to_pylist(), key=lambda r: (r["load_timestamp"], r["batch_id"]), reverse=True)
+    for i, r in enumerate(rows):
+        pq.write_table(manifest.slice(manifest.to_pylist().index(r), 1), str(folder / f"part-{i:03d}.parquet"))
+        time.sleep(0.05)
+    table = ForecastTable(spark, str(tmp_path / "stream" / "forecasts"))
+    table.overwrite(read_table(spark, str(data), "forecasts"))
+    streams.refresh_table(spark, str(data), table, str(tmp_path / "stream"), max_files_per_trigger=1)
+    from cirrus.plans import jobs
+
+    expected = jobs.incremental_refresh(spark, sf001)
+    got = table.read()
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns)
