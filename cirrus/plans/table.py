@@ -35,7 +35,10 @@ def configure_writes(spark: SparkSession) -> None:
 
 
 def with_partition(df: DataFrame) -> DataFrame:
-    return df.select(*TABLE_COLUMNS, utc_date(F.col("forecast_timestamp")).alias(PARTITION_COLUMN))
+    """The 19 columns with their descriptions (kept in every written file) plus the UTC day."""
+    described = [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in TABLE_SCHEMA.fields]
+    day = utc_date(F.col("forecast_timestamp")).alias(PARTITION_COLUMN, metadata=STORED_SCHEMA[PARTITION_COLUMN].metadata)
+    return df.select(*described, day)
 
 
 # Rows per writing task when a table or its touched days are laid out: about
@@ -90,6 +93,18 @@ class ForecastTable:
             empty = self.spark.createDataFrame([], STORED_SCHEMA)
             empty.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(self.path)
 
+    def register(self, name: str) -> None:
+        """Name the table in the session catalog, with its column descriptions, over its folder."""
+        self.create_if_absent()
+        cols = ", ".join(
+            f"{f.name} {f.dataType.simpleString()} COMMENT '{f.metadata['comment']}'" for f in STORED_SCHEMA.fields
+        )
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) "
+            f"LOCATION '{self.path}'"
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {name}")
+
     def read(self) -> DataFrame:
         """All stored rows, 19 columns in table order."""
         return self.read_with_days().select(*TABLE_COLUMNS)

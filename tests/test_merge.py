@@ -141,3 +141,28 @@ def test_empty_batch_leaves_table_untouched(spark, tmp_path):
     empty = spark.createDataFrame([], TABLE_SCHEMA).withColumn("batch_id", F.lit("b")).withColumn("load_order", F.lit(1))
     report = table.upsert(empty, spark.createDataFrame([("b", 1)], "batch_id string, load_order int"), str(tmp_path / "w"))
     assert report.days == [] and table.read().count() == 1
+
+
+def test_created_table_has_described_columns(spark, tmp_path):
+    table = ForecastTable(spark, str(tmp_path / "new"))
+    assert not table.exists()
+    table.create_if_absent()
+    assert table.exists() and table.read().count() == 0
+    table.overwrite(spark.createDataFrame([row(1, 0, 10.0)], TABLE_SCHEMA).select(*TABLE_COLUMNS))
+    stored = spark.read.parquet(str(tmp_path / "new")).schema
+    assert [f.name for f in stored.fields][:19] == TABLE_COLUMNS
+    assert all(f.metadata.get("comment") for f in stored.fields[:19])
+    table.register("described_forecasts")
+    desc = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE described_forecasts").collect()}
+    assert desc["wind_speed"] == "Wind speed in m/s"
+    assert spark.table("described_forecasts").count() == 1
+
+
+def test_write_failure_reaches_the_caller(spark, tmp_path):
+    import pytest
+
+    blocker = tmp_path / "not-a-folder"
+    blocker.write_text("a file where the table should be")
+    table = ForecastTable(spark, str(blocker / "forecasts"))
+    with pytest.raises(Exception):
+        table.overwrite(spark.createDataFrame([row(1, 0, 10.0)], TABLE_SCHEMA))
