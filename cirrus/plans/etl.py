@@ -1,16 +1,16 @@
 """The ETL run: landed responses -> clean 19-column batches -> staging -> upsert.
 
-``transform`` is one lazy plan from the landing rows to the enriched batch
-rows. The item de-duplication shuffle is the plan's single point where the
-decoded items are materialised; the outlier statistics and the daily metrics
-are aggregations over it joined back, so each body is parsed once.
+``transform`` goes from the landing rows to the enriched batch rows. The
+flattened items are written once to the run's folder (when one is given), so
+each body is parsed once; the outlier statistics and the daily metrics are
+aggregations over the items joined back, never unbounded windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,8 +41,6 @@ def load_order(manifest: DataFrame, batch_ids: DataFrame | None = None) -> DataF
     The manifest has one row per run, so ranking it in one window is bounded by
     the number of runs, never by the number of cities or rows.
     """
-    from pyspark.sql import Window
-
     runs = manifest.groupBy("batch_id").agg(F.max("load_timestamp").alias("load_timestamp"), F.max("path").alias("path"))
     if batch_ids is not None:
         runs = runs.join(batch_ids.select("batch_id").distinct(), "batch_id", "left_semi")
@@ -105,12 +103,6 @@ def quarantine(landing: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def stage(batch_rows: DataFrame) -> DataFrame:
-    """Staged rows: NULL keys rejected, one row per key (latest load, then the row that sorts last)."""
-    keyed = without_null_keys(batch_rows)
-    return latest_per_key(keyed.select(*TABLE_COLUMNS), first=("load_timestamp",))
-
-
 def write_staging(batch_rows: DataFrame, staging_dir: str) -> DataFrame:
     """Write each run's rows to its own staging set (``batch_id=<run>``) and read them back.
 
@@ -129,7 +121,11 @@ def write_staging(batch_rows: DataFrame, staging_dir: str) -> DataFrame:
 
 
 def stage_batches(batch_rows: DataFrame) -> DataFrame:
-    """Per-batch staging of many runs at once: NULL keys dropped, one row per (batch, key)."""
+    """Staged rows of one or many runs: NULL keys dropped, one row per (batch, key).
+
+    Within a run the newest load wins, then the row that sorts last comparing
+    the columns in table order with NULL lowest.
+    """
     keyed = without_null_keys(batch_rows)
     return latest_per_key(keyed.select(*BATCH_COLUMNS), keys=("batch_id", "city_id", "forecast_timestamp"))
 
