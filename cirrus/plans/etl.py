@@ -120,6 +120,27 @@ def write_staging(batch_rows: DataFrame, staging_dir: str) -> DataFrame:
     return spark.read.schema(written).parquet(staging_dir).select(*batch_rows.columns)
 
 
+def run_field_presence(runs: DataFrame, items: DataFrame) -> DataFrame:
+    """Per run, whether some item carries each optional field.
+
+    A field with a non-NULL value in a run's items is present. Only runs where
+    some field never has a value are checked for the bare key (a JSON null or a
+    non-numeric value is still a present field), which takes a second parse of
+    just those runs' bodies.
+    """
+    flags = [f"has_{c}" for c in OPTIONAL_COLUMNS]
+    seen = items.groupBy("batch_id").agg(*[F.max(F.col(c).isNotNull()).alias(f) for c, f in zip(OPTIONAL_COLUMNS, flags)])
+    all_seen = F.lit(True)
+    for f in flags:
+        all_seen = all_seen & F.col(f)
+    unsure = [r[0] for r in seen.filter(~all_seen).select("batch_id").collect()]
+    if not unsure:
+        return seen
+    keys = L.field_presence(runs.filter(F.col("batch_id").isin(unsure)))
+    joined = seen.join(keys.select("batch_id", *[F.col(f).alias(f"_k_{f}") for f in flags]), "batch_id", "left")
+    return joined.select("batch_id", *[(F.col(f) | F.coalesce(F.col(f"_k_{f}"), F.lit(False))).alias(f) for f in flags])
+
+
 def stage_batches(batch_rows: DataFrame) -> DataFrame:
     """Staged rows of one or many runs: NULL keys dropped, one row per (batch, key).
 
@@ -150,8 +171,9 @@ def apply_runs(
     rows, flags = [], []
     if landing is not None:
         runs = landing.join(landing_ids, "batch_id", "left_semi")
-        rows.append(transform(runs, order.select("batch_id", "load_timestamp"), items_dir=f"{work_dir}/items"))
-        flags.append(L.field_presence(runs))
+        items = flat_items(runs, f"{work_dir}/items")
+        rows.append(_transform_items(items, order.select("batch_id", "load_timestamp")))
+        flags.append(run_field_presence(runs, items))
     if updates is not None:
         rows.append(updates.join(staging_ids, "batch_id", "left_semi").select(*BATCH_COLUMNS))
         flags.append(staging_ids.select("batch_id", *[F.lit(True).alias(c) for c in flag_cols]))

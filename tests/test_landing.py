@@ -108,3 +108,17 @@ def test_outcomes(spark):
     d = L.decode(landing_df(spark, rows))
     got = {r.requested_city_id: r.o for r in d.select("requested_city_id", L.outcome_column(F.col("status"), F.col("accepted")).alias("o")).collect()}
     assert got == {1: "ok", 2: "rejected", 3: "client_error", 4: "server_error", 5: "no_reply", 6: "other"}
+
+
+def test_run_presence_checks_keys_only_where_values_are_missing(spark):
+    from cirrus.plans import etl
+
+    no_wind = {"dt": 1, "main": {"temp": 290.0, "humidity": 50, "temp_min": 289.0, "temp_max": 291.0}, "weather": []}
+    null_wind = dict(no_wind, wind={"speed": None, "deg": None}, pop=None)
+    full = dict(no_wind, wind={"speed": 1.0, "deg": 2.0}, pop=0.1)
+    df = landing_df(spark, [("a", 1, 200, body(items=[no_wind])), ("n", 1, 200, body(items=[null_wind])),
+                            ("f", 1, 200, body(items=[full]))])
+    flags = {r.batch_id: r for r in etl.run_field_presence(df, L.flatten_items(df)).collect()}
+    assert not flags["a"].has_wind_speed and not flags["a"].has_probability_precipitation
+    assert flags["n"].has_wind_speed and flags["n"].has_probability_precipitation
+    assert flags["f"].has_wind_deg and flags["f"].has_temp_max_kelvin
