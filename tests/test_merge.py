@@ -166,3 +166,23 @@ def test_write_failure_reaches_the_caller(spark, tmp_path):
     table = ForecastTable(spark, str(blocker / "forecasts"))
     with pytest.raises(Exception):
         table.overwrite(spark.createDataFrame([row(1, 0, 10.0)], TABLE_SCHEMA))
+
+
+def test_partitioned_write_round_trip(spark, sf001, tmp_path):
+    from cirrus.sources.tables import read_table
+
+    stored = read_table(spark, sf001, "forecasts")
+    table = ForecastTable(spark, str(tmp_path / "t"))
+    table.overwrite(stored)
+    back = table.read()
+    assert back.count() == stored.count()
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+    days = sorted(p.name for p in (tmp_path / "t").iterdir() if p.is_dir())
+    assert "forecast_date=__HIVE_DEFAULT_PARTITION__" in days and len(days) > 20
+    files = list((tmp_path / "t" / days[0]).glob("*.parquet"))
+    import pyarrow.parquet as pq
+
+    ts_type = pq.read_schema(files[0]).field("forecast_timestamp").type
+    assert str(ts_type).startswith("timestamp[us")
+    ids = pq.read_table(files[0]).column("city_id").to_pylist()
+    assert ids == sorted(ids)
