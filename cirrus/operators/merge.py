@@ -37,8 +37,15 @@ def with_all_present(df: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS)
     return out
 
 
-def fold_batches(current: DataFrame, batches: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:
-    """The table after applying ``batches`` (table columns, ``load_order`` >= 1, ``has_*`` flags) to ``current``."""
+def fold_state(current: DataFrame, batches: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:
+    """Every source row ranked within its key, with what the fold keeps.
+
+    Returns the table columns (optional columns already carried over for the
+    rows that win), ``load_order`` (0 for stored rows), ``_first`` (the first
+    source holding the key) and ``_keep`` (the row is in the resulting table).
+    One shuffle by key and one sort; a key holds one row per source at most
+    (plus stored repeats), so no partition grows with the data.
+    """
     cols = list(TABLE_COLUMNS)
     flags = presence_columns(optional)
     cur = current.select(*cols, F.lit(0).alias("load_order"), *[F.lit(True).alias(f) for f in flags])
@@ -49,14 +56,45 @@ def fold_batches(current: DataFrame, batches: DataFrame, optional: Sequence[str]
     by_key = Window.partitionBy(*KEY_COLUMNS)
     ranked = Window.partitionBy(*KEY_COLUMNS).orderBy("load_order", "load_timestamp", *cols)
     u = union.withColumn("_rn", F.row_number().over(ranked))
-    u = u.withColumn("_last_order", F.max("load_order").over(by_key)).withColumn("_last_rn", F.max("_rn").over(by_key))
+    u = (
+        u.withColumn("_last_order", F.max("load_order").over(by_key))
+        .withColumn("_last_rn", F.max("_rn").over(by_key))
+        .withColumn("_first", F.min("load_order").over(by_key))
+    )
     for c, f in zip(optional, flags):
         u = u.withColumn(f"_v_{c}", F.max_by(F.col(c), F.when(F.col(f), F.col("_rn"))).over(by_key))
-    untouched = u.filter(F.col("_last_order") == 0).select(*cols)
-    winners = u.filter((F.col("_last_order") > 0) & (F.col("_rn") == F.col("_last_rn")))
-    for c in optional:
-        winners = winners.withColumn(c, F.col(f"_v_{c}"))
-    return untouched.unionByName(winners.select(*cols))
+    winner = (F.col("_last_order") > 0) & (F.col("_rn") == F.col("_last_rn"))
+    out = [F.when(winner, F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c) if c in optional else F.col(c) for c in cols]
+    keep = (F.col("_last_order") == 0) | winner
+    return u.select(*out, "load_order", "_first", keep.alias("_keep"))
+
+
+def fold_batches(current: DataFrame, batches: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:
+    """The table after applying ``batches`` (table columns, ``load_order`` >= 1, ``has_*`` flags) to ``current``."""
+    return fold_state(current, batches, optional).filter(F.col("_keep")).select(*TABLE_COLUMNS)
+
+
+def counts_from_state(state: DataFrame, batches: DataFrame, order: DataFrame) -> DataFrame:
+    """Per-batch counts read off a saved fold state: NULL-key rows, staged keys, updates, inserts."""
+    keys = state.filter(F.col("load_order") > 0).select("load_order", *KEY_COLUMNS, "_first").distinct()
+    counts = keys.groupBy("load_order").agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.sum(F.when(F.col("_first") < F.col("load_order"), 1).otherwise(0)).alias("updated"),
+    )
+    nulls = null_key_rows(batches).groupBy(F.col("load_order").cast("int").alias("load_order")).agg(
+        F.count(F.lit(1)).alias("null_keys")
+    )
+    out = order.select("batch_id", F.col("load_order").cast("int")).join(counts, "load_order", "left").join(
+        nulls, "load_order", "left"
+    )
+    return out.select(
+        "batch_id",
+        "load_order",
+        F.coalesce("null_keys", F.lit(0)).cast("long").alias("null_keys"),
+        F.coalesce("staged", F.lit(0)).cast("long").alias("staged"),
+        F.coalesce("updated", F.lit(0)).cast("long").alias("updated"),
+        (F.coalesce("staged", F.lit(0)) - F.coalesce("updated", F.lit(0))).cast("long").alias("inserted"),
+    )
 
 
 def merge_counts(current: DataFrame, batches: DataFrame, order: DataFrame) -> DataFrame:

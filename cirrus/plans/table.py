@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cirrus.functions import utc_date
-from cirrus.operators.merge import fold_batches, merge_counts, with_all_present
+from cirrus.operators.merge import counts_from_state, fold_state, merge_counts, with_all_present
 from cirrus.schemas import PARTITION_COLUMN, TABLE_COLUMNS, TABLE_SCHEMA
 from cirrus.session import ensure_utc
 
@@ -34,30 +34,28 @@ def configure_writes(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def with_partition(df: DataFrame) -> DataFrame:
-    """The 19 columns with their descriptions (kept in every written file) plus the UTC day."""
+def with_partition(df: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
+    """The 19 columns with their descriptions (kept in every written file), ``extra`` columns and the UTC day."""
     described = [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in TABLE_SCHEMA.fields]
     day = utc_date(F.col("forecast_timestamp")).alias(PARTITION_COLUMN, metadata=STORED_SCHEMA[PARTITION_COLUMN].metadata)
-    return df.select(*described, day)
+    return df.select(*described, *extra, day)
 
 
-# Rows per writing task when a table or its touched days are laid out: about
-# half a gigabyte of Parquet input per task at this table's row width.
-ROWS_PER_WRITE_TASK = 4_000_000
-
-
-def _laid_out(df: DataFrame, rows: int | None = None) -> DataFrame:
+def _laid_out(df: DataFrame) -> DataFrame:
     """Range-partition by (day, city) and sort by city within, ready for a day-partitioned write.
 
     Range partitioning splits a large day over several tasks and packs small
     days together, so files follow the data, not a fixed count. It samples its
     input first, so it is applied to materialised rows (a scan), never to an
-    expensive plan such as a merge. The task count grows with ``rows``.
+    expensive plan such as a merge. There are at least as many writing tasks
+    as the scan has splits, so the task count grows with the data.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if rows:
-        n = max(n, -(-rows // ROWS_PER_WRITE_TASK))
+    try:
+        n = max(n, df.rdd.getNumPartitions())
+    except Exception:
+        pass
     return df.repartitionByRange(n, PARTITION_COLUMN, "city_id").sortWithinPartitions(
         PARTITION_COLUMN, "city_id", "forecast_timestamp"
     )
@@ -116,9 +114,7 @@ class ForecastTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows`` (all rows kept, NULL days in their own partition)."""
         configure_writes(self.spark)
-        _laid_out(with_partition(rows), rows.count()).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-            self.path
-        )
+        _laid_out(with_partition(rows)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(self.path)
 
     def upsert(self, batches: DataFrame, order: DataFrame, work_dir: str) -> UpsertReport:
         """Apply staged ``batches`` (table columns plus ``batch_id``, ``load_order`` and optional ``has_*``).
@@ -137,22 +133,30 @@ class ForecastTable:
             .collect()
         ]
         current_days = self.read_with_days().filter(F.col(PARTITION_COLUMN).isin(days)).select(*TABLE_COLUMNS)
-        counts_path = f"{work_dir.rstrip('/')}/merge_counts"
-        merge_counts(current_days, batches, order).write.mode("overwrite").parquet(counts_path)
-        counts = self.spark.read.parquet(counts_path)
+        work = work_dir.rstrip("/")
+        counts_path = f"{work}/merge_counts"
         if not days:
-            return UpsertReport(counts=counts, days=[], merged_path=None)
-        merged_path = f"{work_dir.rstrip('/')}/merged"
-        merged = fold_batches(current_days, batches)
-        with_partition(merged).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(merged_path)
-        self.publish(merged_path)
-        return UpsertReport(counts=counts, days=days, merged_path=merged_path)
+            merge_counts(current_days, batches, order).write.mode("overwrite").parquet(counts_path)
+            return UpsertReport(counts=self.spark.read.parquet(counts_path), days=[], merged_path=None)
+        # The fold state (every source row with what the fold keeps) is saved once; the counts and the
+        # published days are both read from it, and it can be published again after a failure.
+        state_path = f"{work}/merged"
+        state = fold_state(current_days, batches)
+        extra = ["load_order", "_first", "_keep"]
+        with_partition(state, extra).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(state_path)
+        saved = self.spark.read.parquet(state_path)
+        counts_from_state(saved, batches, order).write.mode("overwrite").parquet(counts_path)
+        self.publish(state_path)
+        return UpsertReport(counts=self.spark.read.parquet(counts_path), days=days, merged_path=state_path)
 
     def publish(self, merged_path: str) -> None:
-        """Replace the days present under ``merged_path``; other days keep their files."""
-        saved = self.spark.read.schema(STORED_SCHEMA).parquet(merged_path)
+        """Replace the days present under ``merged_path`` by its kept rows; other days keep their files."""
+        saved = self.spark.read.parquet(merged_path)
+        if "_keep" in saved.columns:
+            saved = saved.filter(F.col("_keep"))
+        rows = saved.select(*TABLE_COLUMNS, PARTITION_COLUMN)
         (
-            _laid_out(saved, saved.count())
+            _laid_out(rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
