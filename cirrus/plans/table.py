@@ -88,7 +88,7 @@ class ForecastTable:
         """Create an empty table with the 19 described columns unless one exists."""
         if not self.exists():
             configure_writes(self.spark)
-            empty = self.spark.createDataFrame([], STORED_SCHEMA)
+            empty = self.spark.createDataFrame([], STORED_SCHEMA).coalesce(1)
             empty.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(self.path)
 
     def register(self, name: str) -> None:
