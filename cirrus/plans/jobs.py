@@ -290,18 +290,22 @@ def dedupe_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- views
 
 def daily_avg_temperature_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Daily mean temperature per city from seven days before ``as_of`` (default now), with its seven-row moving mean per city name; newest day first within each name."""
     return views.daily_avg_temperature(_stored(spark, data_dir), as_of)
 
 
 def temp_variation_24h_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The three (city id, name) groups with the widest temperature range from 24 hours before ``as_of`` (default now) on."""
     return views.temp_variation(_stored(spark, data_dir), as_of)
 
 
 def high_humidity_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored forecast instant above 90% humidity, oldest first."""
     return views.high_humidity(_stored(spark, data_dir))
 
 
 def daily_avg_temperature_by_id(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The daily trend view keyed by city id, so cities sharing a name keep separate trends."""
     return views.daily_avg_temperature_by_id(_stored(spark, data_dir), as_of)
 
 
@@ -327,12 +331,14 @@ def register_views(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 # ---------------------------------------------------------------- stored-table reports
 
 def stored_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperature per city id, name and UTC day over every stored row, no cutoff."""
     return views.daily_avg_by_city(_stored(spark, data_dir)).select(
         "city_id", "city_name", "forecast_date", "n_rows", "avg_temp_celsius"
     )
 
 
 def daily_trend_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row moving mean of the stored daily means per city name over the whole history."""
     d = views.daily_avg_by_city(_stored(spark, data_dir))
     return views.moving_trend(d, "city_name", ["forecast_date", "city_id"]).select(
         "city_id", "city_name", "forecast_date", "avg_temp_celsius", "trend_7"
@@ -340,68 +346,84 @@ def daily_trend_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_temp_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest, highest and range of stored temperature per city id and name."""
     return views.temp_ranges(_stored(spark, data_dir)).select(
         "city_id", "city_name", "n_rows", "min_temp_celsius", "max_temp_celsius", "temp_range"
     )
 
 
 def daily_top3_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the three cities with the widest temperature range that day."""
     return audits.daily_top_ranges(_stored(spark, data_dir), 3)
 
 
 def high_humidity_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and UTC day, how many stored instants exceed 90% humidity and the highest value."""
     return audits.high_humidity_daily_counts(_stored(spark, data_dir))
 
 
 def city_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per city and UTC day: temperature extremes and mean, mean humidity, highest precipitation chance."""
     return audits.city_day_summary(_stored(spark, data_dir))
 
 
 def weather_condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each main weather condition is forecast per city, and its share of the city's rows."""
     return audits.weather_condition_counts(_stored(spark, data_dir))
 
 
 def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names carried by more than one city id, since name-keyed statistics merge such cities."""
     return audits.city_name_collisions(_stored(spark, data_dir))
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys stored more than once, with how many distinct rows they hold and their newest load."""
     return audits.duplicate_key_audit(_stored(spark, data_dir))
 
 
 def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows without a forecast instant per city; they never match an upsert and pile up."""
     return audits.null_key_audit(_stored(spark, data_dir))
 
 
 def stored_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the per-run stored daily mean disagrees within a day and with the mean recomputed from stored rows."""
     return audits.stored_metric_drift(_stored(spark, data_dir))
 
 
 def city_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: stored rows, forecast horizon covered and last load."""
     return audits.city_freshness(_stored(spark, data_dir))
 
 
 def unit_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose Fahrenheit value does not match their Celsius value."""
     return audits.unit_consistency_check(_stored(spark, data_dir))
 
 
 def unrefreshed_future_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Future rows the city's latest load did not rewrite, with their age in hours."""
     return audits.unrefreshed_future_rows(_stored(spark, data_dir))
 
 
 def forecast_lead_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows by whole hours between load and forecast instant."""
     return audits.forecast_lead_profile(_stored(spark, data_dir))
 
 
 def approx_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate temperature quartiles and 95th percentile per city (rank error at most 0.01% of n)."""
     return audits.approx_temp_quantiles(_stored(spark, data_dir))
 
 
 def approx_cities_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct cities with stored forecasts per UTC day (HyperLogLog++, 1% deviation)."""
     return audits.approx_cities_per_day(_stored(spark, data_dir))
 
 
 def high_humidity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximal runs of consecutive humid three-hour slots per city."""
     return audits.high_humidity_periods(_stored(spark, data_dir))
 
 
@@ -416,20 +438,24 @@ def forecast_slot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged batch, how its temperatures would revise the stored ones for the same keys."""
     return audits.forecast_revisions(_stored(spark, data_dir), _updates(spark, data_dir))
 
 
 # ---------------------------------------------------------------- staged-batch statistics
 
 def city_temp_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of temperature per staged batch and city name: the outlier rule's statistics."""
     return cleaning.group_stats(_updates(spark, data_dir), STAT_GROUPS)
 
 
 def sigma_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows within three sample deviations of their batch and city-name mean."""
     return cleaning.sigma_filter(_updates(spark, data_dir), STAT_GROUPS)
 
 
 def sigma_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows the three-sigma rule removes, with their group's statistics and z-score."""
     return cleaning.sigma_outliers(_updates(spark, data_dir), STAT_GROUPS).select(
         "batch_id", "city_id", "city_name", "forecast_timestamp", "temperature_celsius",
         "mean_temp_celsius", "stddev_temp_celsius", "z",
@@ -437,14 +463,17 @@ def sigma_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperature and feels-like temperature per staged batch, city name and UTC day."""
     return daily.daily_means(_updates(spark, data_dir), STAT_GROUPS)
 
 
 def humidity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Noon minus midnight humidity per staged batch, city name and UTC day."""
     return daily.humidity_trend(_updates(spark, data_dir), STAT_GROUPS)
 
 
 def enrich_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged row with its batch, city-name and day metrics recomputed."""
     return daily.enrich_daily_metrics(_updates(spark, data_dir), STAT_GROUPS).select(*[f.name for f in UPDATES_SCHEMA.fields])
 
 
@@ -456,16 +485,20 @@ def humidity_trend_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after the manifest stream folds in every completed run, in load order."""
     return streams.incremental_refresh(spark, data_dir)
 
 
 def landing_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses decoded into flat items as they arrive, each landing row once."""
     return streams.landing_item_stream(spark, data_dir)
 
 
 def high_humidity_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows above 90% humidity, emitted as batches arrive."""
     return streams.high_humidity_alert_stream(spark, data_dir)
 
 
 def fetch_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of fetch outcomes per run as landing rows arrive."""
     return streams.fetch_outcome_stream(spark, data_dir)
