@@ -48,19 +48,25 @@ def load_order(manifest: DataFrame, batch_ids: DataFrame | None = None) -> DataF
     return runs.withColumn("load_order", F.row_number().over(w).cast("int"))
 
 
-def flat_items(landing: DataFrame, items_dir: str | None = None) -> DataFrame:
-    """Flattened items of accepted responses, written once under ``items_dir`` when given.
+def decode_once(landing: DataFrame, decoded_dir: str) -> DataFrame:
+    """Decode the landing rows once into ``decoded_dir`` (items, rejects, flags) and read them back.
 
-    The outlier statistics, the daily metrics and the row stream each read the
-    items; writing them once as Parquet means each body is parsed once and the
-    later passes read only the columns they need.
+    The outlier statistics, the daily metrics, the quarantine and the audit
+    counts all read this table, so each body is parsed once and later passes
+    read only the columns they need.
     """
-    items = L.flatten_items(landing)
+    spark = landing.sparkSession
+    configure_writes(spark)
+    decoded = L.decoded_rows(landing)
+    decoded.write.mode("overwrite").parquet(decoded_dir)
+    return spark.read.schema(decoded.schema).parquet(decoded_dir)
+
+
+def flat_items(landing: DataFrame, items_dir: str | None = None) -> DataFrame:
+    """Flattened items of accepted responses; decoded once under ``items_dir`` when given."""
     if items_dir is None:
-        return items
-    configure_writes(landing.sparkSession)
-    items.write.mode("overwrite").parquet(items_dir)
-    return landing.sparkSession.read.schema(items.schema).parquet(items_dir)
+        return L.flatten_items(landing)
+    return L.items_of(decode_once(landing, items_dir))
 
 
 def transform(
@@ -86,10 +92,10 @@ def _transform_items(flat: DataFrame, manifest: DataFrame, group_cols: Sequence[
     return enrich_daily_metrics(rows, group_cols).select(*BATCH_COLUMNS)
 
 
-def quarantine(landing: DataFrame) -> DataFrame:
+def quarantine(landing: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Rejected landing rows with their reason; error texts carry no service key."""
-    decoded = L.decode(L.with_row_key(landing)).filter(~F.col("accepted"))
-    return decoded.select(
+    rows = L.landing_rows_of(decoded if decoded is not None else L.decoded_rows(landing))
+    return rows.filter(~F.col("accepted")).select(
         "batch_id",
         "requested_city_id",
         "status",
@@ -100,7 +106,7 @@ def quarantine(landing: DataFrame) -> DataFrame:
         "body",
         "body_hash",
         "body_length",
-    ).distinct()
+    )
 
 
 def write_staging(batch_rows: DataFrame, staging_dir: str) -> DataFrame:
@@ -171,7 +177,9 @@ def apply_runs(
     rows, flags = [], []
     if landing is not None:
         runs = landing.join(landing_ids, "batch_id", "left_semi")
-        items = flat_items(runs, f"{work_dir}/items")
+        decoded = decode_once(runs, f"{work_dir}/decoded")
+        items = L.items_of(decoded)
+        quarantine(runs, decoded).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
         rows.append(_transform_items(items, order.select("batch_id", "load_timestamp")))
         flags.append(run_field_presence(runs, items))
     if updates is not None:
@@ -189,23 +197,25 @@ def run_counts(
     landing: DataFrame,
     manifest: DataFrame,
     stored: DataFrame,
-    items_dir: str | None = None,
-    items: DataFrame | None = None,
+    decoded_dir: str | None = None,
+    decoded: DataFrame | None = None,
 ) -> DataFrame:
     """Audit counts per landed run, from distinct landing rows to staged inserts and updates.
 
     ``malformed`` counts 200 responses whose body had a syntax or type error
-    (flagged by the parser), accepted or not.
+    (flagged by the parser), accepted or not. Pass the run's decoded rows (or a
+    folder to decode into) to read the bodies once.
     """
     from cirrus.schemas import KEY_COLUMNS
 
-    decoded = L.decode(L.distinct_landing(landing))
-    per_run = decoded.groupBy("batch_id").agg(
+    if decoded is None:
+        decoded = decode_once(landing, decoded_dir) if decoded_dir else L.decoded_rows(landing)
+    per_run = L.landing_rows_of(decoded).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("landing_rows"),
         F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
-        F.count(F.when((F.col("status") == 200) & F.col("r._corrupt_record").isNotNull(), 1)).alias("malformed"),
+        F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
     )
-    flat = items if items is not None else flat_items(landing, items_dir)
+    flat = L.items_of(decoded)
     items = flat.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("items"), F.count("temperature_celsius").alias("with_temperature")
     )
@@ -217,6 +227,7 @@ def run_counts(
         F.count(F.lit(1)).alias("staged"), F.count("_stored").alias("updated")
     )
     out = per_run.join(items, "batch_id", "left").join(after, "batch_id", "left").join(staged_counts, "batch_id", "left")
+
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
 

@@ -55,9 +55,10 @@ def fetch_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct landing row accepted or rejected with one reason; rejects go to quarantine."""
     landing = _landing(spark, data_dir)
-    configure_writes(spark)
-    etl.quarantine(landing).write.mode("overwrite").parquet(f"{run_folder(spark, 'response_validation')}/quarantine")
-    return L.validation(landing).select("batch_id", "requested_city_id", "status", "fetched_at", "accepted", "reason")
+    work = run_folder(spark, "response_validation")
+    decoded = etl.decode_once(landing, f"{work}/decoded")
+    etl.quarantine(landing, decoded).write.mode("overwrite").parquet(f"{work}/quarantine")
+    return L.landing_rows_of(decoded).select("batch_id", "requested_city_id", "status", "fetched_at", "accepted", "reason")
 
 
 def forecast_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,9 +159,9 @@ def transform_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean 19-column forecast rows with daily metrics, one batch per run (groups by city name)."""
     landing = _landing(spark, data_dir)
     work = run_folder(spark, "transform")
-    configure_writes(spark)
-    etl.quarantine(landing).write.mode("overwrite").parquet(f"{work}/quarantine")
-    return etl.transform(landing, _manifest(spark, data_dir), etl.NAME_GROUPS, items_dir=f"{work}/items")
+    decoded = etl.decode_once(landing, f"{work}/decoded")
+    etl.quarantine(landing, decoded).write.mode("overwrite").parquet(f"{work}/quarantine")
+    return etl._transform_items(L.items_of(decoded), _manifest(spark, data_dir), etl.NAME_GROUPS)
 
 
 def transform_forecasts_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,10 +228,9 @@ def etl_run(spark: SparkSession, data_dir: str, batch_id: str | None = None) ->
     order = etl.load_order(manifest).filter(F.col("batch_id") == F.lit(batch_id)).withColumn(
         "path", F.lit("landing/")
     ).withColumn("load_order", F.lit(1))
-    etl.quarantine(landing).write.mode("overwrite").parquet(f"{work}/quarantine")
     etl.apply_runs(spark, table, landing, None, order, work)
-    items = spark.read.schema(L.flatten_items(landing).schema).parquet(f"{work}/items")
-    audit = etl.run_counts(landing, manifest, _stored(spark, data_dir), items=items)
+    decoded = spark.read.schema(L.decoded_rows(landing).schema).parquet(f"{work}/decoded")
+    audit = etl.run_counts(landing, manifest, _stored(spark, data_dir), decoded=decoded)
     audit.write.mode("overwrite").parquet(f"{work}/audit")
     return table.read()
 
@@ -250,7 +250,7 @@ def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit counts per landed run, from landing rows to what the upsert would insert or update."""
     work = run_folder(spark, "run_row_counts")
     counts = etl.run_counts(
-        _landing(spark, data_dir), _manifest(spark, data_dir), _stored(spark, data_dir), items_dir=f"{work}/items"
+        _landing(spark, data_dir), _manifest(spark, data_dir), _stored(spark, data_dir), decoded_dir=f"{work}/decoded"
     )
     return counts.drop("malformed")
 

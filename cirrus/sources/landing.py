@@ -200,6 +200,40 @@ def flatten_items(landing: DataFrame) -> DataFrame:
     return items.distinct().select(*FLAT_ITEM_COLUMNS)
 
 
+def decoded_rows(landing: DataFrame) -> DataFrame:
+    """Every distinct landing row decoded in one pass.
+
+    One row per item of each accepted response (``item_index`` set) and one
+    row per rejected or item-less response (``item_index`` NULL), with the
+    landing key, ``reason``, ``accepted``, ``malformed`` (a 200 body with a
+    syntax or type error) and, for rejected rows only, the raw ``body``.
+    Items, quarantine and audit counts are all read from this one table.
+    """
+    d = decode(with_row_key(landing))
+    exploded = d.select(
+        *LANDING_KEY,
+        "reason",
+        "accepted",
+        ((F.col("status") == 200) & F.col("r._corrupt_record").isNotNull()).alias("malformed"),
+        F.when(~F.col("accepted"), F.col("body")).alias("body"),
+        F.col("r.city.id").alias("city_id"),
+        F.col("r.city.name").alias("city_name"),
+        F.posexplode_outer(F.when(F.col("accepted"), F.col("r.list"))).alias("item_index", "item"),
+    )
+    # Identical landing rows yield identical decoded rows, so a distinct over all columns de-duplicates them.
+    return flat_item_columns(exploded).distinct()
+
+
+def items_of(decoded: DataFrame) -> DataFrame:
+    """The flattened items of accepted responses from ``decoded_rows``."""
+    return decoded.filter(F.col("accepted") & F.col("item_index").isNotNull()).select(*FLAT_ITEM_COLUMNS)
+
+
+def landing_rows_of(decoded: DataFrame) -> DataFrame:
+    """One row per distinct landing row from ``decoded_rows``."""
+    return decoded.filter(F.col("item_index").isNull() | (F.col("item_index") == 0))
+
+
 def field_presence(landing: DataFrame) -> DataFrame:
     """Per batch, whether any item of an accepted response carries each optional field.
 
