@@ -110,3 +110,14 @@ def test_imputation_across_crowded_and_sparse_slots(spark):
     assert got[(1, 1)] == (7.5, True)  # preceding rows 5, 10, NULL
     assert got[(2, 2)] == (40.0, True)  # preceding rows NULL, NULL, 40
     assert got[(3, 0)] == (40.0, True)  # preceding NULL, 40, NULL
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf001):
+    from cirrus.sources.tables import read_table
+    from tests.compare import assert_same_rows
+
+    landing = read_table(spark, sf001, "fetch_landing")
+    manifest = read_table(spark, sf001, "run_manifest")
+    one = etl.transform(landing.coalesce(1), manifest)
+    many = etl.transform(landing.repartition(7), manifest)
+    assert_same_rows([tuple(r) for r in one.collect()], [tuple(r) for r in many.collect()], one.columns)
