@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions import celsius_to_fahrenheit
+from cirrus.operators.windows import mean_of, preceding_values
 
 # Width of the outlier band, in sample standard deviations.
 SIGMA_WIDTH = 3.0
@@ -78,42 +79,13 @@ def moving_avg_impute(
     """Fill a missing value with the mean of the non-NULL values among the ``preceding`` rows before it.
 
     Rows of a group are ordered by ``slot_col`` (NULL first), then ``within_slot``.
-    Each slot (group and instant) is its own window partition, so a group that
-    holds a large share of the rows is spread over its slots instead of one task;
-    the last values of the preceding slots come from a per-slot table with one
-    row per slot. Fahrenheit is recomputed from a filled value; ``imputed``
-    marks filled rows.
+    Each slot (group and instant) is windowed on its own (see ``operators.windows``),
+    so a group holding a large share of the rows is spread over its slots instead
+    of one task. Fahrenheit is recomputed from a filled value; ``imputed`` marks
+    filled rows.
     """
-    keys = [*group_cols, slot_col]
-    in_slot = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in within_slot])
-    rows = (
-        df.withColumn("_pos", F.row_number().over(in_slot))
-        .withColumn("_in_prev", F.collect_list(F.col(column)).over(in_slot.rowsBetween(-preceding, -1)))
-        .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    )
-    # Last ``preceding`` values of every slot, NULLs kept, in order.
-    tails = (
-        rows.filter(F.col("_pos") > F.col("_cnt") - preceding)
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", F.col(column).alias("v")))).alias("_tail"))
-        .withColumn("_tail", F.transform("_tail", lambda x: x["v"]))
-    )
-    # Values carried into each slot: the last ``preceding`` of the slots before it (each slot has a row).
-    slots = Window.partitionBy(*group_cols).orderBy(F.col(slot_col).asc_nulls_first()).rowsBetween(-preceding, -1)
-    carried = F.flatten(F.collect_list("_tail").over(slots))
-    tails = tails.withColumn("_carried", F.slice(carried, F.greatest(F.size(carried) - (preceding - 1), F.lit(1)), preceding))
-    joined = rows.join(
-        tails.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_carried"),
-        on=[rows[k].eqNullSafe(F.col(f"_k_{k}")) for k in keys],
-        how="left",
-    ).drop(*[f"_k_{k}" for k in keys])
-    need = F.greatest(F.lit(preceding) - (F.col("_pos") - 1), F.lit(0))
-    carried_vals = F.coalesce(F.col("_carried"), F.array().cast("array<double>"))
-    from_before = F.slice(carried_vals, F.greatest(F.size(carried_vals) - need + 1, F.lit(1)), F.greatest(need, F.lit(1)))
-    from_before = F.when(need > 0, from_before).otherwise(F.array().cast("array<double>"))
-    values = F.concat(F.filter(from_before, lambda x: x.isNotNull()), F.col("_in_prev"))
-    mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.size(values)
-    out = joined.withColumn("_fill", F.when(F.col(column).isNull() & (F.size(values) > 0), mean))
+    rows = preceding_values(df, group_cols, slot_col, within_slot, column, preceding)
+    out = rows.withColumn("_fill", F.when(F.col(column).isNull(), mean_of(F.col("_prev_vals"))))
     out = out.withColumn("imputed", F.col("_fill").isNotNull())
     out = out.withColumn(column, F.coalesce(F.col(column), F.col("_fill")))
     if "temperature_fahrenheit" in df.columns and column == "temperature_celsius":

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions import is_humid, utc_date
+from cirrus.operators.windows import moving_mean
 from cirrus.schemas import PARTITION_COLUMN
 
 # Names under which the three insight views are published.
@@ -56,9 +57,17 @@ def daily_avg_by_city(df: DataFrame) -> DataFrame:
 
 
 def moving_trend(daily: DataFrame, partition: str, order: list[str], rows: int = TREND_ROWS, name: str = "trend_7") -> DataFrame:
-    """Mean of the current and up to ``rows - 1`` preceding daily means (rows, not calendar days)."""
-    w = Window.partitionBy(partition).orderBy(*order).rowsBetween(-(rows - 1), 0)
-    return daily.withColumn(name, F.avg("avg_temp_celsius").over(w))
+    """Mean of the current and up to ``rows - 1`` preceding daily means (rows, not calendar days).
+
+    The sequence of a name shared by many city ids can be long, so each day of
+    it is windowed on its own and the preceding days' last means are carried in
+    (``operators.windows.moving_mean``); no sequence is one task.
+    """
+    slot, within = order[0], order[1:]
+    if not within:
+        w = Window.partitionBy(partition).orderBy(*order).rowsBetween(-(rows - 1), 0)
+        return daily.withColumn(name, F.avg("avg_temp_celsius").over(w))
+    return moving_mean(daily, [partition], slot, within, "avg_temp_celsius", rows, name)
 
 
 def daily_avg_temperature(stored: DataFrame, as_of=None, lookback: dt.timedelta = TREND_LOOKBACK, rows: int = TREND_ROWS) -> DataFrame:
