@@ -35,6 +35,7 @@ def reasons(spark, rows):
 
 
 def test_each_rejection_reason(spark):
+    # Replies, truncated bodies and the key in the error text are made up for the test.
     rows = [
         ("b", 1, 404, '{"cod":"404","message":"city not found"}', "404 for url ?appid=SECRET"),
         ("b", 2, None, None, "timeout"),
