@@ -56,18 +56,26 @@ def daily_avg_by_city(df: DataFrame) -> DataFrame:
     )
 
 
-def moving_trend(daily: DataFrame, partition: str, order: list[str], rows: int = TREND_ROWS, name: str = "trend_7") -> DataFrame:
+def moving_trend(
+    daily: DataFrame,
+    partition: str,
+    order: list[str],
+    rows: int = TREND_ROWS,
+    name: str = "trend_7",
+    long_history: bool = False,
+) -> DataFrame:
     """Mean of the current and up to ``rows - 1`` preceding daily means (rows, not calendar days).
 
-    The sequence of a name shared by many city ids can be long, so each day of
-    it is windowed on its own and the preceding days' last means are carried in
-    (``operators.windows.moving_mean``); no sequence is one task.
+    After a look-back filter a name's sequence is bounded (days in the window
+    times the ids sharing the name), so one window per name is used. Over the
+    whole history (``long_history``) the sequence of a widely shared name grows
+    with time, so each day of it is windowed on its own and the preceding days'
+    last means are carried in (``operators.windows.moving_mean``).
     """
-    slot, within = order[0], order[1:]
-    if not within:
-        w = Window.partitionBy(partition).orderBy(*order).rowsBetween(-(rows - 1), 0)
-        return daily.withColumn(name, F.avg("avg_temp_celsius").over(w))
-    return moving_mean(daily, [partition], slot, within, "avg_temp_celsius", rows, name)
+    if long_history and len(order) > 1:
+        return moving_mean(daily, [partition], order[0], order[1:], "avg_temp_celsius", rows, name)
+    w = Window.partitionBy(partition).orderBy(*order).rowsBetween(-(rows - 1), 0)
+    return daily.withColumn(name, F.avg("avg_temp_celsius").over(w))
 
 
 def daily_avg_temperature(stored: DataFrame, as_of=None, lookback: dt.timedelta = TREND_LOOKBACK, rows: int = TREND_ROWS) -> DataFrame:

@@ -340,7 +340,7 @@ def stored_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_trend_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-row moving mean of the stored daily means per city name over the whole history."""
     d = views.daily_avg_by_city(_stored(spark, data_dir))
-    return views.moving_trend(d, "city_name", ["forecast_date", "city_id"]).select(
+    return views.moving_trend(d, "city_name", ["forecast_date", "city_id"], long_history=True).select(
         "city_id", "city_name", "forecast_date", "avg_temp_celsius", "trend_7"
     )
 

@@ -132,8 +132,13 @@ def test_trend_is_over_rows_not_calendar_days(spark):
     # Two ids share the name C: one sequence ordered by day, then id.
     rows += [(4, "C", dt.date(2024, 1, 1), 30.0), (3, "C", dt.date(2024, 1, 1), 10.0), (3, "C", dt.date(2024, 1, 2), 20.0)]
     df = spark.createDataFrame(rows, "city_id long, city_name string, forecast_date date, avg_temp_celsius double")
-    out = moving_trend(df, "city_name", ["forecast_date", "city_id"], 7, "trend")
-    got = {(r.city_name, r.forecast_date, r.city_id): r.trend for r in out.collect()}
+    for long_history in (False, True):
+        out = moving_trend(df, "city_name", ["forecast_date", "city_id"], 7, "trend", long_history)
+        got = {(r.city_name, r.forecast_date, r.city_id): r.trend for r in out.collect()}
+        _check_trends(got, days)
+
+
+def _check_trends(got, days):
     assert [got[("A", d, 1)] for d in days] == [10, 15, 20, 25, 30, 35, 40, 50]
     assert [got[("B", d, 2)] for d in (dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 20))] == [10, 15, 30]
     assert got[("C", dt.date(2024, 1, 1), 3)] == 10 and got[("C", dt.date(2024, 1, 1), 4)] == 20
