@@ -104,10 +104,10 @@ def decode_landing_stream(
     unique = stream.dropDuplicates(list(L.LANDING_KEY))
 
     def write(micro: DataFrame, epoch_id: int) -> None:
-        decoded = L.decode(micro)
-        items = L.flat_item_columns(L.accepted_items(decoded)).select(*L.FLAT_ITEM_COLUMNS)
-        items.write.mode("overwrite").parquet(f"{sink_dir}/items/epoch={epoch_id}")
-        rejected = decoded.filter(~F.col("accepted")).select(
+        # Each micro-batch is decoded once; its items and rejects are read from the decoded rows.
+        decoded = etl.decode_once(micro.drop("body_hash", "body_length"), f"{sink_dir}/decoded/epoch={epoch_id}")
+        L.items_of(decoded).write.mode("overwrite").parquet(f"{sink_dir}/items/epoch={epoch_id}")
+        rejected = L.landing_rows_of(decoded).filter(~F.col("accepted")).select(
             "batch_id", "requested_city_id", "status", "attempts", "fetched_at", "reason",
             redact_appid(F.col("error")).alias("error"),
         )
