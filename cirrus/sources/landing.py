@@ -178,17 +178,6 @@ def flat_item_columns(items: DataFrame) -> DataFrame:
     )
 
 
-def accepted_items(decoded: DataFrame) -> DataFrame:
-    """Explode the items of accepted, already decoded rows (one row per list element)."""
-    keep = [c for c in decoded.columns if c not in ("r", "body", "parsed", "reason", "accepted")]
-    return decoded.filter(F.col("accepted")).select(
-        *keep,
-        F.col("r.city.id").alias("city_id"),
-        F.col("r.city.name").alias("city_name"),
-        F.posexplode(F.col("r.list")).alias("item_index", "item"),
-    )
-
-
 def flatten_items(landing: DataFrame) -> DataFrame:
     """Typed, renamed and unit-converted columns for every item of accepted responses.
 
