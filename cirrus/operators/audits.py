@@ -201,16 +201,27 @@ def high_humidity_periods(stored: DataFrame, threshold: float = 90.0, step_hours
 
 
 def forecast_revisions(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per staged batch, how its temperatures differ from stored rows of the same key (every pair)."""
-    s = stored.filter(F.col("city_id").isNotNull() & F.col("forecast_timestamp").isNotNull()).select(
-        *KEY_COLUMNS, F.col("temperature_celsius").alias("_stored")
+    """Per staged batch, how its temperatures differ from stored rows of the same key, over every pair.
+
+    Pairs are never emitted: each side is first collapsed to (key, temperature,
+    multiplicity), combined map-side, so many copies of one key shrink to a few
+    distinct values; the joined distinct values are weighted by the product of
+    their multiplicities.
+    """
+    t = F.col("temperature_celsius")
+    s = (
+        stored.filter(F.col("city_id").isNotNull() & F.col("forecast_timestamp").isNotNull())
+        .groupBy(*KEY_COLUMNS, t.alias("_stored"))
+        .agg(F.count(F.lit(1)).alias("_ns"))
     )
-    u = updates.select("batch_id", *KEY_COLUMNS, F.col("temperature_celsius").alias("_staged"))
+    u = updates.groupBy("batch_id", *KEY_COLUMNS, t.alias("_staged")).agg(F.count(F.lit(1)).alias("_nu"))
     change = F.col("_staged") - F.col("_stored")
+    weight = F.col("_nu") * F.col("_ns")
+    valued = F.when(change.isNotNull(), weight)
     pairs = u.join(s, list(KEY_COLUMNS)).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.avg(change).alias("mean_change"),
-        F.avg(F.abs(change)).alias("mean_abs_change"),
+        F.sum(weight).alias("n_pairs"),
+        (F.sum(change * weight) / F.sum(valued)).alias("mean_change"),
+        (F.sum(F.abs(change) * weight) / F.sum(valued)).alias("mean_abs_change"),
         F.max(F.abs(change)).alias("max_abs_change"),
     )
     batches = updates.select("batch_id").distinct()
