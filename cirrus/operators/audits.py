@@ -78,18 +78,22 @@ def city_name_collisions(stored: DataFrame) -> DataFrame:
 
 
 def duplicate_key_audit(stored: DataFrame) -> DataFrame:
-    """Keys stored more than once: rows, distinct full rows (NULL = NULL, NaN = NaN), newest load."""
+    """Keys stored more than once: rows, distinct full rows (NULL = NULL, NaN = NaN), newest load.
+
+    Repeated keys are found from the key columns alone; only their rows are
+    grouped by every column, so the full rows of the table are never shuffled.
+    """
     keyed = stored.filter(F.col("city_id").isNotNull() & F.col("forecast_timestamp").isNotNull())
-    per_row = keyed.groupBy(*TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_row.groupBy(*KEY_COLUMNS)
-        .agg(
-            F.sum("_n").alias("n_rows"),
-            F.count(F.lit(1)).alias("n_distinct_rows"),
-            F.max("load_timestamp").alias("max_load_timestamp"),
-        )
+    repeated = (
+        keyed.groupBy(*KEY_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.max("load_timestamp").alias("max_load_timestamp"))
         .filter(F.col("n_rows") >= 2)
     )
+    rows = keyed.join(repeated.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_semi")
+    distinct = rows.select(*TABLE_COLUMNS).distinct().groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    return repeated.join(distinct, list(KEY_COLUMNS)).select(
+        *KEY_COLUMNS, "n_rows", "n_distinct_rows", "max_load_timestamp"
+    )
 
 
 def null_key_audit(stored: DataFrame) -> DataFrame:
