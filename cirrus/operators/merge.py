@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.operators.dedupe import null_key_rows, without_null_keys
+from cirrus.operators.dedupe import latest_per_key, null_key_rows, without_null_keys
 from cirrus.schemas import KEY_COLUMNS, OPTIONAL_COLUMNS, TABLE_COLUMNS
 
 
@@ -38,35 +38,43 @@ def with_all_present(df: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS)
 
 
 def fold_state(current: DataFrame, batches: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:
-    """Every source row ranked within its key, with what the fold keeps.
+    """Every source row of the fold with what it keeps.
 
     Returns the table columns (optional columns already carried over for the
     rows that win), ``load_order`` (0 for stored rows), ``_first`` (the first
     source holding the key) and ``_keep`` (the row is in the resulting table).
-    One shuffle by key and one sort; a key holds one row per source at most
-    (plus stored repeats), so no partition grows with the data.
+
+    Stored rows of keys no batch touches pass through unchanged (an anti-join,
+    copies and NULL keys included). Stored copies of a touched key are first
+    collapsed to the row the dedupe rule keeps (a grouped maximum, combined
+    map-side), so the per-key window holds one stored row plus one row per
+    batch, however many copies a key has.
     """
     cols = list(TABLE_COLUMNS)
     flags = presence_columns(optional)
-    cur = current.select(*cols, F.lit(0).alias("load_order"), *[F.lit(True).alias(f) for f in flags])
     staged = without_null_keys(with_all_present(batches, optional)).select(
         *cols, F.col("load_order").cast("int").alias("load_order"), *[F.coalesce(F.col(f), F.lit(True)).alias(f) for f in flags]
     )
+    touched = staged.select(*KEY_COLUMNS).distinct()
+    untouched = current.join(touched, list(KEY_COLUMNS), "left_anti").select(
+        *cols, F.lit(0).alias("load_order"), F.lit(0).alias("_first"), F.lit(True).alias("_keep")
+    )
+    stored_best = latest_per_key(without_null_keys(current).join(touched, list(KEY_COLUMNS), "left_semi").select(*cols))
+    cur = stored_best.select(*cols, F.lit(0).alias("load_order"), *[F.lit(True).alias(f) for f in flags])
     union = cur.unionByName(staged)
     by_key = Window.partitionBy(*KEY_COLUMNS)
     ranked = Window.partitionBy(*KEY_COLUMNS).orderBy("load_order", "load_timestamp", *cols)
     u = union.withColumn("_rn", F.row_number().over(ranked))
     u = (
-        u.withColumn("_last_order", F.max("load_order").over(by_key))
-        .withColumn("_last_rn", F.max("_rn").over(by_key))
+        u.withColumn("_last_rn", F.max("_rn").over(by_key))
         .withColumn("_first", F.min("load_order").over(by_key))
     )
     for c, f in zip(optional, flags):
         u = u.withColumn(f"_v_{c}", F.max_by(F.col(c), F.when(F.col(f), F.col("_rn"))).over(by_key))
-    winner = (F.col("_last_order") > 0) & (F.col("_rn") == F.col("_last_rn"))
+    winner = F.col("_rn") == F.col("_last_rn")
     out = [F.when(winner, F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c) if c in optional else F.col(c) for c in cols]
-    keep = (F.col("_last_order") == 0) | winner
-    return u.select(*out, "load_order", "_first", keep.alias("_keep"))
+    folded = u.select(*out, "load_order", "_first", winner.alias("_keep"))
+    return untouched.unionByName(folded)
 
 
 def fold_batches(current: DataFrame, batches: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:

@@ -25,6 +25,19 @@ def _sortkey(r):
     return tuple((v is None, str(v)) for v in r)
 
 
+def _rank(values):
+    """Column-by-column order of the upsert tie-break: NULL lowest, NaN highest, others by value."""
+    out = []
+    for v in values:
+        if v is None:
+            out.append((0, 0))
+        elif isinstance(v, float) and math.isnan(v):
+            out.append((2, 0))
+        else:
+            out.append((1, v))
+    return tuple(out)
+
+
 def brute_force(current, batches):
     """Apply batches one at a time: dedupe each batch, replace matched keys, keep absent columns."""
     table = [dict(zip(TABLE_COLUMNS, r)) for r in current]
@@ -33,7 +46,7 @@ def brute_force(current, batches):
         best = {}
         for r in keyed:
             k = (r["city_id"], r["forecast_timestamp"])
-            rank = (r["load_timestamp"],) + tuple(_sortkey([r[c] for c in TABLE_COLUMNS]))
+            rank = _rank([r["load_timestamp"]] + [r[c] for c in TABLE_COLUMNS])
             if k not in best or rank > best[k][0]:
                 best[k] = (rank, r)
         out = []
@@ -46,7 +59,7 @@ def brute_force(current, batches):
             new = dict(r)
             old = [t for t in table if (t["city_id"], t["forecast_timestamp"]) == k]
             if old:
-                prev = max(old, key=lambda t: (t["load_timestamp"],) + tuple(_sortkey([t[c] for c in TABLE_COLUMNS])))
+                prev = max(old, key=lambda t: _rank([t["load_timestamp"]] + [t[c] for c in TABLE_COLUMNS]))
             for c in OPTIONAL_COLUMNS:
                 if c not in present:
                     new[c] = prev[c] if old else None
