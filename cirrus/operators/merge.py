@@ -65,12 +65,14 @@ def fold_state(current: DataFrame, batches: DataFrame, optional: Sequence[str] =
     by_key = Window.partitionBy(*KEY_COLUMNS)
     ranked = Window.partitionBy(*KEY_COLUMNS).orderBy("load_order", "load_timestamp", *cols)
     u = union.withColumn("_rn", F.row_number().over(ranked))
-    u = (
-        u.withColumn("_last_rn", F.max("_rn").over(by_key))
-        .withColumn("_first", F.min("load_order").over(by_key))
+    # Ordering columns first, then every per-key aggregate in one projection, so they share one window pass.
+    u = u.select(*[F.when(F.col(f), F.col("_rn")).alias(f"_o_{c}") for c, f in zip(optional, flags)], *u.columns)
+    u = u.select(
+        *u.columns,
+        F.max("_rn").over(by_key).alias("_last_rn"),
+        F.min("load_order").over(by_key).alias("_first"),
+        *[F.max_by(F.col(c), F.col(f"_o_{c}")).over(by_key).alias(f"_v_{c}") for c in optional],
     )
-    for c, f in zip(optional, flags):
-        u = u.withColumn(f"_v_{c}", F.max_by(F.col(c), F.when(F.col(f), F.col("_rn"))).over(by_key))
     winner = F.col("_rn") == F.col("_last_rn")
     out = [F.when(winner, F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c) if c in optional else F.col(c) for c in cols]
     folded = u.select(*out, "load_order", "_first", winner.alias("_keep"))
