@@ -31,10 +31,11 @@ def preceding_values(
     """
     keys = [*group_cols, slot_col]
     in_slot = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in within_slot])
-    rows = (
-        df.withColumn("_pos", F.row_number().over(in_slot))
-        .withColumn("_in_prev", F.collect_list(F.col(value_col)).over(in_slot.rowsBetween(-preceding, -1)))
-        .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    rows = df.select(
+        *df.columns,
+        F.row_number().over(in_slot).alias("_pos"),
+        F.collect_list(F.col(value_col)).over(in_slot.rowsBetween(-preceding, -1)).alias("_in_prev"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_cnt"),
     )
     tails = (
         rows.filter(F.col("_pos") > F.col("_cnt") - preceding)
