@@ -10,6 +10,10 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
+
+from cirrus.llm.texts import Numbering
+
 # A space that white space or the end follows may belong to a longer run, which is one token.
 _RUN = re.compile(r" (?=\s|\Z)")
 _BOUNDARY = re.compile(r" (?=\S)")
@@ -20,6 +24,36 @@ def split_chunks(text: str) -> list[str]:
     return _BOUNDARY.split(text) if _RUN.search(text) else text.split(" ")
 
 
+class ChunkNumbers:
+    """Numbers the distinct chunks of texts. A text that holds a ``special`` string is one chunk."""
+
+    def __init__(self, special: list[str]):
+        self.special = special
+        self.numbers = Numbering()
+
+    def of(self, texts: list[str], end: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Chunk numbers of all texts one after another and how many each has; ``end`` closes each with the chunk None."""
+        found: list[int] = []
+        counts = []
+        for text in texts:
+            before = len(found)
+            if text and any(s in text for s in self.special):
+                found.append(self.numbers[" " + text])
+            elif text:
+                first, *rest = split_chunks(text)
+                found.append(self.numbers[" " + first])
+                found += map(self.numbers.__getitem__, rest)
+            if end:
+                found.append(self.numbers[None])
+            counts.append(len(found) - before)
+        return np.array(found, np.int64), np.array(counts, np.int64)
+
+    def texts_from(self, number: int) -> list[str]:
+        """The text of the chunks from ``number`` on; that of None is empty."""
+        # No chunk starts with a space: a name that does is text as it stands, the others follow a space.
+        return ["" if n is None else n[1:] if n[:1] == " " else " " + n for n in self.numbers.names[number:]]
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -12,14 +12,16 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cirrus.llm.chunks import split_chunks, tokenizer_path
-from cirrus.llm.texts import documents, slices
+from cirrus.llm.chunks import ChunkNumbers, tokenizer_path
+from cirrus.llm.merging import NEVER, merge_parts
+from cirrus.llm.texts import Numbering, documents, slices
 
 # How the vocabulary's texts are cut before merging: contractions, letters, digits, other signs, white space.
 PRE_TOKEN = (
@@ -39,27 +41,22 @@ def byte_letters() -> list[str]:
 
 @dataclass
 class Merges:
-    """Merge ranks by pair of parts, and the letters that stand for bytes."""
+    """Merges of a vocabulary: pairs of ids in ascending order with rank and merged id, and the ids of single bytes."""
 
-    ranks: dict[tuple[str, str], int]
-    letters: list[str]
+    pairs: np.ndarray
+    ranks: np.ndarray
+    merged: np.ndarray
+    byte_ids: np.ndarray
 
-    def split(self, word: str) -> list[str]:
-        """Parts of ``word``, written in byte letters, after all merges: lowest rank first, leftmost first."""
-        parts = list(word)
-        ranks = self.ranks
-        never = len(ranks)
-        while len(parts) > 1:
-            found = [ranks.get(pair, never) for pair in zip(parts, parts[1:])]
-            best = min(found)
-            if best == never:
-                break
-            i = found.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+    def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], NEVER), self.merged[at]
 
-    def count(self, pre_token: str) -> int:
-        return len(self.split("".join([self.letters[b] for b in pre_token.encode()])))
+    def counts(self, words: list[bytes]) -> np.ndarray:
+        """Number of tokens of each (not empty) word."""
+        parts = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        return merge_parts(parts, np.fromiter(map(len, words), np.int64, len(words)), self.find)[1]
 
 
 @dataclass
@@ -73,45 +70,64 @@ def load_vocabulary(path: str) -> Vocabulary:
     """Read a tokenizer file and prove which entries the merges leave whole."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
-    pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
+    ids = spec["model"]["vocab"]
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+    keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
+    order = np.argsort(keys)
     letters = byte_letters()
-    merges = Merges({pair: rank for rank, pair in enumerate(pairs)}, letters)
+    merges = Merges(keys[order], order, np.array([ids[a + b] for a, b in pairs], np.int64)[order], np.array([ids[c] for c in letters], np.int64))
     value = {letter: b for b, letter in enumerate(letters)}
-    whole = set()
-    for entry in spec["model"]["vocab"]:
-        if all(c in value for c in entry) and len(merges.split(entry)) == 1:
-            text = bytes([value[c] for c in entry]).decode("utf-8", errors="ignore")
-            if "".join([letters[b] for b in text.encode()]) == entry:
-                whole.add(text)
-    return Vocabulary(merges, frozenset(whole), [t["content"] for t in spec.get("added_tokens", [])])
+    entries = [bytes(map(value.__getitem__, entry)) for entry in ids if set(entry) <= value.keys()]
+    whole = {entry.decode("utf-8", errors="replace") for entry, n in zip(entries, merges.counts(entries)) if n == 1}
+    return Vocabulary(merges, frozenset(t for t in whole if "\ufffd" not in t), [t["content"] for t in spec.get("added_tokens", [])])
 
 
-class ChunkCounts(dict):
-    """Token count of a chunk, worked out when it is first looked up."""
+class ChunkCounts:
+    """Token counts of distinct chunks, worked out once each."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         self.vocabulary = vocabulary
         self.pre_tokens = regex.compile(PRE_TOKEN)
-
-    def of(self, piece: str) -> int:
-        whole, merges = self.vocabulary.whole, self.vocabulary.merges
-        return sum(1 if p in whole else merges.count(p) for p in self.pre_tokens.findall(piece))
-
-    def __missing__(self, chunk: str) -> int:
-        n = self[chunk] = self.of(" " + chunk)
-        return n
-
-    def text(self, text: str) -> int:
-        """Tokens of a whole text; special strings in it are one token each and part what stands beside them."""
+        self.clear()
+
+    def clear(self) -> None:
+        self.chunks = ChunkNumbers(self.vocabulary.special)
+        self.counts = np.zeros(0, np.int64)
+
+    def of(self, texts: list[str]) -> np.ndarray:
+        """Tokens of each whole text."""
+        found, sizes = self.chunks.of(texts)
+        self.counts = np.concatenate([self.counts, self._count(self.chunks.texts_from(len(self.counts)))])
+        upto = np.r_[0, np.cumsum(self.counts[found])]
+        ends = np.cumsum(sizes)
+        return upto[ends] - upto[ends - sizes]
+
+    def _count(self, chunks: list[str]) -> np.ndarray:
+        whole = self.vocabulary.whole
+        counts = np.zeros(len(chunks), np.int64)
+        rest = Numbering()
+        others, owners = [], []
+        for i, chunk in enumerate(chunks):
+            parts, special = self._without_special(chunk)
+            found = [t for part in parts for t in self.pre_tokens.findall(part)]
+            left = [rest[t] for t in found if t not in whole]
+            counts[i] = special + len(found) - len(left)
+            others += left
+            owners += [i] * len(left)
+        if others:
+            merged = self.vocabulary.merges.counts([t.encode() for t in rest.names])
+            np.add.at(counts, owners, merged[others])
+        return counts
+
+    def _without_special(self, text: str) -> tuple[list[str], int]:
+        """What stands between the special strings, each of which is one token, and their number."""
+        parts, count = [text], 0
         for special in self.vocabulary.special:
             if special in text:
-                parts = text.split(special)
-                return len(parts) - 1 + sum(map(self.text, parts))
-        if not text:
-            return 0
-        first, *rest = split_chunks(text)
-        return self.of(first) + sum(map(self.__getitem__, rest))
+                cut = [p.split(special) for p in parts]
+                count += sum(len(c) - 1 for c in cut)
+                parts = [p for c in cut for p in c]
+        return parts, count
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -125,11 +141,11 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = ChunkCounts(shared.value)
         for batch in slices(batches):
-            if len(counts) > KEPT_CHUNKS:
+            if len(counts.counts) > KEPT_CHUNKS:
                 counts.clear()
             texts = [t or "" for t in batch.column("text").to_pylist()]
             size = pa.array([len(t.encode()) for t in texts], pa.int64())
-            tokens = pa.array(list(map(counts.text, texts)), pa.int64())
+            tokens = pa.array(counts.of(texts), pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, size, tokens], names=[*batch.schema.names, "n_bytes", "n_tokens"])
 
     added = [T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())]
