@@ -24,8 +24,8 @@ from cirrus.llm.texts import Numbering, documents, in_fold, slices
 UNDETERMINED = "und"
 # Longest run of bytes that the network reads at once; longer words are read in pieces of this length.
 MAX_STEPS = 24
-# Words whose pooled positions a task keeps; beyond that it starts again.
-KEPT_WORDS = 300_000
+# Words whose position sums a worker keeps; beyond that it starts again.
+KEPT_WORDS = 600_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -172,6 +172,31 @@ def position_sums(model: LanguageModel, words: list[str]) -> np.ndarray:
     return sums
 
 
+class WordVotes:
+    """Position sums of distinct words, found once each."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers, self.sums = Numbering(), np.zeros((0, len(self.model.languages)), np.float32)
+
+    def pooled(self, texts: list[str | None]) -> np.ndarray:
+        """For each text, the sum of the language distributions at all bytes of its words; zeros without a letter."""
+        if len(self.numbers) > KEPT_WORDS:
+            self.clear()
+        found: list[int] = []
+        ends = []
+        for text in texts:
+            if text and any(map(str.isalpha, text)):
+                found += map(self.numbers.__getitem__, _WORD.findall(text.lower()))
+            ends.append(len(found))
+        self.sums = np.concatenate([self.sums, position_sums(self.model, self.numbers.names[len(self.sums) :])])
+        votes = self.sums[np.array(found, np.int64)]
+        return np.array([votes[a:b].sum(axis=0, dtype=np.float64) for a, b in zip([0, *ends], ends)])
+
+
 def training_words(labelled: DataFrame, documents_per_language: int, words_per_language: int, seed: int = 7) -> list:
     """(lang, word, count): the most frequent words of a bounded sample of labelled documents of every language."""
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -202,28 +227,19 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     kept = docs.drop("lang_pred", "score")
 
+    # A Python worker keeps the broadcast object, and with it the words it has met, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(WordVotes(model))
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, sums = Numbering(), np.zeros((0, len(model.languages)), np.float32)
+        votes = shared.value
         for batch in slices(batches):
-            if len(numbers) > KEPT_WORDS:
-                numbers, sums = Numbering(), sums[:0]
-            found, counts = [], []
-            for value in batch.column("text").to_pylist():
-                words = _WORD.findall(value.lower()) if value and any(map(str.isalpha, value)) else []
-                found += map(numbers.__getitem__, words)
-                counts.append(len(words))
-            sums = np.concatenate([sums, position_sums(model, numbers.names[len(sums) :])])
-            pooled = np.zeros((len(counts), len(model.languages)))
-            ends = np.cumsum(counts)
-            for i, (end, n) in enumerate(zip(ends, counts)):
-                if n:
-                    pooled[i] = sums[found[end - n : end]].sum(axis=0, dtype=np.float64)
-            known = (np.array(counts) > 0) & (len(model.languages) > 0)
-            pred, score = np.full(len(counts), UNDETERMINED, object), np.zeros(len(counts))
+            pooled = votes.pooled(batch.column("text").to_pylist())
+            total = pooled.sum(axis=1)
+            known = total > 0
+            pred, score = np.full(len(total), UNDETERMINED, object), np.zeros(len(total))
             if known.any():
-                share = pooled[known] / pooled[known].sum(axis=1, keepdims=True)
-                pred[known] = np.array(model.languages, object)[share.argmax(axis=1)]
-                score[known] = np.clip(share.max(axis=1), 0, 1)
+                pred[known] = np.array(votes.model.languages, object)[pooled[known].argmax(axis=1)]
+                score[known] = np.minimum(pooled[known].max(axis=1) / total[known], 1)
             columns = [*batch.columns, pa.array(pred, pa.string()), pa.array(score, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "lang_pred", "score"])
 

@@ -26,8 +26,10 @@ from cirrus.llm.merging import NEVER, merge_parts
 from cirrus.llm.texts import Numbering, documents, slices, spans
 
 SPACE = "▁"  # stands for a space in pieces
-# Words whose pieces a task keeps; beyond that it starts again.
-KEPT_WORDS = 300_000
+# Words whose pieces a worker keeps; beyond that it starts again.
+KEPT_WORDS = 600_000
+# Distinct words whose suffixes are sorted together.
+BATCH_WORDS = 100_000
 # A word with the spaces in front of it: no piece has a space behind another sign.
 _WORD = re.compile(r" +[^ ]*|[^ ]+")
 # Code that follows every word of the joined text; no character has it.
@@ -82,17 +84,24 @@ def load_pieces(path: str) -> Pieces:
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``codes`` sorted by the ``depth`` or more codes from there on (prefix doubling)."""
-    rank, known = codes, 1
+    seen = np.zeros(_END + 1, np.int64)
+    seen[codes] = 1
+    rank = np.cumsum(seen)[codes]  # few distinct codes: several fit into the first key
+    bits = int(rank.max()).bit_length()
+    known = max(1, 62 // bits)
+    padded = np.append(rank, np.zeros(known, np.int64))
+    key = np.zeros(len(codes), np.int64)
+    for k in range(known):
+        key = key << bits | padded[k : k + len(codes)]
     while True:
-        later = np.zeros(len(rank), np.int64)
-        later[:-known] = rank[known:] + 1
-        key = rank << 32 | later
-        order = np.argsort(key, kind="stable")
-        known *= 2
+        order = np.argsort(key)
         if known >= depth:
             return order
         rank = np.empty(len(key), np.int64)
         rank[order] = np.cumsum(np.r_[0, np.diff(key[order]) != 0])
+        later = np.zeros(len(rank), np.int64)
+        later[:-known] = rank[known:] + 1
+        key, known = rank << 32 | later, 2 * known
 
 
 def occurrences(codes: np.ndarray, order: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,6 +184,8 @@ class WordPieces:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, one after another, and how many each has."""
+        if len(self.sizes) > KEPT_WORDS:
+            self.clear()
         found: list[int] = []
         counts = []
         for text in texts:
@@ -188,8 +199,9 @@ class WordPieces:
                     found += map(self.numbers.__getitem__, text.split(" "))
             counts.append(len(found) - before)
         fresh = self.numbers.names[len(self.sizes) :]
-        if fresh:
-            ids, sizes = segment([(w if w[:1] == " " else " " + w).replace(" ", SPACE) for w in fresh], self.pieces)
+        for i in range(0, len(fresh), BATCH_WORDS):
+            words = [(w if w[:1] == " " else " " + w).replace(" ", SPACE) for w in fresh[i : i + BATCH_WORDS]]
+            ids, sizes = segment(words, self.pieces)
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
             self.sizes = np.concatenate([self.sizes, sizes])
         at = np.array(found, np.int64)
@@ -217,13 +229,12 @@ def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
     Other columns are returned as they are; columns of those two names are replaced.
     """
     kept = docs.drop("piece_ids", "restored")
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    # A Python worker keeps the broadcast object, and with it the words it has met, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(WordPieces(pieces))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordPieces(shared.value)
+        words = shared.value
         for batch in slices(batches):
-            if len(words.sizes) > KEPT_WORDS:
-                words.clear()
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids, counts = words.encode(texts)
             restored = [a == b for a, b in zip(texts, decode(ids, counts, words.pieces))]

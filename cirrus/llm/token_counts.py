@@ -28,8 +28,8 @@ PRE_TOKEN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-# Chunks whose count a task keeps; beyond that it starts again.
-KEPT_CHUNKS = 400_000
+# Chunks whose count a worker keeps; beyond that it starts again.
+KEPT_CHUNKS = 600_000
 
 
 def byte_letters() -> list[str]:
@@ -96,6 +96,8 @@ class ChunkCounts:
 
     def of(self, texts: list[str]) -> np.ndarray:
         """Tokens of each whole text."""
+        if len(self.counts) > KEPT_CHUNKS:
+            self.clear()
         found, sizes = self.chunks.of(texts)
         self.counts = np.concatenate([self.counts, self._count(self.chunks.texts_from(len(self.counts)))])
         upto = np.r_[0, np.cumsum(self.counts[found])]
@@ -136,13 +138,12 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Other columns are returned as they are; columns of those two names are replaced.
     """
     kept = docs.drop("n_bytes", "n_tokens")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # A Python worker keeps the broadcast object, and with it the chunks it has met, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(ChunkCounts(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = ChunkCounts(shared.value)
+        counts = shared.value
         for batch in slices(batches):
-            if len(counts.counts) > KEPT_CHUNKS:
-                counts.clear()
             texts = [t or "" for t in batch.column("text").to_pylist()]
             size = pa.array([len(t.encode()) for t in texts], pa.int64())
             tokens = pa.array(counts.of(texts), pa.int64())
