@@ -22,7 +22,7 @@ from cirrus.llm.texts import documents, slices
 from cirrus.session import run_folder
 
 # Distinct keys that one bucket may hold.
-BUCKET_KEYS = 20_000
+BUCKET_KEYS = 1_000
 
 ENTRY_SCHEMA = "bucket int, key long, chain int, text_sha256 string, keep_id long, group_size long"
 
