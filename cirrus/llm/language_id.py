@@ -166,6 +166,8 @@ def position_sums(model: LanguageModel, words: list[str]) -> np.ndarray:
             owner.append(i)
     owner = np.array(owner, np.int64)
     sums = np.zeros((len(words), len(model.languages)), np.float32)
+    if not model.languages:
+        return sums
     for at, data in _by_length(pieces):
         for i in range(0, len(at), 8192):
             np.add.at(sums, owner[at[i : i + 8192]], _softmax(_logits(model, data[i : i + 8192])).sum(axis=0))
