@@ -2,7 +2,7 @@
 
 from cirrus.functions.units import celsius_to_fahrenheit, kelvin_to_celsius, kelvin_to_fahrenheit
 from cirrus.functions.time import epoch_to_timestamp, utc_date, utc_hour
-from cirrus.functions.values import is_humid, last_row, nan_to_null, redact_appid, row_digest
+from cirrus.functions.values import finite, is_humid, nan_to_null, redact_appid
 
 __all__ = [
     "celsius_to_fahrenheit",
@@ -11,9 +11,8 @@ __all__ = [
     "epoch_to_timestamp",
     "utc_date",
     "utc_hour",
+    "finite",
     "is_humid",
-    "last_row",
     "nan_to_null",
     "redact_appid",
-    "row_digest",
 ]

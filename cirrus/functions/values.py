@@ -1,9 +1,7 @@
-"""Value hygiene: NaN handling, secret redaction, row digests and last-row ordering."""
+"""Value hygiene: missing numbers and secret redaction."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +14,11 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def finite(c: Column) -> Column:
+    """NaN and infinities carry no measurement and would spoil every mean they enter; they become NULL."""
+    return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
+
+
 def is_humid(humidity: Column, threshold: float = HUMID_THRESHOLD) -> Column:
     """Strictly above the threshold; NaN is not humid and NULL gives NULL (false in a filter).
 
@@ -27,17 +30,3 @@ def is_humid(humidity: Column, threshold: float = HUMID_THRESHOLD) -> Column:
 def redact_appid(text: Column) -> Column:
     """Replace the value of every ``appid`` query parameter by ``***``."""
     return F.regexp_replace(text, r"appid=[^& ]*", "appid=***")
-
-
-def row_digest(columns: Sequence[str]) -> Column:
-    """A 256-bit digest of a whole row; identical rows share it, NULLs included."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
-
-
-def last_row(columns: Sequence[str | Column]) -> Column:
-    """A struct whose maximum is the row that sorts last on ``columns`` in order.
-
-    Struct comparison in Spark puts NULL lowest and NaN highest, so
-    ``max(last_row([...]))`` is the row that sorts last with NULL lowest.
-    """
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])

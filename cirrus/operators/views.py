@@ -144,6 +144,12 @@ def high_humidity(stored: DataFrame, threshold: float = 90.0) -> DataFrame:
     )
 
 
+def publish(name: str, view: DataFrame) -> DataFrame:
+    """Make ``view`` known to the session under ``name`` and return it."""
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def register_views(stored: DataFrame, as_of=None, prefix: str = "") -> list[str]:
     """Publish the three views as temporary views over ``stored``; returns their names."""
     views = {

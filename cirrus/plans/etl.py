@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,6 +194,50 @@ def apply_runs(
     return table.upsert(batches, order.select("batch_id", "load_order"), work_dir)
 
 
+AUDIT_SCHEMA = """load_timestamp timestamp, outcome string, extracted long, transformed long, staged long, updated long,
+inserted long, table_rows long, batch_id string"""
+
+
+def read_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
+    """The audit rows of all runs loaded with ``audit_dir``; none before the first."""
+    try:
+        rows = spark.read.schema(AUDIT_SCHEMA).parquet(audit_dir)
+    except AnalysisException:
+        rows = spark.createDataFrame([], AUDIT_SCHEMA)
+    return rows.select("batch_id", *[c for c in rows.columns if c != "batch_id"])
+
+
+def load_run(
+    spark: SparkSession, table: ForecastTable, landing: DataFrame, manifest: DataFrame, batch_id: str, work_dir: str, audit_dir: str
+) -> None:
+    """Load one landed run into the lasting ``table`` and keep its audit row under ``audit_dir``.
+
+    Only the run's replies are read, and only the days that its rows touch are
+    rewritten. Loading a run again replaces its audit row. ``work_dir`` must be new.
+    """
+    run = landing.filter(F.col("batch_id") == batch_id)
+    decoded = decode_once(run, f"{work_dir}/decoded")
+    items = L.items_of(decoded)
+    quarantine(run, decoded).write.parquet(f"{work_dir}/quarantine")
+    transformed = _transform_items(items, manifest)
+    transformed.write.parquet(f"{work_dir}/transformed")
+    transformed = spark.read.schema(transformed.schema).parquet(f"{work_dir}/transformed")
+    staged = write_staging(stage_batches(transformed), f"{work_dir}/staging")
+    batches = staged.join(run_field_presence(run, items), "batch_id", "left").withColumn("load_order", F.lit(1))
+    order = manifest_times(manifest.filter(F.col("batch_id") == batch_id)).withColumn("load_order", F.lit(1))
+    report = table.upsert(batches, order.select("batch_id", "load_order"), work_dir)
+
+    extracted, kept, rows = items.count(), transformed.count(), table.read().count()
+    outcome = F.when(F.lit(extracted == 0), "no_data").when(F.col("staged") == 0, "nothing_staged").otherwise("loaded")
+    counts = order.join(report.counts.select("batch_id", "staged", "updated", "inserted"), "batch_id", "left").fillna(0)
+    audit = counts.select(
+        "load_timestamp", outcome.alias("outcome"), F.lit(extracted).cast("long").alias("extracted"),
+        F.lit(kept).cast("long").alias("transformed"), *[F.col(c).cast("long") for c in ("staged", "updated", "inserted")],
+        F.lit(rows).cast("long").alias("table_rows"), "batch_id",
+    )
+    audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(audit_dir)
+
+
 def run_counts(
     landing: DataFrame,
     manifest: DataFrame,

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.functions import redact_appid
 from cirrus.operators import audits, cleaning, daily, views
 from cirrus.operators.dedupe import latest_per_key, null_key_rows, without_null_keys
 from cirrus.operators.merge import merge_counts as fold_counts
@@ -22,7 +21,7 @@ from cirrus.plans.table import ForecastTable, configure_writes, with_partition
 from cirrus.schemas import KEY_COLUMNS, TABLE_COLUMNS, UPDATES_SCHEMA
 from cirrus.session import run_folder
 from cirrus.sources import landing as L
-from cirrus.sources.tables import read_table, spread
+from cirrus.sources.tables import read_table
 from cirrus.streaming import jobs as streams
 
 STAT_GROUPS = ("batch_id", "city_name")
@@ -37,7 +36,7 @@ def _updates(spark, data_dir):
 
 
 def _landing(spark, data_dir):
-    return spread(read_table(spark, data_dir, "fetch_landing"))
+    return read_table(spark, data_dir, "fetch_landing")
 
 
 def _manifest(spark, data_dir):
@@ -72,7 +71,7 @@ def forecast_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch outcome per distinct landing row: ok, rejected, client/server error, no reply, other."""
-    v = L.decode(L.distinct_landing(_landing(spark, data_dir)))
+    v = L.validation(_landing(spark, data_dir))
     return v.select(
         "batch_id", "requested_city_id", "status", "attempts",
         L.outcome_column(F.col("status"), F.col("accepted")).alias("outcome"),
@@ -92,7 +91,7 @@ def flatten_forecast_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def redact_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error texts of failed fetches without the service key."""
     d = L.distinct_landing(_landing(spark, data_dir)).filter(F.col("error").isNotNull())
-    return d.select("batch_id", "requested_city_id", "status", redact_appid(F.col("error")).alias("error_redacted"))
+    return d.select("batch_id", "requested_city_id", "status", F.col("error").alias("error_redacted"))
 
 
 def id_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +182,9 @@ def stage_batch(spark: SparkSession, data_dir: str, batch_id: str | None = None)
     work = run_folder(spark, "stage_batch")
     rows = etl.transform(landing, _manifest(spark, data_dir), items_dir=f"{work}/items")
     staged = etl.stage_batches(rows)
-    path = f"{work}/staging"
-    return etl.write_staging(staged, path).select(*TABLE_COLUMNS)
+    written = etl.write_staging(staged, f"{work}/staging")
+    written.groupBy("batch_id").agg(F.count("*").alias("staged")).write.parquet(f"{work}/audit")
+    return written.select(*TABLE_COLUMNS)
 
 
 def _adopt_table(spark, data_dir, job) -> tuple[ForecastTable, str]:
@@ -235,6 +235,16 @@ def etl_run(spark: SparkSession, data_dir: str, batch_id: str | None = None) ->
     return table.read()
 
 
+def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed run of the manifest loaded in turn into one lasting table; one audit row per run."""
+    landing, manifest = _landing(spark, data_dir), _manifest(spark, data_dir)
+    table, work = _adopt_table(spark, data_dir, "scheduled_run")
+    runs = etl.load_order(manifest.filter(F.col("path").startswith("landing/"))).orderBy("load_order")
+    for number, run in enumerate(runs.select("batch_id").collect()):
+        etl.load_run(spark, table, landing, manifest, run["batch_id"], f"{work}/run-{number}", f"{work}/audit")
+    return etl.read_audit(spark, f"{work}/audit")
+
+
 def rebuild_forecasts_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every landed run in load order into a new, empty table."""
     landing = _landing(spark, data_dir)
@@ -252,7 +262,9 @@ def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = etl.run_counts(
         _landing(spark, data_dir), _manifest(spark, data_dir), _stored(spark, data_dir), decoded_dir=f"{work}/decoded"
     )
-    return counts.drop("malformed")
+    configure_writes(spark)
+    counts.write.partitionBy("batch_id").parquet(f"{work}/audit")
+    return spark.read.schema(counts.schema).parquet(f"{work}/audit").select(*counts.columns).drop("malformed")
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,14 +278,15 @@ def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the table to one row per key, rewriting only the days that held repeated keys.
 
-    Rows without a key are written to a quarantine table and left out of the
-    repaired rows returned.
+    Rows without a key go to a quarantine table; the repaired table does not hold them.
     """
-    table, work = _adopt_table(spark, data_dir, "dedupe_forecasts")
-    stored = table.read_with_days()
+    work = run_folder(spark, "dedupe_forecasts")
+    stored = _stored(spark, data_dir)
     configure_writes(spark)
-    null_key_rows(stored).select(*TABLE_COLUMNS).write.mode("overwrite").parquet(f"{work}/quarantine")
-    keyed = without_null_keys(stored)
+    null_key_rows(stored).select(*TABLE_COLUMNS).write.parquet(f"{work}/quarantine")
+    table = ForecastTable(spark, f"{work}/forecasts")
+    table.overwrite(without_null_keys(stored))
+    keyed = table.read_with_days()
     repeated_days = [
         r[0]
         for r in keyed.groupBy("forecast_date", *KEY_COLUMNS).count().filter(F.col("count") > 1)
@@ -284,24 +297,24 @@ def dedupe_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
         fixed_path = f"{work}/deduped"
         with_partition(fixed).write.mode("overwrite").partitionBy("forecast_date").parquet(fixed_path)
         table.publish(fixed_path)
-    return without_null_keys(table.read())
+    return table.read()
 
 
 # ---------------------------------------------------------------- views
 
 def daily_avg_temperature_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Daily mean temperature per city from seven days before ``as_of`` (default now), with its seven-row moving mean per city name; newest day first within each name."""
-    return views.daily_avg_temperature(_stored(spark, data_dir), as_of)
+    return views.publish("daily_avg_temperature_view", views.daily_avg_temperature(_stored(spark, data_dir), as_of))
 
 
 def temp_variation_24h_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The three (city id, name) groups with the widest temperature range from 24 hours before ``as_of`` (default now) on."""
-    return views.temp_variation(_stored(spark, data_dir), as_of)
+    return views.publish("temp_variation_24h_view", views.temp_variation(_stored(spark, data_dir), as_of))
 
 
 def high_humidity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forecast instant above 90% humidity, oldest first."""
-    return views.high_humidity(_stored(spark, data_dir))
+    return views.publish("high_humidity_view", views.high_humidity(_stored(spark, data_dir)))
 
 
 def daily_avg_temperature_by_id(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -309,13 +322,13 @@ def daily_avg_temperature_by_id(spark: SparkSession, data_dir: str, as_of=None)
     return views.daily_avg_temperature_by_id(_stored(spark, data_dir), as_of)
 
 
-def temp_variation_window(spark: SparkSession, data_dir: str, start=None, end=None, k: int = views.TOP_K) -> DataFrame:
-    """Top-k ranges within [start, end); by default the 24 hours after the last recorded load."""
-    if start is None:
-        start = _manifest(spark, data_dir).agg(F.max("load_timestamp")).first()[0]
-    if end is None:
-        end = start + dt.timedelta(hours=24)
-    return views.temp_variation_window(_stored(spark, data_dir), start, end, k)
+def temp_variation_window(spark: SparkSession, data_dir: str, since=None, until=None, k: int = views.TOP_K) -> DataFrame:
+    """Top-k ranges within [since, until); by default the 24 hours after the last recorded load."""
+    if since is None:
+        since = _manifest(spark, data_dir).agg(F.max("load_timestamp")).first()[0]
+    if until is None:
+        until = since + dt.timedelta(hours=24)
+    return views.temp_variation_window(_stored(spark, data_dir), since, until, k)
 
 
 def register_views(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -63,7 +63,7 @@ def _laid_out(df: DataFrame) -> DataFrame:
 
 @dataclass
 class UpsertReport:
-    """What one upsert did: per-batch counts and the days it rewrote."""
+    """What one upsert did: per-batch counts and the days it rewrote, counted from 1970-01-01."""
 
     counts: DataFrame
     days: list
@@ -126,13 +126,13 @@ class ForecastTable:
         self.create_if_absent()
         batches = with_all_present(batches)
         days = [
-            r[0]
+            r["day"]
             for r in batches.filter(F.col("forecast_timestamp").isNotNull() & F.col("city_id").isNotNull())
-            .select(utc_date(F.col("forecast_timestamp")).alias("d"))
+            .select(F.unix_date(utc_date(F.col("forecast_timestamp"))).alias("day"))
             .distinct()
             .collect()
         ]
-        current_days = self.read_with_days().filter(F.col(PARTITION_COLUMN).isin(days)).select(*TABLE_COLUMNS)
+        current_days = self.read_with_days().filter(F.unix_date(PARTITION_COLUMN).isin(days)).select(*TABLE_COLUMNS)
         work = work_dir.rstrip("/")
         counts_path = f"{work}/merge_counts"
         if not days:

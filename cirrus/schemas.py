@@ -48,7 +48,6 @@ OPTIONAL_COLUMNS = (
 )
 
 # Metric columns computed per batch, city and day.
-METRIC_COLUMNS = ("daily_avg_temp_celsius", "humidity_trend", "daily_avg_feels_like_celsius")
 
 # Partition column of the stored table.
 PARTITION_COLUMN = "forecast_date"
@@ -67,8 +66,6 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
-LANDING_COLUMNS = [f.name for f in LANDING_SCHEMA.fields]
-
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType(), True),
@@ -126,23 +123,15 @@ ITEM_SCHEMA = T.StructType(
     ]
 )
 
-# Envelope of one response. cod, message and cnt are read as text, which accepts
-# any JSON value, so a parsed object almost always has a non-NULL field.
-RESPONSE_SCHEMA = T.StructType(
-    [
-        T.StructField("cod", T.StringType(), True),
-        T.StructField("message", T.StringType(), True),
-        T.StructField("cnt", T.StringType(), True),
-        T.StructField(
-            "city",
-            T.StructType(
-                [T.StructField("id", T.LongType(), True), T.StructField("name", T.StringType(), True)]
-            ),
-            True,
-        ),
-        T.StructField("list", T.ArrayType(ITEM_SCHEMA), True),
-        T.StructField("_corrupt_record", T.StringType(), True),
-    ]
+# Envelope of one response. The city is read as text first: any JSON value shows that it is there.
+ENVELOPE_SCHEMA = T.StructType(
+    [T.StructField("city", T.StringType(), True), T.StructField("list", T.ArrayType(ITEM_SCHEMA), True)]
+)
+CITY_SCHEMA = T.StructType([T.StructField("id", T.LongType(), True), T.StructField("name", T.StringType(), True)])
+
+# A body is parsed as the only value of an outer object, so text behind it makes the whole invalid.
+BODY_SCHEMA = T.StructType(
+    [T.StructField("body", ENVELOPE_SCHEMA, True), T.StructField("_corrupt_record", T.StringType(), True)]
 )
 
 # Key-presence view of the items: the top level of each item and its nested

@@ -35,6 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     except Exception:
         pass
     if _LOCAL_ROOT is None:
+        master = spark.conf.get("spark.master", "local")
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         _LOCAL_ROOT = tempfile.mkdtemp(prefix="cirrus-checkpoints-")
         try:
             spark.sparkContext.setCheckpointDir(_LOCAL_ROOT)

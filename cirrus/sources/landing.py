@@ -13,17 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrus import schemas
-from cirrus.functions import epoch_to_timestamp, kelvin_to_celsius, kelvin_to_fahrenheit, nan_to_null
+from cirrus.functions import epoch_to_timestamp, finite, kelvin_to_celsius, kelvin_to_fahrenheit, redact_appid
 
-# Reasons a landed response is rejected, in the order they are tested.
-REJECT_REASONS = ("status", "invalid_json", "no_city", "no_list", "no_city_id", "no_city_name")
+# Largest distance from 1970 in seconds that a timestamp in microseconds can hold.
+_MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
-# Largest epoch second Spark timestamps hold (9999-12-31T23:59:59Z) and the smallest (0001-01-01).
-_MAX_EPOCH_SECONDS = 253402300799
-_MIN_EPOCH_SECONDS = -62135596800
-
-# Columns that identify a landing row; the body enters through its hash and length.
-LANDING_KEY = ("batch_id", "requested_city_id", "status", "attempts", "error", "fetched_at", "body_hash", "body_length")
+# Columns that identify a landing row. The body enters through its hash and length, the error text, which may hold the
+# service key, through its hash; the ``error`` beside them is redacted.
+LANDING_KEY = (
+    "batch_id", "requested_city_id", "status", "attempts", "error", "error_hash", "fetched_at", "body_hash", "body_length",
+)
 
 FLAT_ITEM_COLUMNS = [
     "batch_id",
@@ -48,50 +47,61 @@ FLAT_ITEM_COLUMNS = [
 
 
 def with_row_key(landing: DataFrame) -> DataFrame:
-    """Add ``body_hash`` and ``body_length`` so that identical rows share a small key."""
-    return landing.withColumn("body_hash", F.xxhash64("body")).withColumn("body_length", F.length("body"))
+    """Add hashes that let identical rows share a small key, and take the service key out of ``error``."""
+    if "error_hash" in landing.columns:
+        return landing
+    return landing.withColumns(
+        {
+            "body_hash": F.xxhash64("body"),
+            "body_length": F.length("body"),
+            "error_hash": F.xxhash64("error"),
+            "error": redact_appid(F.col("error")),
+        }
+    )
 
 
 def distinct_landing(landing: DataFrame) -> DataFrame:
-    """Landing rows with identical rows counted once (hash aggregation over every column)."""
-    return with_row_key(landing).distinct()
+    """The keys of all landing rows, identical rows counted once; bodies are hashed, not moved."""
+    return with_row_key(landing).select(*LANDING_KEY).distinct()
 
 
 def decode(landing: DataFrame) -> DataFrame:
-    """Parse each body under the declared response schema and classify it.
+    """Parse each body under the declared schema and classify it.
 
-    Adds ``r`` (the parsed envelope), ``parsed`` (the body is a JSON object),
-    ``reason`` (first failing check, or 'ok') and ``accepted``. NaN tokens are
-    accepted as numbers; a mistyped field becomes NULL while its siblings survive.
+    Adds ``r`` (``city``, ``list`` and ``malformed``), ``parsed`` (the body is one
+    JSON object and nothing else), ``reason`` (first failing check, or 'ok') and
+    ``accepted``. NaN tokens are accepted as numbers; a mistyped field becomes
+    NULL while its siblings survive.
     """
     parsed_struct = F.from_json(
-        F.col("body"), schemas.RESPONSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+        F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")),
+        schemas.BODY_SCHEMA,
+        {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", "allowSingleQuotes": "false"},
     )
     # Exploding a one-element array keeps the parsed struct as a column of its own,
     # so the optimizer cannot copy the parse into every field reference: each body
     # is parsed once, whatever number of fields the later steps read.
-    df = landing.select("*", F.explode(F.array(parsed_struct)).alias("r"))
-    fields_null = (
-        F.col("r.cod").isNull()
-        & F.col("r.message").isNull()
-        & F.col("r.cnt").isNull()
-        & F.col("r.city").isNull()
-        & F.col("r.list").isNull()
+    df = landing.select("*", F.explode(F.array(parsed_struct)).alias("p"))
+    city_text = F.col("p.body.city")
+    city = F.from_json(city_text, schemas.CITY_SCHEMA)
+    name = F.when(city_text.rlike(r'"name"\s*:\s*"'), city["name"])  # a number is no name
+    r = F.struct(
+        F.struct(city["id"].alias("id"), name.alias("name")).alias("city"),
+        F.col("p.body.list").alias("list"),
+        F.col("p._corrupt_record").isNotNull().alias("malformed"),
     )
-    parsed = F.col("r").isNotNull() & ~(F.col("r._corrupt_record").isNotNull() & fields_null)
+    parsed = F.col("p.body").isNotNull()
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
         .when(~parsed, F.lit("invalid_json"))
-        .when(F.col("r.city").isNull(), F.lit("no_city"))
-        .when(F.col("r.list").isNull(), F.lit("no_list"))
-        .when(F.col("r.city.id").isNull(), F.lit("no_city_id"))
-        .when(F.col("r.city.name").isNull(), F.lit("no_city_name"))
+        .when(city_text.isNull(), F.lit("no_city"))
+        .when(F.col("p.body.list").isNull(), F.lit("no_list"))
+        .when(city["id"].isNull(), F.lit("no_city_id"))
+        .when(name.isNull(), F.lit("no_city_name"))
         .otherwise(F.lit("ok"))
     )
-    return (
-        df.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
-        .withColumn("reason", reason)
-        .withColumn("accepted", F.col("reason") == F.lit("ok"))
+    return df.select(*landing.columns, r.alias("r"), parsed.alias("parsed"), reason.alias("reason")).withColumn(
+        "accepted", F.col("reason") == F.lit("ok")
     )
 
 
@@ -140,7 +150,7 @@ def _accepted_items(landing: DataFrame) -> DataFrame:
 
 
 def _in_timestamp_range(seconds: Column) -> Column:
-    return F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds)
+    return F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds)
 
 
 def exploded_items(landing: DataFrame) -> DataFrame:
@@ -155,7 +165,7 @@ def exploded_items(landing: DataFrame) -> DataFrame:
 def flat_item_columns(items: DataFrame) -> DataFrame:
     """Project exploded items (``item`` struct plus response city) to typed, converted columns."""
     first_weather = F.get(F.col("item.weather"), 0)
-    temp = nan_to_null(F.col("item.main.temp"))
+    temp = finite(F.col("item.main.temp"))
     passthrough = [c for c in items.columns if c not in ("item", "city_id", "city_name", "item_index")]
     return items.select(
         *passthrough,
@@ -165,13 +175,13 @@ def flat_item_columns(items: DataFrame) -> DataFrame:
         epoch_to_timestamp(_in_timestamp_range(F.col("item.dt"))).alias("forecast_timestamp"),
         kelvin_to_celsius(temp).alias("temperature_celsius"),
         kelvin_to_fahrenheit(temp).alias("temperature_fahrenheit"),
-        kelvin_to_celsius(nan_to_null(F.col("item.main.feels_like"))).alias("feels_like_celsius"),
-        nan_to_null(F.col("item.main.humidity")).alias("humidity"),
-        nan_to_null(F.col("item.main.temp_min")).alias("temp_min_kelvin"),
-        nan_to_null(F.col("item.main.temp_max")).alias("temp_max_kelvin"),
-        nan_to_null(F.col("item.wind.speed")).alias("wind_speed"),
-        nan_to_null(F.col("item.wind.deg")).alias("wind_deg"),
-        nan_to_null(F.col("item.pop")).alias("probability_precipitation"),
+        kelvin_to_celsius(finite(F.col("item.main.feels_like"))).alias("feels_like_celsius"),
+        finite(F.col("item.main.humidity")).alias("humidity"),
+        finite(F.col("item.main.temp_min")).alias("temp_min_kelvin"),
+        finite(F.col("item.main.temp_max")).alias("temp_max_kelvin"),
+        finite(F.col("item.wind.speed")).alias("wind_speed"),
+        finite(F.col("item.wind.deg")).alias("wind_deg"),
+        finite(F.col("item.pop")).alias("probability_precipitation"),
         first_weather["main"].alias("weather_main"),
         first_weather["description"].alias("weather_description"),
         first_weather["icon"].alias("weather_icon"),
@@ -181,8 +191,8 @@ def flat_item_columns(items: DataFrame) -> DataFrame:
 def flatten_items(landing: DataFrame) -> DataFrame:
     """Typed, renamed and unit-converted columns for every item of accepted responses.
 
-    Nothing is dropped here. A value that is absent, null, NaN or not a JSON
-    number is NULL. The weather fields come from the first weather entry.
+    Nothing is dropped here. A value that is absent, null, NaN, infinite or not a
+    JSON number is NULL. The weather fields come from the first weather entry.
     """
     items = flat_item_columns(_accepted_items(landing))
     # Identical landing rows yield identical items, so a distinct over all columns de-duplicates them.
@@ -203,7 +213,7 @@ def decoded_rows(landing: DataFrame) -> DataFrame:
         *LANDING_KEY,
         "reason",
         "accepted",
-        ((F.col("status") == 200) & F.col("r._corrupt_record").isNotNull()).alias("malformed"),
+        ((F.col("status") == 200) & F.col("r.malformed")).alias("malformed"),
         F.when(~F.col("accepted"), F.col("body")).alias("body"),
         F.col("r.city.id").alias("city_id"),
         F.col("r.city.name").alias("city_name"),

@@ -39,21 +39,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    # Executors and driver may see the path through another file system than the local one.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(folder).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(os.path.dirname(path))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    A landing table that arrives as a few large files would otherwise be parsed
-    by a few tasks; a table already split finer is left as it is.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan's split.
-        return df
-    return df.repartition(target) if current < target else df

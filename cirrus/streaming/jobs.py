@@ -21,7 +21,7 @@ from cirrus.plans import etl
 from cirrus.plans.table import ForecastTable, configure_writes
 from cirrus.session import run_folder
 from cirrus.sources import landing as L
-from cirrus.sources.tables import read_stream, read_table, spread
+from cirrus.sources.tables import read_stream, read_table
 
 LANDING_STREAM_COLUMNS = [
     "batch_id", "requested_city_id", "item_index", "city_id", "city_name",
@@ -55,13 +55,14 @@ def refresh_table(
     application whatever the micro-batch boundaries. Replaying a micro-batch
     after a failure applies the same runs again, which changes nothing.
     """
-    landing = spread(read_table(spark, data_dir, "fetch_landing"))
-    updates = read_table(spark, data_dir, "forecast_updates")
     runs = read_stream(spark, data_dir, "run_manifest", max_files_per_trigger).dropDuplicates(["batch_id"])
     log_path = f"{work_dir}/applied_runs"
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
         new = micro.groupBy("batch_id").agg(F.max("load_timestamp").alias("load_timestamp"), F.max("path").alias("path"))
+        # The micro-batch is evaluated once; everything below reads the written list of runs.
+        new.write.mode("overwrite").parquet(f"{work_dir}/epoch-{epoch_id}/runs")
+        new = spark.read.schema(new.schema).parquet(f"{work_dir}/epoch-{epoch_id}/runs")
         first = new.agg(F.min(F.struct("load_timestamp", "batch_id")).alias("m")).first()["m"]
         if first is None:
             return
@@ -73,6 +74,10 @@ def refresh_table(
                 (F.col("load_timestamp") > t0) | ((F.col("load_timestamp") == t0) & (F.col("batch_id") > b0))
             )
             todo = new.unionByName(later).dropDuplicates(["batch_id"])
+        # Files are listed now, so rows that landed after the stream's start count; the run ids reach the scans.
+        ids = F.col("batch_id").isin([r["batch_id"] for r in todo.select("batch_id").collect()])
+        landing = read_table(spark, data_dir, "fetch_landing").filter(ids)
+        updates = read_table(spark, data_dir, "forecast_updates").filter(ids)
         etl.apply_runs(spark, table, landing, updates, etl.load_order(todo), f"{work_dir}/epoch-{epoch_id}")
         new.write.mode("overwrite").parquet(f"{log_path}/epoch={epoch_id}")
 
@@ -105,7 +110,7 @@ def decode_landing_stream(
 
     def write(micro: DataFrame, epoch_id: int) -> None:
         # Each micro-batch is decoded once; its items and rejects are read from the decoded rows.
-        decoded = etl.decode_once(micro.drop("body_hash", "body_length"), f"{sink_dir}/decoded/epoch={epoch_id}")
+        decoded = etl.decode_once(micro, f"{sink_dir}/decoded/epoch={epoch_id}")
         L.items_of(decoded).write.mode("overwrite").parquet(f"{sink_dir}/items/epoch={epoch_id}")
         rejected = L.landing_rows_of(decoded).filter(~F.col("accepted")).select(
             "batch_id", "requested_city_id", "status", "attempts", "fetched_at", "reason",

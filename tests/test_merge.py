@@ -135,7 +135,7 @@ def test_table_upsert_rewrites_only_touched_days(spark, tmp_path):
     order = spark.createDataFrame([("b1", 1)], "batch_id string, load_order int")
     report = table.upsert(batch, order, str(tmp_path / "work"))
     after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "t").iterdir() if p.is_dir()}
-    assert report.days == [dt.date(2026, 4, 14)]
+    assert report.days == [(dt.date(2026, 4, 14) - dt.date(1970, 1, 1)).days]
     for d in ("forecast_date=2026-04-13", "forecast_date=2026-04-15", "forecast_date=__HIVE_DEFAULT_PARTITION__"):
         assert after[d] == day_dirs[d]
     assert after["forecast_date=2026-04-14"] != day_dirs["forecast_date=2026-04-14"]

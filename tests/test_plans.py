@@ -28,9 +28,9 @@ def test_views_prune_day_partitions_and_columns(spark, sf001, tmp_path):
 
 def test_each_body_is_parsed_once(spark, sf001):
     landing = read_table(spark, sf001, "fetch_landing")
-    assert _plan(L.flatten_items(landing)).count("from_json") == 1
-    assert _plan(L.validation(landing)).count("from_json") == 1
-    assert _plan(L.decoded_rows(landing)).count("from_json") == 1
+    assert _plan(L.flatten_items(landing)).count('concat({"body":') == 1
+    assert _plan(L.validation(landing)).count('concat({"body":') == 1
+    assert _plan(L.decoded_rows(landing)).count('concat({"body":') == 1
 
 
 def test_top_ranges_limit_before_the_shuffle(spark, sf001):
