@@ -11,19 +11,16 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from cirrus.llm.texts import Numbering
+from cirrus.llm.texts import Numbering, spans
 
 # A space that white space or the end follows may belong to a longer run, which is one token.
 _RUN = re.compile(r" (?=\s|\Z)")
 _BOUNDARY = re.compile(r" (?=\S)")
 
 
-def split_chunks(text: str) -> list[str]:
-    """The chunks of ``text``; each but the first stands for itself behind one space, which is left out."""
-    return _BOUNDARY.split(text) if _RUN.search(text) else text.split(" ")
-
-
 class ChunkNumbers:
     """Numbers the distinct chunks of texts. A text that holds a ``special`` string is one chunk."""
 
@@ -32,21 +29,42 @@ class ChunkNumbers:
         self.numbers = Numbering()
 
     def of(self, texts: list[str], end: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """Chunk numbers of all texts one after another and how many each has; ``end`` closes each with the chunk None."""
-        found: list[int] = []
-        counts = []
-        for text in texts:
-            before = len(found)
-            if text and any(s in text for s in self.special):
-                found.append(self.numbers[" " + text])
+        """Chunk numbers of all texts one after another and how many each has; ``end`` closes each with the chunk None.
+
+        A text's first chunk is named by itself behind a space, each other one by what follows its space.
+        """
+        counts = np.zeros(len(texts), np.int64)
+        plain: list[int] = []
+        others: dict[int, list[str]] = {}
+        for i, text in enumerate(texts):
+            if any(s in text for s in self.special):
+                others[i] = [" " + text]
+            elif _RUN.search(text):
+                first, *rest = _BOUNDARY.split(text)
+                others[i] = [" " + first, *rest]
             elif text:
-                first, *rest = split_chunks(text)
-                found.append(self.numbers[" " + first])
-                found += map(self.numbers.__getitem__, rest)
-            if end:
-                found.append(self.numbers[None])
-            counts.append(len(found) - before)
-        return np.array(found, np.int64), np.array(counts, np.int64)
+                plain.append(i)
+        # Most texts are cut at every space, which needs no Python object per chunk.
+        cut = pc.split_pattern(pa.array([texts[i] for i in plain], pa.large_string()), " ")
+        counts[plain] = cut.value_lengths().to_numpy()
+        for i, names in others.items():
+            counts[i] = len(names)
+        starts = np.cumsum(counts + end) - counts - end
+        found = np.empty(int(counts.sum()) + end * len(texts), np.int64)
+
+        pieces, leads = cut.flatten(), cut.offsets.to_numpy()[:-1]
+        found[starts[plain]] = [self.numbers[" " + first] for first in pieces.take(pa.array(leads)).to_pylist()]
+        follows = np.ones(len(pieces), bool)
+        follows[leads] = False
+        rest = pieces.filter(pa.array(follows)).dictionary_encode()
+        names = rest.dictionary.to_pylist()
+        numbers = np.fromiter(map(self.numbers.__getitem__, names), np.int64, len(names))
+        found[spans(starts[plain] + 1, counts[plain] - 1)] = numbers[rest.indices.to_numpy()]
+        for i, names in others.items():
+            found[starts[i] : starts[i] + counts[i]] = [self.numbers[n] for n in names]
+        if end:
+            found[starts + counts] = self.numbers[None]
+        return found, counts + end
 
     def texts_from(self, number: int) -> list[str]:
         """The text of the chunks from ``number`` on; that of None is empty."""

@@ -17,6 +17,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def write_blocks(blocks: DataFrame, path: str) -> None:
+    """Write rows that hold megabytes each, one page to a row.
+
+    Parquet else looks at a page's size after a hundred rows, and holds them all until then.
+    """
+    every_row = {f"parquet.{part}.size.row.check.{end}": 1 for part in ("page", "block") for end in ("min", "max")}
+    blocks.write.options(**every_row, **{"parquet.enable.dictionary": "false", "parquet.block.size": 32 << 20}).parquet(path)
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether crc32 of the id, written as text, leaves the remainder ``fold``; false for a NULL id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))

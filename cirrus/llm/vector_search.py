@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cirrus.llm.texts import write_blocks
 from cirrus.session import run_folder
 
 # Vectors in a block.
@@ -53,7 +54,7 @@ def pack(vectors: DataFrame, path: str, rows: int = BLOCK_ROWS) -> DataFrame:
                     names=["n", "ids", "rows", "terms", "weights"],
                 )
 
-    vectors.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
+    write_blocks(vectors.mapInArrow(blocks, BLOCK_SCHEMA), path)
     return vectors.sparkSession.read.schema(BLOCK_SCHEMA).parquet(path)
 
 
