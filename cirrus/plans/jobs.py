@@ -170,13 +170,17 @@ def transform_forecasts_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_landing_batch(spark, data_dir) -> str | None:
-    m = _manifest(spark, data_dir).filter(F.col("path").startswith("landing/"))
+    """The run loaded last among those with landed responses; a run during an outage has none."""
+    m = _manifest(spark, data_dir).join(_landing(spark, data_dir).select("batch_id"), "batch_id", "left_semi")
     row = m.orderBy(F.col("load_timestamp").desc(), F.col("batch_id").desc()).select("batch_id").first()
     return row[0] if row else None
 
 
 def stage_batch(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
-    """One run's transformed rows staged under its own folder: NULL keys dropped, keys unique."""
+    """One run's transformed rows staged under its own folder: NULL keys dropped, keys unique.
+
+    The run defaults to the one loaded last among those with landed responses.
+    """
     batch_id = batch_id or _latest_landing_batch(spark, data_dir)
     landing = _landing(spark, data_dir).filter(F.col("batch_id") == F.lit(batch_id))
     work = run_folder(spark, "stage_batch")
@@ -217,9 +221,9 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_run(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """One run: decode, transform, stage and upsert its landed responses; return the table.
 
-    The run defaults to the landing run loaded last. Rejected responses are
-    quarantined, the run's audit counts are written, and a run without rows
-    leaves the table as it was.
+    The run defaults to the one loaded last among those with landed responses.
+    Rejected responses are quarantined, the run's audit counts are written, and
+    a run without rows leaves the table as it was.
     """
     batch_id = batch_id or _latest_landing_batch(spark, data_dir)
     landing = _landing(spark, data_dir).filter(F.col("batch_id") == F.lit(batch_id))

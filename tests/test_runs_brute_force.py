@@ -126,6 +126,19 @@ def test_stage_batch_for_a_landed_run(spark, data_root):
     assert_same_rows([tuple(r) for r in got.collect()], exp, got.columns)
 
 
+def test_default_run_is_the_last_one_with_responses(spark, data_root):
+    data_dir = _dir(data_root, "sf0.01")
+    landed = set(pq.read_table(os.path.join(data_dir, "fetch_landing.parquet"), columns=["batch_id"]).column(0).to_pylist())
+    last = [b for b in _runs_in_load_order(data_dir) if b in landed][-1]
+    rows = [r[1:] for r in brute_force_transform(data_dir) if r[0] == last]
+    assert rows
+    staged = jobs.stage_batch(spark, data_dir)
+    assert_same_rows([tuple(r) for r in staged.collect()], brute_force([], [(rows, set(OPTIONAL_COLUMNS))]), staged.columns)
+    table = jobs.etl_run(spark, data_dir)
+    exp = brute_force(_stored_rows(data_dir), _batches(data_dir, [last]))
+    assert_same_rows([tuple(r) for r in table.collect()], exp, table.columns)
+
+
 def test_moving_average_imputation(spark, data_root):
     data_dir = _dir(data_root, "odd")
     flat = jobs.flatten_forecast_items(spark, data_dir).select(
