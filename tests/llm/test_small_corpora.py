@@ -176,14 +176,39 @@ def test_scores_follow_the_counts(spark, odd, empty, tmp_path):
     assert text_scores.score_texts(empty.selectExpr("doc_id", "text", "true held_out"), str(tmp_path / "b")).count() == 0
 
 
-def test_word_probabilities_sum_to_one():
-    words = [b"ab", b"ba", b"abab", b"a"] * 3
-    mixer = bit_mixing.learn(bit_mixing.tally(words), words)
-    empty_and_single = [b"", *[bytes([c]) for c in range(256) if c != 0x20]]
-    reached = 10 ** mixer.log10_p(empty_and_single)
-    # The empty word and all one-byte words, each with its end, leave the rest to longer words.
-    assert 0 < reached.sum() < 1
-    assert mixer.log10_p([b"ab"])[0] > mixer.log10_p([b"zq"])[0]
+def test_scores_know_the_order_of_words_and_copied_passages(spark, tmp_path):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(300)]  # made-up words
+    texts = [" ".join(rng.choices(words, k=80)) for _ in range(60)]
+    shuffled = texts[7].split()
+    rng.shuffle(shuffled)
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(100, texts[7], True), (101, " ".join(shuffled), True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
+    found = {r["doc_id"]: r for r in text_scores.score_texts(docs, str(tmp_path / "a")).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > 0.8 * found[101]["score"]
+
+
+def test_byte_probabilities_sum_to_one():
+    trained = [b"the cat sat", b"the cat ran", b"The dog sat"]
+    keys = [bit_mixing.tally(k) for k in bit_mixing.keys_of(trained)]
+    weights = np.full((bit_mixing.PREDICTORS, bit_mixing.GROUPS), 0.4)
+    following = [b"the cat " + bytes([c]) for c in range(255)] + [b"the cat "]  # the last one ends there
+    at = np.cumsum([len(t) + 1 for t in following]) - 1 - np.array([1] * 255 + [0])
+    known = []
+    for (distinct, counts), asked in zip(keys, bit_mixing.keys_of(following)):
+        own, place = np.unique(asked[at], return_inverse=True)
+        states = bit_mixing.states_of(np.concatenate([distinct, own]), np.concatenate([counts, np.zeros(len(own), int)]))
+        known.append((states[len(distinct) :], place))
+    p = 10 ** bit_mixing.log10_p(known, weights)
+    assert p.sum() == pytest.approx(1, abs=1e-4)
+    assert p[ord("s")] > p[ord("z")] and p[ord("r")] > p[ord("z")]
+
+
+def test_contexts_do_not_reach_into_other_texts():
+    alone = [k.tolist() for k in bit_mixing.keys_of([b"b Cd e"])]
+    behind = [k[-7:].tolist() for k in bit_mixing.keys_of([b"some text", b"", b"b Cd e"])]
+    assert alone == behind
 
 
 def test_languages_of_held_out_texts(spark, odd, empty):
