@@ -232,6 +232,10 @@ def test_toxic_words_are_seen_through_disguise(spark, odd, empty, tmp_path):
     tests = ["river grumpo", "gr0mpo? grump0 stone", "g r u m p o", "gruuuumpo", "river stone", "w1ndow", None]
     scored = toxicity.score(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model).orderBy("doc_id").collect()
     assert [r["score"] >= 0.5 for r in scored] == [True] * 4 + [False] * 3
+    # Made-up disguises: a letter twice, spaced words side by side, a sign among spaced letters, a sign at the end.
+    tests = ["gruumpo", "a g r u m p o", "r i v e r g r u m p o", "g r u m p 0", "g r u m ! p o", "s u m m e r g r u m p o", "s t o n e r i v e r", "summer letter!", "| 1 | 2 |"]
+    scored = toxicity.score(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r["score"] >= 0.5 for r in scored] == [True] * 6 + [False] * 3
     none = toxicity.fit(empty, docs.select("doc_id", "toxic").limit(0), str(tmp_path / "b"))
     assert all(r["score"] < 0.5 for r in toxicity.score(odd, none).collect())
 
