@@ -205,6 +205,13 @@ def test_byte_probabilities_sum_to_one():
     assert p[ord("s")] > p[ord("z")] and p[ord("r")] > p[ord("z")]
 
 
+def test_many_contexts_stay_apart():
+    data = np.random.default_rng(9).integers(97, 123, 400_000, np.uint8).tobytes()  # made-up letters
+    want = Counter(data[i - 5 : i + 1] for i in range(5, len(data)))
+    keys, counts = bit_mixing.tally(list(bit_mixing.keys_of([data]))[bit_mixing.ORDERS.index(5)][5:-1])
+    assert len(keys) == len(want) > 1 << 18 and sorted(counts) == sorted(want.values())
+
+
 def test_contexts_do_not_reach_into_other_texts():
     alone = [k.tolist() for k in bit_mixing.keys_of([b"b Cd e"])]
     behind = [k[-7:].tolist() for k in bit_mixing.keys_of([b"some text", b"", b"b Cd e"])]
