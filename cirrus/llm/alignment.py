@@ -6,15 +6,17 @@ a minimal perfect hash function, so their document counts are dense vectors,
 added up in a tree. A second pass aligns the documents again and looks up how
 common each of their links is.
 
-Both vocabularies end a token in front of a lone space, so texts are cut there
-and a task aligns each distinct chunk once.
+Both vocabularies end a token in front of a lone space, so texts are cut there,
+and each distinct chunk of a few megabytes of text is aligned once.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +30,17 @@ from tokenizers import Tokenizer
 
 from cirrus.llm.chunks import tokenizer_path
 from cirrus.llm.perfect_hash import PerfectHash, mixed
-from cirrus.llm.texts import Numbering, documents, slices, spans, write_blocks
+from cirrus.llm.texts import documents, slices, spans, write_blocks
 from cirrus.llm.token_counts import byte_letters
 from cirrus.session import run_folder
 
 # A space at which a text can be cut, and one that makes other cuts than at every space necessary.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 _RUN = re.compile(r"\A | (?=\s|\Z)")
-# Chunks that a worker keeps aligned; beyond that it starts again.
-KEPT_CHUNKS = 400_000
-# Chunks aligned together.
-BATCH_CHUNKS = 20_000
+# Bytes of text aligned at once: its tokens, pairs and groups take about eighty times as much memory.
+SLICE_BYTES = 4 << 20
+# Chunks that the vocabularies get as one text.
+JOINED_CHUNKS = 256
 # Pairs under one hash function, whose counts are sent to every worker at once.
 SHARD_PAIRS = 1 << 22
 # Pairs whose counts a task collects before it writes them down.
@@ -50,125 +52,142 @@ PIECE = 1 << 16
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
-class AlignedChunks:
-    """Groups and linked ids of distinct chunks, worked out once each.
-
-    ``totals`` has a row per chunk: tokens of A, tokens of B, groups, links.
-    ``keys`` holds the distinct linked pairs (A id * 2^32 + B id) of all chunks one
-    after another, ``times`` how often each is linked, ``sizes`` how many a chunk has.
-    """
+class Vocabularies:
+    """Two vocabularies and the bytes that their tokens stand for."""
 
     def __init__(self, a: Tokenizer, b: SentencePieceProcessor):
         self.a, self.b = a, b
         value = {letter: n for n, letter in enumerate(byte_letters())}
-        self.a_bytes = {i: bytes(map(value.get, t)) if set(t) <= value.keys() else t.encode() for t, i in a.get_vocab().items()}
-        self.b_bytes = [
+        entries = a.get_vocab()
+        spelled_a = [b""] * (max(entries.values()) + 1)
+        for token, i in entries.items():
+            spelled_a[i] = bytes(map(value.get, token)) if set(token) <= value.keys() else token.encode()
+        spelled_b = [
             bytes([int(b.id_to_piece(i)[3:-1], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(b.get_piece_size())
         ]
-        self.cleared = 0
-        self.clear()
-
-    def clear(self) -> None:
-        self.cleared += 1
-        self.names = Numbering()
-        self.groups: list[str] = []
-        self.whole = np.zeros(0, bool)
-        self.totals = np.zeros((0, 4), np.int64)
-        self.keys, self.times, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
-
-    def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Chunk numbers of all texts, one after another, and how many each has; a text that
-        a vocabulary does not give back byte for byte has none."""
-        if len(self.groups) > KEPT_CHUNKS:
-            self.clear()
-        plain = [i for i, t in enumerate(texts) if t and not _RUN.search(t)]
-        others = {i: _chunks(t) for i, t in enumerate(texts) if t and _RUN.search(t)}
-        cut = pc.split_pattern(pa.array([texts[i] for i in plain], pa.large_string()), " ")
-        counts = np.zeros(len(texts), np.int64)
-        counts[plain] = cut.value_lengths().to_numpy()
-        for i, names in others.items():
-            counts[i] = len(names)
-        starts = np.cumsum(counts) - counts
-        found = np.empty(int(counts.sum()), np.int64)
-        pieces = cut.flatten().dictionary_encode()
-        numbers = np.array([self.names[n] for n in pieces.dictionary.to_pylist()], np.int64)
-        found[spans(starts[plain], counts[plain])] = numbers[pieces.indices.to_numpy()]
-        for i, names in others.items():
-            found[starts[i] : starts[i] + counts[i]] = [self.names[n] for n in names]
-        for at in range(len(self.groups), len(self.names.names), BATCH_CHUNKS):
-            self._align(self.names.names[at : at + BATCH_CHUNKS])
-        owner = np.repeat(np.arange(len(texts)), counts)
-        broken = np.bincount(owner[~self.whole[found]], minlength=len(texts)) > 0
-        return found[~broken[owner]], np.where(broken, 0, counts)
-
-    def _align(self, names: list[str]) -> None:
-        """Align chunks, which are the names behind a space."""
+        self.spelled = spelled_a, spelled_b
+        self.lengths = tuple(np.array(list(map(len, s)), np.int64) for s in self.spelled)
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """Ids of both for a space and each text; none where one of them does not give the bytes back."""
         self.a.encode_special_tokens = True  # not kept when a worker receives the tokenizer
-        tokens_a = [e.ids for e in self.a.encode_batch([" " + n for n in names], add_special_tokens=False)]
-        tokens_b = self.b.encode(names, num_threads=1)
-        texts = [b" " + n.encode() for n in names]
-        whole = np.array([
-            b"".join(map(self.a_bytes.__getitem__, a)) == t == b"".join(map(self.b_bytes.__getitem__, b))
-            for a, b, t in zip(tokens_a, tokens_b, texts)
-        ], bool)
-        sides = []
-        for tokens, spelled in ((tokens_a, self.a_bytes), (tokens_b, self.b_bytes)):
-            tokens = [t if w else [] for t, w in zip(tokens, whole.tolist())]
-            ids = np.array([i for t in tokens for i in t], np.int64)
-            ends = np.cumsum(np.fromiter((len(spelled[i]) for t in tokens for i in t), np.int64, len(ids)))
-            sides.append((ids, ends, np.fromiter(map(len, tokens), np.int64, len(tokens))))
-        (a, ends_a, n_a), (b, ends_b, n_b) = sides
-        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)  # bytes of all chunks, so every chunk's end is a cut
-        chunk = np.repeat(np.arange(len(names)), n_a)[np.searchsorted(ends_a, cuts)]
+        for at in range(0, len(texts), 64):  # what the tokenizer returns is much larger than the ids
+            part = texts[at : at + 64]
+            found = self.a.encode_batch_fast([" " + t for t in part], add_special_tokens=False)
+            for text, a, b in zip(part, (e.ids for e in found), self.b.encode(part, num_threads=1)):
+                want = b" " + text.encode()
+                same = all(b"".join(map(s.__getitem__, ids)) == want for s, ids in zip(self.spelled, (a, b)))
+                yield (a, b) if same else ([], [])
+
+
+def _cut(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct chunks of all texts, each without the space in front, their numbers text by text, and how many each text has."""
+    runs = {i for i, t in enumerate(texts) if t and _RUN.search(t)}
+    plain = [i for i, t in enumerate(texts) if t and i not in runs]
+    others = {i: [c[k == 0 :] for k, c in enumerate(_CUT.split(" " + texts[i]))] for i in sorted(runs)}
+    cut = pc.split_pattern(pa.array([texts[i] for i in plain], pa.large_string()), " ")
+    counts = np.zeros(len(texts), np.int64)
+    counts[plain] = cut.value_lengths().to_numpy()
+    counts[list(others)] = list(map(len, others.values()))
+    starts = np.cumsum(counts) - counts
+    order = plain + list(others)
+    pieces = pa.concat_arrays([cut.flatten(), pa.array([c for o in others.values() for c in o], pa.large_string())]).dictionary_encode()
+    found = np.empty(len(pieces), np.int64)
+    found[spans(starts[order], counts[order])] = pieces.indices.to_numpy()
+    return pieces.dictionary, found, counts
+
+
+def _joined(values: pa.Array, ends: np.ndarray, sign: str) -> pa.Array:
+    """Neighbouring strings joined up to each of ``ends``."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), values), sign)
+
+
+class Alignment:
+    """The aligned chunks of some texts.
+
+    ``found`` holds the chunk numbers of all texts, one after another, ``counts`` how
+    many each has: none if a vocabulary does not give the text back. ``totals`` has
+    a row per chunk: tokens of A, tokens of B, groups, links. ``keys`` lists the linked
+    pairs (A id * 2^32 + B id) chunk by chunk, ``times`` how many links each entry
+    stands for, ``sizes`` how many entries a chunk has.
+    """
+
+    def __init__(self, vocabularies: Vocabularies, texts: list[str]):
+        chunks, self.found, self.counts = _cut(texts)
+        names = chunks.to_pylist()
+        # Chunks are encoded many at a time, but for those whose white space could join the next chunk's.
+        alone = [n[:1].isspace() or n[-1:] == " " for n in names]
+        batches = [[i] for i, single in enumerate(alone) if single]
+        rest = [i for i, single in enumerate(alone) if not single]
+        batches += [rest[i : i + JOINED_CHUNKS] for i in range(0, len(rest), JOINED_CHUNKS)]
+        encoded = list(vocabularies.encode([" ".join([names[i] for i in b]) for b in batches]))
+        broken = [b for b, (a, _) in zip(batches, encoded) if not a]
+        if broken:
+            batches, encoded = [b for b, (a, _) in zip(batches, encoded) if a], [e for e in encoded if e[0]]
+            single = [[i] for b in broken for i in b]
+            batches += single
+            encoded += vocabularies.encode([names[i] for (i,) in single])
+        order = np.array([i for b in batches for i in b], np.int64)
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        self.found = number[self.found]
+
+        a, b = (np.fromiter(chain.from_iterable(e[side] for e in encoded), np.int64) for side in (0, 1))
+        ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(vocabularies.lengths, (a, b)))
+        size = pc.binary_length(chunks).to_numpy()[order] + 1
+        lost = np.repeat([not e[0] for e in encoded], list(map(len, batches))) if len(order) else np.zeros(0, bool)
+        ends = np.cumsum(np.where(lost, 0, size))
+        owner = np.repeat(np.arange(len(texts)), self.counts)
+        bad = np.bincount(owner[lost[self.found]], minlength=len(texts)) > 0
+        self.found, self.counts = self.found[~bad[owner]], np.where(bad, 0, self.counts)
+
+        # Bytes are counted through all chunks; each chunk's end is a cut.
+        cuts = ends_a[np.isin(ends_a, ends_b, assume_unique=True)]
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
-        links = np.bincount(group_a, minlength=len(cuts)) * np.bincount(group_b, minlength=len(cuts))
-        n_groups = np.bincount(chunk, minlength=len(names))
-        n_links = np.zeros(len(names), np.int64)
-        np.add.at(n_links, chunk, links)
+        chunk = np.searchsorted(ends, cuts)  # the first of equal ends: a lost chunk has no cut
+        n, groups = len(ends), len(cuts)
+        many_a, many_b = np.bincount(group_a, minlength=groups), np.bincount(group_b, minlength=groups)
+        per_chunk = [np.bincount(chunk, w, minlength=n).astype(np.int64) for w in (many_a, many_b, np.ones(groups), many_a * many_b)]
+        self.totals = np.stack(per_chunk, axis=1)
 
         # Equal ids of a group are one before they are paired, so long runs of one token stay small.
-        (ua, ta), (ub, tb) = (np.unique(g << 32 | i, return_counts=True) for g, i in ((group_a, a), (group_b, b)))
-        many = np.bincount(ub >> 32, minlength=len(cuts))
-        first = np.cumsum(many) - many
-        wide = many[ua >> 32]
-        left, right = np.repeat(np.arange(len(ua)), wide), spans(first[ua >> 32], wide)
-        key, times = (ua[left] & 0xFFFFFFFF) << 32 | ub[right] & 0xFFFFFFFF, ta[left] * tb[right]
-        owner = chunk[ua[left] >> 32]
-        order = np.lexsort((key, owner))
-        key, owner, times = key[order], owner[order], times[order]
-        fresh = np.flatnonzero(np.r_[True, (np.diff(key) != 0) | (np.diff(owner) != 0)][: len(key)])
-        self.keys = np.concatenate([self.keys, key[fresh]])
-        self.times = np.concatenate([self.times, np.add.reduceat(times, fresh) if len(fresh) else times])
-        self.sizes = np.concatenate([self.sizes, np.bincount(owner[fresh], minlength=len(names))])
-        self.whole = np.concatenate([self.whole, whole])
-        self.totals = np.concatenate([self.totals, np.stack([n_a, n_b, n_groups, n_links], axis=1)])
-
-        sides = []
-        for ids, group in ((a, group_a), (b, group_b)):
-            written, bounds = list(map(str, ids.tolist())), np.searchsorted(group, np.arange(len(cuts) + 1)).tolist()
-            sides.append([",".join(written[i:j]) for i, j in zip(bounds, bounds[1:])])
-        written = [f"{x}|{y}" for x, y in zip(*sides)]
-        bounds = np.r_[0, np.cumsum(n_groups)].tolist()
-        self.groups += [";".join(written[i:j]) for i, j in zip(bounds, bounds[1:])]
-
-    def pairs_of(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``keys`` of the pairs of all ``chunks``, and how many each has."""
-        starts = np.cumsum(self.sizes) - self.sizes
-        return spans(starts[chunks], self.sizes[chunks]), self.sizes[chunks]
-
-    def document_counts(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of some texts and how many of these texts link each."""
-        held = np.unique(np.repeat(np.arange(len(counts)), counts) << 32 | found)
-        at, sizes = self.pairs_of(held & 0xFFFFFFFF)
-        keys, number = np.unique(self.keys[at], return_inverse=True)
-        once = np.unique(np.repeat(held >> 32, sizes) << 32 | number)
+        (left, times_a), (right, times_b) = (_runs(np.sort(g << 32 | i)) for g, i in ((group_a, a), (group_b, b)))
+        many = np.bincount(right >> 32, minlength=groups)
+        wide = many[left >> 32]
+        x, y = np.repeat(np.arange(len(left)), wide), spans((np.cumsum(many) - many)[left >> 32], wide)
+        self.keys = (left[x] & 0xFFFFFFFF) << 32 | right[y] & 0xFFFFFFFF
+        self.times = times_a[x] * times_b[y]
+        self.sizes = np.bincount(chunk[left[x] >> 32], minlength=n)
+        self._sides = (a, np.cumsum(many_a)), (b, np.cumsum(many_b)), np.cumsum(self.totals[:, 2])
+
+    def sums(self, each: np.ndarray) -> np.ndarray:
+        """Sum over each text of the rows of ``each``, which belong to chunks."""
+        upto = np.r_[np.zeros((1, each.shape[1]), np.int64), np.cumsum(each[self.found], axis=0)]
+        ends = np.cumsum(self.counts)
+        return upto[ends] - upto[ends - self.counts]
+
+    def written(self) -> pa.Array:
+        """The groups of each text as A ids, a bar and B ids."""
+        (a, ends_a), (b, ends_b), ends = self._sides
+        sides = [_joined(pa.array(ids).cast(pa.string()), e, ",") for ids, e in ((a, ends_a), (b, ends_b))]
+        chunks = _joined(pc.binary_join_element_wise(*sides, "|"), ends, ";")
+        return _joined(chunks.take(pa.array(self.found)), np.cumsum(self.counts), ";")
+
+    def text_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs and how many of the texts link each."""
+        held = _runs(np.sort(np.repeat(np.arange(len(self.counts)), self.counts) << 32 | self.found))[0]
+        keys, number = np.unique(self.keys, return_inverse=True)
+        chunk = held & 0xFFFFFFFF
+        at = spans((np.cumsum(self.sizes) - self.sizes)[chunk], self.sizes[chunk])
+        once = _runs(np.sort(np.repeat(held >> 32, self.sizes[chunk]) << 32 | number[at]))[0]
         return keys, np.bincount(once & 0xFFFFFFFF, minlength=len(keys))
 
 
-def _chunks(text: str) -> list[str]:
-    """The chunks of a space and ``text``, each without the space in front."""
-    return [c if i else c[1:] for i, c in enumerate(_CUT.split(" " + text))]
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array and how often each occurs."""
+    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
+    return ordered[first], np.diff(first, append=len(ordered))
 
 
 def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,10 +205,9 @@ def count_pairs(docs: DataFrame, shared, path: str) -> DataFrame:
     """Align all texts; every task writes its distinct pairs and their document counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = shared.value
         keys = counts = np.zeros(0, np.int64)
-        for batch in slices(batches):
-            more = chunks.document_counts(*chunks.of([t or "" for t in batch.column("text").to_pylist()]))
+        for batch in slices(batches, size=SLICE_BYTES):
+            more = Alignment(shared.value, [t or "" for t in batch.column("text").to_pylist()]).text_counts()
             keys, counts = _merged(np.concatenate([keys, more[0]]), np.concatenate([counts, more[1]]))
             if len(keys) >= TASK_PAIRS:
                 yield pa.RecordBatch.from_pylist([{"keys": _longs(keys), "counts": _longs(counts)}])
@@ -264,26 +282,22 @@ def summed_counts(counted: DataFrame, index: PerfectHash) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(c, "<i8") for _, c in found]])
 
 
+@dataclass
 class PairCounts:
     """Document counts of a shard's pairs, and the highest count that each A id has with any B id."""
 
-    def __init__(self, index: PerfectHash, counts: np.ndarray, best: np.ndarray):
-        self.index, self.counts, self.best = index, counts, best
-        self.cleared, self.sums = -1, np.zeros((0, 2), np.int64)
-
-    def of(self, chunks: AlignedChunks) -> np.ndarray:
-        """For every chunk the links that are the best of their A id, and the sum of all links' counts."""
-        if self.cleared != chunks.cleared:
-            self.cleared, self.sums = chunks.cleared, np.zeros((0, 2), np.int64)
-        fresh = np.arange(len(self.sums), len(chunks.sizes))
-        at, sizes = chunks.pairs_of(fresh)
-        keys, times = chunks.keys[at], chunks.times[at]
-        number = self.index.find(keys)
-        count = np.where(number >= 0, self.counts[np.maximum(number, 0)], 0) if len(self.counts) else np.zeros(len(keys), np.int64)
-        sums = np.zeros((len(fresh), 2), np.int64)
-        np.add.at(sums, np.repeat(np.arange(len(fresh)), sizes), np.stack([times * ((count > 0) & (count == self.best[keys >> 32])), times * count], axis=1))
-        self.sums = np.concatenate([self.sums, sums])
-        return self.sums
+    index: PerfectHash
+    counts: np.ndarray
+    best: np.ndarray
+
+    def measure(self, found: Alignment) -> np.ndarray:
+        """For every text its links whose count is the best of their A id, and the sum of all links' counts."""
+        number = self.index.find(found.keys)
+        count = np.append(self.counts, 0)[number]  # -1, no pair of this shard, reads the 0
+        best = (count > 0) & (count == self.best[found.keys >> 32])
+        upto = np.r_[np.zeros((1, 2), np.int64), np.cumsum(np.stack([found.times * best, found.times * count], axis=1), axis=0)]
+        ends = np.cumsum(found.sizes)
+        return found.sums(upto[ends] - upto[ends - found.sizes])
 
 
 def align(docs: DataFrame, path: str, a: str, b: str) -> DataFrame:
@@ -297,8 +311,7 @@ def align(docs: DataFrame, path: str, a: str, b: str) -> DataFrame:
     """
     spark = docs.sparkSession
     tokenizer = Tokenizer.from_file(a)
-    # A Python worker keeps the broadcast object, and with it the chunks it has met, from task to task.
-    shared = spark.sparkContext.broadcast(AlignedChunks(tokenizer, SentencePieceProcessor(model_file=b)))
+    shared = spark.sparkContext.broadcast(Vocabularies(tokenizer, SentencePieceProcessor(model_file=b)))
     counted = count_pairs(docs, shared, f"{path}/counted")
     pairs = distinct_pairs(counted, f"{path}/pairs")
     shards = -(-pairs.count() // SHARD_PAIRS) or 1
@@ -328,15 +341,10 @@ def _measure(shared, looked, again: bool):
     """The pass that measures texts by the pair counts of one shard; ``again`` adds to what other shards gave."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, pairs = shared.value, looked.value
-        for batch in slices(batches):
-            found, counts = chunks.of([t or "" for t in batch.column("text").to_pylist()])
-            each = np.column_stack([chunks.totals, pairs.of(chunks)])[found]
-            upto = np.r_[np.zeros((1, 6), np.int64), np.cumsum(each, axis=0)]
-            ends = np.cumsum(counts)
-            sums = upto[ends] - upto[ends - counts]
-            written = [chunks.groups[i] for i in found.tolist()]
-            digests = [sha256(";".join(written[e - n : e]).encode()).hexdigest() if n else "" for e, n in zip(ends.tolist(), counts.tolist())]
+        for batch in slices(batches, size=SLICE_BYTES):
+            found = Alignment(shared.value, [t or "" for t in batch.column("text").to_pylist()])
+            sums = np.column_stack([found.sums(found.totals), looked.value.measure(found)])
+            digests = [sha256(w.as_buffer()).hexdigest() if n else "" for w, n in zip(found.written(), found.counts.tolist())]
             columns = batch.columns
             if again:
                 columns = columns[: -len(MEASURES) - 1]
