@@ -19,7 +19,7 @@ from cirrus.functions import redact_appid
 from cirrus.operators.cleaning import drop_missing_temperature, sigma_filter
 from cirrus.operators.daily import enrich_daily_metrics
 from cirrus.operators.dedupe import latest_per_key, without_null_keys
-from cirrus.plans.table import ForecastTable, configure_writes
+from cirrus.plans.table import ForecastTable, UpsertReport, configure_writes
 from cirrus.schemas import OPTIONAL_COLUMNS, TABLE_COLUMNS
 from cirrus.sources import landing as L
 
@@ -158,19 +158,11 @@ def stage_batches(batch_rows: DataFrame) -> DataFrame:
     return latest_per_key(keyed.select(*BATCH_COLUMNS), keys=("batch_id", "city_id", "forecast_timestamp"))
 
 
-def apply_runs(
-    spark: SparkSession,
-    table: ForecastTable,
-    landing: DataFrame,
-    updates: DataFrame | None,
-    order: DataFrame,
-    work_dir: str,
-):
-    """Apply runs in ``order`` (batch_id, load_order, path) to ``table`` in one rewrite.
+def stage_runs(landing: DataFrame | None, updates: DataFrame | None, order: DataFrame, work_dir: str) -> DataFrame:
+    """Stage the runs of ``order`` (batch_id, load_order, path), each under its own folder, and read them back.
 
     Landing runs are transformed from their responses (fields no item carries are
-    absent and keep stored values); staging runs use their staged rows as given.
-    Each run is staged under its own folder before the upsert.
+    absent: their ``has_*`` flag is false); staging runs use their staged rows as given.
     """
     landing_ids = order.filter(F.col("path").startswith("landing/")).select("batch_id")
     staging_ids = order.filter(F.col("path").startswith("staging/")).select("batch_id")
@@ -190,7 +182,19 @@ def apply_runs(
     for r, f in zip(rows[1:], flags[1:]):
         all_rows, all_flags = all_rows.unionByName(r), all_flags.unionByName(f)
     staged = write_staging(stage_batches(all_rows), f"{work_dir}/staging")
-    batches = staged.join(all_flags, "batch_id", "left").join(order.select("batch_id", "load_order"), "batch_id")
+    return staged.join(all_flags, "batch_id", "left").join(order.select("batch_id", "load_order"), "batch_id")
+
+
+def apply_runs(
+    spark: SparkSession,
+    table: ForecastTable,
+    landing: DataFrame | None,
+    updates: DataFrame | None,
+    order: DataFrame,
+    work_dir: str,
+) -> UpsertReport:
+    """Stage the runs of ``order`` and apply them to ``table`` in that order, in one rewrite."""
+    batches = stage_runs(landing, updates, order, work_dir)
     return table.upsert(batches, order.select("batch_id", "load_order"), work_dir)
 
 

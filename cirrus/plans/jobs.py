@@ -13,15 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.operators import audits, cleaning, daily, views
+from cirrus.operators import audits, cities, cleaning, daily, views
 from cirrus.operators.dedupe import latest_per_key, null_key_rows, without_null_keys
 from cirrus.operators.merge import merge_counts as fold_counts
 from cirrus.plans import etl
+from cirrus.plans.daily_figures import DailyFigures
+from cirrus.plans.history import ForecastHistory, accuracy_by_lead
 from cirrus.plans.table import ForecastTable, configure_writes, with_partition
-from cirrus.schemas import KEY_COLUMNS, TABLE_COLUMNS, UPDATES_SCHEMA
+from cirrus.plans.temperature_bands import TemperatureSummaries, country_bands
+from cirrus.schemas import KEY_COLUMNS, LANDING_SCHEMA, MANIFEST_SCHEMA, TABLE_COLUMNS, UPDATES_SCHEMA
 from cirrus.session import run_folder
 from cirrus.sources import landing as L
-from cirrus.sources.tables import read_table
+from cirrus.sources.fetch import replay_forecasts
+from cirrus.sources.tables import read_table, table_path
+from cirrus.streaming import completeness
 from cirrus.streaming import jobs as streams
 
 STAT_GROUPS = ("batch_id", "city_name")
@@ -51,6 +56,30 @@ def fetch_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.groupBy("city_id").agg(F.min("city_label").alias("city_label"), F.count(F.lit(1)).alias("n_labels"))
 
 
+def _land_replay(spark, data_dir, batch_id, fetched_at, work) -> DataFrame:
+    """Fetch every registry city from the recorded replies and land the rows once."""
+    configure_writes(spark)
+    registry, replies = read_table(spark, data_dir, "city_registry"), read_table(spark, data_dir, "recorded_replies")
+    replay_forecasts(registry, replies, batch_id, fetched_at).write.parquet(f"{work}/landing")
+    return spark.read.schema(LANDING_SCHEMA).parquet(f"{work}/landing")
+
+
+def forecast_fetch(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
+    """One landing row per registry city with its outcome, fetched with retries from the recorded replies of the service.
+
+    The batch is named after the current time unless ``batch_id`` is given.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    landed = _land_replay(spark, data_dir, batch_id or f"{now:fc-%Y%m%dT%H%MZ}", now, run_folder(spark, "forecast_fetch"))
+    outcome = L.outcome_column(F.col("status"), F.col("accepted")).alias("outcome")
+    return L.decode(landed).select(*LANDING_SCHEMA.names, outcome)
+
+
+def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per city that the service answers for: newest place data, requested ids and registry labels that lead to it."""
+    return cities.city_dimension(_landing(spark, data_dir), read_table(spark, data_dir, "city_registry"))
+
+
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct landing row accepted or rejected with one reason; rejects go to quarantine."""
     landing = _landing(spark, data_dir)
@@ -249,6 +278,57 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.read_audit(spark, f"{work}/audit")
 
 
+def fetch_and_load(spark: SparkSession, data_dir: str, load_timestamp: dt.datetime | None = None) -> DataFrame:
+    """A complete run: fetch every registry city, land the replies, transform and upsert them; return the table.
+
+    The service's part is played by its recorded replies. ``load_timestamp``, by
+    default the current time, is the one instant of the whole run.
+    """
+    now = load_timestamp or dt.datetime.now(dt.timezone.utc)
+    batch_id = f"{now:fc-%Y%m%dT%H%MZ}"
+    table, work = _adopt_table(spark, data_dir, "fetch_and_load")
+    landed = _land_replay(spark, data_dir, batch_id, now, work)
+    manifest = spark.createDataFrame([(batch_id, now, f"landing/{batch_id}")], MANIFEST_SCHEMA)
+    etl.load_run(spark, table, landed, manifest, batch_id, f"{work}/run", f"{work}/audit")
+    return table.read()
+
+
+def _all_runs(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landed responses, staged batches and the load order of the manifest's runs."""
+    return _landing(spark, data_dir), _updates(spark, data_dir), etl.load_order(_manifest(spark, data_dir))
+
+
+def forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of every stored forecast through all runs of the manifest, with the time that it stood."""
+    work = run_folder(spark, "forecast_history")
+    history = ForecastHistory(spark, f"{work}/history")
+    history.start(_stored(spark, data_dir))
+    history.extend(etl.stage_runs(*_all_runs(spark, data_dir), f"{work}/runs"), f"{work}/runs")
+    return history.read()
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far earlier forecasts were from the last one before their instant, by whole hours ahead."""
+    latest = _manifest(spark, data_dir).agg(F.max("load_timestamp")).first()[0]
+    return accuracy_by_lead(forecast_history(spark, data_dir), F.lit(latest))
+
+
+def city_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lasting table of daily figures per city after all runs of the manifest were loaded, renewed only on the days they touched."""
+    table, work = _adopt_table(spark, data_dir, "city_day_refresh")
+    figures = DailyFigures(spark, f"{work}/figures")
+    figures.refresh(table)
+    figures.refresh(table, etl.apply_runs(spark, table, *_all_runs(spark, data_dir), f"{work}/runs").days)
+    return figures.read()
+
+
+def country_temp_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature percentiles per country over every trailing week, from lasting daily summaries per city."""
+    summaries = TemperatureSummaries(spark, f"{run_folder(spark, 'country_temp_bands')}/summaries")
+    summaries.refresh(_stored(spark, data_dir))
+    return country_bands(summaries.read(), city_dimension(spark, data_dir))
+
+
 def rebuild_forecasts_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every landed run in load order into a new, empty table."""
     landing = _landing(spark, data_dir)
@@ -306,24 +386,38 @@ def dedupe_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- views
 
+# Tables laid out for the views, by session, dataset folder and the time its stored rows last changed.
+_BY_DAY: dict[tuple, ForecastTable] = {}
+
+
+def _by_day(spark, data_dir) -> DataFrame:
+    """The stored rows as a day-partitioned table with their ``forecast_date``, laid out once per session."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "forecasts"))
+    status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+    key = (spark.sparkContext.applicationId, str(path), status.getModificationTime(), status.getLen())
+    if key not in _BY_DAY:
+        _BY_DAY[key] = _adopt_table(spark, data_dir, "views")[0]
+    return _BY_DAY[key].read_with_days()
+
+
 def daily_avg_temperature_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Daily mean temperature per city from seven days before ``as_of`` (default now), with its seven-row moving mean per city name; newest day first within each name."""
-    return views.publish("daily_avg_temperature_view", views.daily_avg_temperature(_stored(spark, data_dir), as_of))
+    return views.publish("daily_avg_temperature_view", views.daily_avg_temperature(_by_day(spark, data_dir), as_of))
 
 
 def temp_variation_24h_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The three (city id, name) groups with the widest temperature range from 24 hours before ``as_of`` (default now) on."""
-    return views.publish("temp_variation_24h_view", views.temp_variation(_stored(spark, data_dir), as_of))
+    return views.publish("temp_variation_24h_view", views.temp_variation(_by_day(spark, data_dir), as_of))
 
 
 def high_humidity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forecast instant above 90% humidity, oldest first."""
-    return views.publish("high_humidity_view", views.high_humidity(_stored(spark, data_dir)))
+    return views.publish("high_humidity_view", views.high_humidity(_by_day(spark, data_dir)))
 
 
 def daily_avg_temperature_by_id(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The daily trend view keyed by city id, so cities sharing a name keep separate trends."""
-    return views.daily_avg_temperature_by_id(_stored(spark, data_dir), as_of)
+    return views.daily_avg_temperature_by_id(_by_day(spark, data_dir), as_of)
 
 
 def temp_variation_window(spark: SparkSession, data_dir: str, since=None, until=None, k: int = views.TOP_K) -> DataFrame:
@@ -332,12 +426,12 @@ def temp_variation_window(spark: SparkSession, data_dir: str, since=None, until=
         since = _manifest(spark, data_dir).agg(F.max("load_timestamp")).first()[0]
     if until is None:
         until = since + dt.timedelta(hours=24)
-    return views.temp_variation_window(_stored(spark, data_dir), since, until, k)
+    return views.temp_variation_window(_by_day(spark, data_dir), since, until, k)
 
 
 def register_views(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Publish the three views over the dataset's stored table; report each view's row count."""
-    names = views.register_views(_stored(spark, data_dir), as_of)
+    names = views.register_views(_by_day(spark, data_dir), as_of)
     parts = [spark.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("view_name"), "n_rows") for n in names]
     out = parts[0]
     for p in parts[1:]:
@@ -506,6 +600,11 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.incremental_refresh(spark, data_dir)
 
 
+def run_completeness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each run had dealt with every registry city, or that its time ran out, from replies read as a stream."""
+    return completeness.run_completeness_stream(spark, data_dir)
+
+
 def landing_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses decoded into flat items as they arrive, each landing row once."""
     return streams.landing_item_stream(spark, data_dir)

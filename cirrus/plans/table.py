@@ -41,7 +41,7 @@ def with_partition(df: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
     return df.select(*described, *extra, day)
 
 
-def _laid_out(df: DataFrame) -> DataFrame:
+def laid_out(df: DataFrame) -> DataFrame:
     """Range-partition by (day, city) and sort by city within, ready for a day-partitioned write.
 
     Range partitioning splits a large day over several tasks and packs small
@@ -114,7 +114,7 @@ class ForecastTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows`` (all rows kept, NULL days in their own partition)."""
         configure_writes(self.spark)
-        _laid_out(with_partition(rows)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(self.path)
+        laid_out(with_partition(rows)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(self.path)
 
     def upsert(self, batches: DataFrame, order: DataFrame, work_dir: str) -> UpsertReport:
         """Apply staged ``batches`` (table columns plus ``batch_id``, ``load_order`` and optional ``has_*``).
@@ -156,7 +156,7 @@ class ForecastTable:
             saved = saved.filter(F.col("_keep"))
         rows = saved.select(*TABLE_COLUMNS, PARTITION_COLUMN)
         (
-            _laid_out(rows)
+            laid_out(rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)

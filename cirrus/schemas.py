@@ -66,6 +66,17 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+# What a service replied, request by request; replies to one city came in the order of their ids.
+REPLIES_SCHEMA = T.StructType(
+    [
+        T.StructField("reply_id", T.LongType(), True),
+        T.StructField("requested_city_id", T.LongType(), True),
+        T.StructField("status", T.IntegerType(), True),
+        T.StructField("body", T.StringType(), True),
+        T.StructField("error", T.StringType(), True),
+    ]
+)
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType(), True),

@@ -8,6 +8,9 @@ requests. A city gets up to three attempts: timeouts, 5xx replies, request
 errors and unparseable bodies are retried after 2 and 4 seconds; any 4xx ends
 the city's attempts at once. The service key never reaches a row: error texts
 are redacted before they are landed.
+
+The replies can also come from a table of recorded ones. Both ways go through
+``fetch_city``, so a replayed run lands what the live run would have landed.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.schemas import LANDING_SCHEMA
@@ -108,6 +111,14 @@ def fetch_city(
     return {"status": status, "attempts": attempts, "body": body, "error": redact(error, api_key)}
 
 
+def _landing_frame(rows: list[dict], batch_id: str, fetched_at: dt.datetime | None) -> pd.DataFrame:
+    """Landing rows of fetched cities; ``fetched_at`` is the current time unless given."""
+    for row in rows:
+        row.update(batch_id=batch_id, fetched_at=fetched_at or dt.datetime.now(dt.timezone.utc))
+    out = pd.DataFrame(rows, columns=[f.name for f in LANDING_SCHEMA.fields])
+    return out.astype({"status": "Int32", "attempts": "Int32", "requested_city_id": "int64"})
+
+
 def fetch_forecasts(
     targets: DataFrame,
     batch_id: str,
@@ -126,23 +137,46 @@ def fetch_forecasts(
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for city_id in pdf["city_id"]:
-                got = fetch_city(int(city_id), api_key, base_url, transport, sleep)
-                rows.append(
-                    {
-                        "batch_id": batch_id,
-                        "requested_city_id": int(city_id),
-                        "status": got["status"],
-                        "attempts": got["attempts"],
-                        "body": got["body"],
-                        "error": got["error"],
-                        "fetched_at": dt.datetime.now(dt.timezone.utc),
-                    }
-                )
-            out = pd.DataFrame(rows, columns=[f.name for f in LANDING_SCHEMA.fields])
-            out["status"] = out["status"].astype("Int32")
-            out["attempts"] = out["attempts"].astype("Int32")
-            yield out
+            for city_id in pdf["city_id"].tolist():
+                got = fetch_city(city_id, api_key, base_url, transport, sleep)
+                yield _landing_frame([{"requested_city_id": city_id, **got}], batch_id, None)
 
     return cities.mapInPandas(fetch_partition, LANDING_SCHEMA)
+
+
+def replay_forecasts(
+    targets: DataFrame, replies: DataFrame, batch_id: str, fetched_at: dt.datetime | None = None, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """Landing rows for the distinct ``city_id`` values of ``targets``, answered from recorded ``replies``.
+
+    The requests for a city get its replies in the order of ``reply_id``. A request
+    beyond the last recorded reply gets none, like one that timed out. Replies to
+    cities that are not asked for are left alone.
+    """
+    cities = targets.select(F.col("city_id").cast("long").alias("requested_city_id")).filter("requested_city_id IS NOT NULL").distinct()
+    # No city is asked more than ``max_attempts`` times, so later replies need not move.
+    order = F.row_number().over(Window.partitionBy("requested_city_id").orderBy("reply_id"))
+    first = replies.select("requested_city_id", "reply_id", "status", "body", "error").withColumn("n", order).filter(F.col("n") <= max_attempts)
+    told = first.groupBy("requested_city_id").agg(F.array_sort(F.collect_list(F.struct("n", "status", "body", "error"))).alias("replies"))
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for city_id, recorded in zip(pdf["requested_city_id"].tolist(), pdf["replies"]):
+                recorded = [] if recorded is None else list(recorded)
+                left = iter(recorded)
+
+                def transport(url: str, params: dict, timeout: float) -> tuple[int, str | None]:
+                    reply = next(left, None)
+                    if reply is None or reply["status"] is None:
+                        raise FetchTimeout("no reply")
+                    return reply["status"], reply["body"]
+
+                got = fetch_city(city_id, "", "", transport, lambda seconds: None, max_attempts)
+                last = recorded[got["attempts"] - 1]["error"] if got["attempts"] <= len(recorded) else None
+                if got["error"] is not None and last:
+                    got["error"] = redact(last)
+                rows.append({"requested_city_id": city_id, **got})
+            yield _landing_frame(rows, batch_id, fetched_at)
+
+    return cities.join(told, "requested_city_id", "left").select("requested_city_id", "replies").mapInPandas(replay, LANDING_SCHEMA)

@@ -68,10 +68,10 @@ def distinct_landing(landing: DataFrame) -> DataFrame:
 def decode(landing: DataFrame) -> DataFrame:
     """Parse each body under the declared schema and classify it.
 
-    Adds ``r`` (``city``, ``list`` and ``malformed``), ``parsed`` (the body is one
+    Adds ``r`` (``city`` with its ``id``, ``name`` and ``json``, ``list`` and ``malformed``), ``parsed`` (the body is one
     JSON object and nothing else), ``reason`` (first failing check, or 'ok') and
     ``accepted``. NaN tokens are accepted as numbers; a mistyped field becomes
-    NULL while its siblings survive.
+    NULL while its siblings survive, and so does a city id or name of another type.
     """
     parsed_struct = F.from_json(
         F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")),
@@ -85,8 +85,12 @@ def decode(landing: DataFrame) -> DataFrame:
     city_text = F.col("p.body.city")
     city = F.from_json(city_text, schemas.CITY_SCHEMA)
     name = F.when(city_text.rlike(r'"name"\s*:\s*"'), city["name"])  # a number is no name
+
+    def missing(key: str) -> Column:
+        return F.get_json_object(city_text, f"$.{key}").isNull()
+
     r = F.struct(
-        F.struct(city["id"].alias("id"), name.alias("name")).alias("city"),
+        F.struct(city["id"].alias("id"), name.alias("name"), city_text.alias("json")).alias("city"),
         F.col("p.body.list").alias("list"),
         F.col("p._corrupt_record").isNotNull().alias("malformed"),
     )
@@ -96,8 +100,8 @@ def decode(landing: DataFrame) -> DataFrame:
         .when(~parsed, F.lit("invalid_json"))
         .when(city_text.isNull(), F.lit("no_city"))
         .when(F.col("p.body.list").isNull(), F.lit("no_list"))
-        .when(city["id"].isNull(), F.lit("no_city_id"))
-        .when(name.isNull(), F.lit("no_city_name"))
+        .when(city["id"].isNull() & missing("id"), F.lit("no_city_id"))
+        .when(name.isNull() & missing("name"), F.lit("no_city_name"))
         .otherwise(F.lit("ok"))
     )
     return df.select(*landing.columns, r.alias("r"), parsed.alias("parsed"), reason.alias("reason")).withColumn(

@@ -12,6 +12,7 @@ from cirrus.session import ensure_utc
 SCHEMAS = {
     "city_registry": schemas.REGISTRY_SCHEMA,
     "fetch_landing": schemas.LANDING_SCHEMA,
+    "recorded_replies": schemas.REPLIES_SCHEMA,
     "run_manifest": schemas.MANIFEST_SCHEMA,
     "forecasts": schemas.TABLE_SCHEMA,
     "forecast_updates": schemas.UPDATES_SCHEMA,

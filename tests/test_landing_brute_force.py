@@ -49,7 +49,7 @@ def classify(r):
         return "no_city", doc
     if not isinstance(doc.get("list"), list):
         return "no_list", doc
-    if _int(city.get("id")) is None:
+    if city.get("id") is None:
         return "no_city_id", doc
     if city.get("name") is None:
         return "no_city_name", doc
