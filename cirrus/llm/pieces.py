@@ -27,7 +27,7 @@ from cirrus.llm.texts import Numbering, documents, slices, spans
 
 SPACE = "▁"  # stands for a space in pieces
 # Words whose pieces a worker keeps; beyond that it starts again.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 # Distinct words whose suffixes are sorted together.
 BATCH_WORDS = 100_000
 # A word with the spaces in front of it: no piece has a space behind another sign.
@@ -221,14 +221,16 @@ def decode(ids: np.ndarray, counts: np.ndarray, pieces: Pieces) -> list[str]:
     return [data[upto[e - n] + 1 : upto[e]].decode("utf-8", "replace") for e, n in zip(ends.tolist(), counts.tolist())]
 
 
-def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``docs`` with ``piece_ids`` of the whole ``text`` and ``restored``: whether decoding them gives the text back.
+def encode_pieces(docs: DataFrame, pieces: Pieces, check: bool = True) -> DataFrame:
+    """``docs`` with ``piece_ids`` of the whole ``text`` and, to ``check`` them, ``restored``: whether decoding gives the text back.
 
     A NULL or empty text has no pieces and counts as restored. A text that holds
     the sign U+2581 itself is not restored, since pieces write spaces with it.
-    Other columns are returned as they are; columns of those two names are replaced.
+    Other columns are returned as they are; columns of the added names are replaced.
     """
-    kept = docs.drop("piece_ids", "restored")
+    added = [T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())][: 1 + check]
+    names = [f.name for f in added]
+    kept = docs.drop(*names)
     # A Python worker keeps the broadcast object, and with it the words it has met, from task to task.
     shared = docs.sparkSession.sparkContext.broadcast(WordPieces(pieces))
 
@@ -237,11 +239,11 @@ def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids, counts = words.encode(texts)
-            restored = [a == b for a, b in zip(texts, decode(ids, counts, words.pieces))]
-            lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists, pa.array(restored)], names=[*batch.schema.names, "piece_ids", "restored"])
+            found = [pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), pa.array(ids, pa.int32()))]
+            if check:
+                found.append(pa.array([a == b for a, b in zip(texts, decode(ids, counts, words.pieces))], pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, *names])
 
-    added = [T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]
     return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, *added]))
 
 
