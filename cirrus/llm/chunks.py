@@ -57,8 +57,7 @@ class ChunkNumbers:
         follows = np.ones(len(pieces), bool)
         follows[leads] = False
         rest = pieces.filter(pa.array(follows)).dictionary_encode()
-        names = rest.dictionary.to_pylist()
-        numbers = np.fromiter(map(self.numbers.__getitem__, names), np.int64, len(names))
+        numbers = self.numbers.of_distinct(rest.dictionary.to_pylist())
         found[spans(starts[plain] + 1, counts[plain] - 1)] = numbers[rest.indices.to_numpy()]
         for i, names in others.items():
             found[starts[i] : starts[i] + counts[i]] = [self.numbers[n] for n in names]

@@ -59,6 +59,18 @@ class Numbering(dict):
         super().__init__()
         self.names: list[str] = []
 
+    def of_distinct(self, names: list[str]) -> np.ndarray:
+        """The numbers of ``names``, none of which occurs twice."""
+        found = list(map(self.get, names))
+        fresh = [i for i, number in enumerate(found) if number is None]
+        added = [names[i] for i in fresh]
+        numbers = range(len(self.names), len(self.names) + len(added))
+        self.update(zip(added, numbers))
+        self.names += added
+        for i, number in zip(fresh, numbers):
+            found[i] = number
+        return np.array(found, np.int64)
+
     def __missing__(self, name: str) -> int:
         number = len(self.names)
         self.names.append(name)
