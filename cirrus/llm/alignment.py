@@ -12,6 +12,7 @@ and each distinct chunk of a few megabytes of text is aligned once.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +36,15 @@ from cirrus.llm.texts import documents, slices, spans, write_blocks
 from cirrus.llm.token_counts import byte_letters
 from cirrus.session import run_folder
 
-# A space at which a text can be cut, and one that makes other cuts than at every space necessary.
+# A space at which a text can be cut, and one that makes other cuts than at every space necessary (RE2).
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
-_RUN = re.compile(r"\A | (?=\s|\Z)")
+_RUN = r"^ | $| [\s\v\x1c-\x1f\x85\p{Z}]"
 # Bytes of text aligned at once: its tokens, pairs and groups take about eighty times as much memory.
 SLICE_BYTES = 4 << 20
+# How the byte-level vocabulary cuts texts before merging.
+_PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Characters up to which tiktoken, which is faster, encodes a text in place of the tokenizers library.
+SHORT_TEXT = 10_000
 # Chunks that the vocabularies get as one text.
 JOINED_CHUNKS = 256
 # Pairs under one hash function, whose counts are sent to every worker at once.
@@ -67,15 +73,29 @@ class Vocabularies:
             for i in range(b.get_piece_size())
         ]
         self.spelled = spelled_a, spelled_b
+        special = {t.content for t in a.get_added_tokens_decoder().values()}
+        self.ranks = {spelled_a[i]: i for token, i in entries.items() if token not in special}
+        model = json.loads(a.to_str())["model"]
+        merged = [entries["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        # Ids serve as ranks if later merges have larger ids than earlier ones, and single bytes the smallest.
+        self.ranked = merged == sorted(merged) and max(i for s, i in self.ranks.items() if len(s) == 1) < merged[0]
+        self.fast: tiktoken.Encoding | None = None
         self.lengths = tuple(np.array(list(map(len, s)), np.int64) for s in self.spelled)
 
+    def _encode_a(self, texts: list[str]) -> Iterator[list[int]]:
+        """Ids of A for each text; strings of special tokens are plain text."""
+        if self.ranked and max(map(len, texts)) <= SHORT_TEXT:
+            if self.fast is None:  # made in the worker, which cannot receive it
+                self.fast = tiktoken.Encoding("vocabulary", pat_str=_PRE_TOKENS, mergeable_ranks=self.ranks, special_tokens={})
+            return map(self.fast.encode_ordinary, texts)
+        self.a.encode_special_tokens = True  # not kept when a worker receives the tokenizer
+        return (e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False))
+
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of both for a space and each text; none where one of them does not give the bytes back."""
-        self.a.encode_special_tokens = True  # not kept when a worker receives the tokenizer
-        for at in range(0, len(texts), 64):  # what the tokenizer returns is much larger than the ids
+        for at in range(0, len(texts), 64):  # what the libraries return is much larger than the ids
             part = texts[at : at + 64]
-            found = self.a.encode_batch_fast([" " + t for t in part], add_special_tokens=False)
-            for text, a, b in zip(part, (e.ids for e in found), self.b.encode(part, num_threads=1)):
+            for text, a, b in zip(part, self._encode_a([" " + t for t in part]), self.b.encode(part, num_threads=1)):
                 want = b" " + text.encode()
                 same = all(b"".join(map(s.__getitem__, ids)) == want for s, ids in zip(self.spelled, (a, b)))
                 yield (a, b) if same else ([], [])
@@ -83,7 +103,7 @@ class Vocabularies:
 
 def _cut(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct chunks of all texts, each without the space in front, their numbers text by text, and how many each text has."""
-    runs = {i for i, t in enumerate(texts) if t and _RUN.search(t)}
+    runs = set(np.flatnonzero(pc.match_substring_regex(pa.array(texts, pa.large_string()), _RUN).to_numpy(zero_copy_only=False)).tolist())
     plain = [i for i, t in enumerate(texts) if t and i not in runs]
     others = {i: [c[k == 0 :] for k, c in enumerate(_CUT.split(" " + texts[i]))] for i in sorted(runs)}
     cut = pc.split_pattern(pa.array([texts[i] for i in plain], pa.large_string()), " ")
