@@ -255,16 +255,8 @@ def etl_run(spark: SparkSession, data_dir: str, batch_id: str | None = None) ->
     a run without rows leaves the table as it was.
     """
     batch_id = batch_id or _latest_landing_batch(spark, data_dir)
-    landing = _landing(spark, data_dir).filter(F.col("batch_id") == F.lit(batch_id))
-    manifest = _manifest(spark, data_dir)
     table, work = _adopt_table(spark, data_dir, "etl_run")
-    order = etl.load_order(manifest).filter(F.col("batch_id") == F.lit(batch_id)).withColumn(
-        "path", F.lit("landing/")
-    ).withColumn("load_order", F.lit(1))
-    etl.apply_runs(spark, table, landing, None, order, work)
-    decoded = spark.read.schema(L.decoded_rows(landing).schema).parquet(f"{work}/decoded")
-    audit = etl.run_counts(landing, manifest, _stored(spark, data_dir), decoded=decoded)
-    audit.write.mode("overwrite").parquet(f"{work}/audit")
+    etl.load_run(spark, table, _landing(spark, data_dir), _manifest(spark, data_dir), batch_id, f"{work}/run", f"{work}/audit")
     return table.read()
 
 

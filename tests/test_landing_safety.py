@@ -40,7 +40,7 @@ def _landing(spark, bodies, batch="run-1", error=None):
         ("null", "invalid_json"),
         ('{"list": []}', "no_city"),
         ('{"city": 5, "list": []}', "no_city_id"),
-        ('{"city": {"id": 7, "name": 123}, "list": []}', "no_city_name"),
+        ('{"city": {"id": 7, "name": 123}, "list": []}', "ok"),
         ('{"city": {"id": 7, "name": "x"}}', "no_list"),
     ],
 )

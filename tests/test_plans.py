@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cirrus.operators import audits, views
-from cirrus.plans import etl
+from cirrus.plans import etl, jobs
 from cirrus.plans.table import ForecastTable
 from cirrus.sources import landing as L
 from cirrus.sources.tables import read_table
@@ -26,6 +26,11 @@ def test_views_prune_day_partitions_and_columns(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(forecast_date" in plan and "TakeOrderedAndProject" in plan
 
 
+def test_published_view_reads_only_days_from_the_cutoff_on(spark, sf001):
+    plan = _plan(jobs.daily_avg_temperature_view(spark, sf001, "2026-04-13 18:00:00"))
+    assert "PartitionFilters: [isnotnull(forecast_date" in plan and "(forecast_date#" in plan.split("PartitionFilters")[1].split("\n")[0]
+
+
 def test_each_body_is_parsed_once(spark, sf001):
     landing = read_table(spark, sf001, "fetch_landing")
     assert _plan(L.flatten_items(landing)).count('concat({"body":') == 1
