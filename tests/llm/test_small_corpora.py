@@ -128,8 +128,8 @@ def _groups(texts, width=5, percent=80):
 def test_near_copies_equal_pairwise_comparison(spark, odd, empty, tmp_path):
     rng = random.Random(4)
     texts = list(ODD)
-    for _ in range(12):
-        words = [rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(rng.randint(3, 90))]
+    for size in [*(rng.randint(3, 90) for _ in range(12)), 500, 900]:
+        words = [rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(size)]
         for _ in range(rng.randint(1, 9)):  # made-up copies, each further from the first
             if rng.random() < 0.7:
                 words[rng.randrange(len(words))] = "new"
