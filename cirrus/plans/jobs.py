@@ -351,6 +351,19 @@ def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def day_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the staged batches, then pack the small files this leaves; report files per day before and after."""
+    updates = _updates(spark, data_dir)
+    order = etl.load_order(_manifest(spark, data_dir), updates).withColumn("path", F.lit("staging/"))
+    table, work = _adopt_table(spark, data_dir, "day_file_compaction")
+    etl.apply_runs(spark, table, None, updates, order, work)
+    table.day_files().write.parquet(f"{work}/files_before")
+    table.compact(f"{work}/compaction")
+    before = spark.read.parquet(f"{work}/files_before").select(F.col("forecast_date").alias("day"), F.col("n_files").alias("files_before"))
+    after = table.day_files().withColumnRenamed("n_files", "files_after")
+    return after.join(before, F.col("forecast_date").eqNullSafe(F.col("day"))).select("forecast_date", "n_rows", "files_before", "files_after")
+
+
 def dedupe_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the table to one row per key, rewriting only the days that held repeated keys.
 

@@ -163,6 +163,41 @@ class ForecastTable:
             .parquet(self.path)
         )
 
+    def day_files(self) -> DataFrame:
+        """Rows, data files and their bytes per stored day; reads no column of the rows."""
+        files = self.read_with_days().groupBy(PARTITION_COLUMN, "_metadata.file_path", "_metadata.file_size").agg(F.count("*").alias("n"))
+        return files.groupBy(PARTITION_COLUMN).agg(
+            F.sum("n").alias("n_rows"), F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes")
+        )
+
+    def compact(self, work_dir: str, file_bytes: int = 128 << 20) -> None:
+        """Rewrite the days that have more files than their bytes fill, so that none has more than it needs.
+
+        A day's cities are dealt out to its files. Other days keep their files.
+        The rows are saved under ``work_dir`` first; after a failure they can be
+        published from ``packed`` there.
+        """
+        configure_writes(self.spark)
+        day = F.coalesce(F.unix_date(PARTITION_COLUMN), F.lit(-(1 << 31)))  # a number for rows without a day, too
+        needed = F.ceil(F.col("n_bytes") / file_bytes).cast("int")
+        found = self.day_files().filter(F.col("n_files") > needed).select(day.alias("day"), needed.alias("files")).collect()
+        if not found:
+            return
+        saved = f"{work_dir.rstrip('/')}/packed"
+        chosen = self.read_with_days().filter(day.isin([r["day"] for r in found]))
+        chosen.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(saved)
+        files = self.spark.createDataFrame(found, "day int, files int")  # a row per day of the calendar
+        rows = self.spark.read.schema(STORED_SCHEMA).parquet(saved).withColumn("day", day).join(F.broadcast(files), "day")
+        dealt = rows.repartition(sum(r["files"] for r in found), "day", F.pmod(F.xxhash64("city_id"), "files"))
+        (
+            dealt.select(*TABLE_COLUMNS, PARTITION_COLUMN)
+            .sortWithinPartitions(PARTITION_COLUMN, "city_id", "forecast_timestamp")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION_COLUMN)
+            .parquet(self.path)
+        )
+
 
 # ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
 

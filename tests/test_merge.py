@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from cirrus.operators.merge import fold_batches, merge_counts
-from cirrus.plans.table import ForecastTable
+from cirrus.plans.table import ForecastTable, with_partition
 from cirrus.schemas import OPTIONAL_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA
 
 T = dt.datetime(2026, 4, 13)
@@ -148,6 +148,23 @@ def test_table_upsert_rewrites_only_touched_days(spark, tmp_path):
     assert sorted(r.temperature_celsius for r in table.read().collect()) == temps
 
 
+def test_compaction_packs_only_days_with_too_many_files(spark, tmp_path):
+    table = ForecastTable(spark, str(tmp_path / "t"))
+    rows = [row(city, h, 10.0 + city) for city in range(12) for h in (0, 3, None)]
+    table.overwrite(spark.createDataFrame([*rows[:3], row(1, 48, 5.0)], TABLE_SCHEMA).coalesce(1))
+    for part in (rows[3:20], rows[20:]):  # made-up small files, as upserts leave them
+        with_partition(spark.createDataFrame(part, TABLE_SCHEMA)).coalesce(2).write.mode("append").partitionBy("forecast_date").parquet(table.path)
+    before, single = sorted(table.read().collect(), key=str), list((tmp_path / "t" / "forecast_date=2026-04-15").iterdir())
+
+    table.compact(str(tmp_path / "work"))
+    assert sorted(table.read().collect(), key=str) == before
+    assert {r["n_files"] for r in table.day_files().collect()} == {1}
+    assert sorted(single) == sorted((tmp_path / "t" / "forecast_date=2026-04-15").iterdir())
+    packed = sorted((tmp_path / "t").rglob("*.parquet"))
+    table.compact(str(tmp_path / "again"))
+    assert sorted((tmp_path / "t").rglob("*.parquet")) == packed
+
+
 def test_empty_batch_leaves_table_untouched(spark, tmp_path):
     table = ForecastTable(spark, str(tmp_path / "t"))
     table.overwrite(spark.createDataFrame([row(1, 0, 10.0)], TABLE_SCHEMA))
