@@ -17,6 +17,7 @@ from cirrus.llm import (
     grammar_files,
     language_id,
     near_copies,
+    passages,
     pieces,
     source_mix,
     text_scores,
@@ -190,34 +191,52 @@ def test_scores_know_the_order_of_words_and_copied_passages(spark, tmp_path):
 
 
 def test_byte_probabilities_sum_to_one():
-    trained = [b"the cat sat", b"the cat ran", b"The dog sat"]
-    keys = [bit_mixing.tally(k) for k in bit_mixing.keys_of(trained)]
-    weights = np.full((bit_mixing.PREDICTORS, bit_mixing.GROUPS), 0.4)
-    following = [b"the cat " + bytes([c]) for c in range(255)] + [b"the cat "]  # the last one ends there
-    at = np.cumsum([len(t) + 1 for t in following]) - 1 - np.array([1] * 255 + [0])
-    known = []
-    for (distinct, counts), asked in zip(keys, bit_mixing.keys_of(following)):
-        own, place = np.unique(asked[at], return_inverse=True)
-        states = bit_mixing.states_of(np.concatenate([distinct, own]), np.concatenate([counts, np.zeros(len(own), int)]))
-        known.append((states[len(distinct) :], place))
-    p = 10 ** bit_mixing.log10_p(known, weights)
-    assert p.sum() == pytest.approx(1, abs=1e-4)
-    assert p[ord("s")] > p[ord("z")] and p[ord("r")] > p[ord("z")]
+    trained = [b"cat ", b"car ", b"dog "]
+    following = [b"ca" + bytes([c]) for c in range(256)]
+    states = []
+    for keys in bit_mixing.keys_of(trained + following):
+        _, counts, place = bit_mixing.tally(keys, np.repeat([5, 2, 9] + [0] * 256, [4] * 3 + [3] * 256))
+        states.append(bit_mixing.states_of(np.unique(keys), counts)[place][12 + 2 :: 3].ravel())
+    states = np.stack(states)
+    odds, gates = bit_mixing.ODDS[states], bit_mixing.gates(states)
+    mixer = bit_mixing.Mixer([0.3] * bit_mixing.PREDICTORS)
+    for _ in range(2):
+        p = 10 ** bit_mixing.log10_p(mixer.odds(odds, gates)).reshape(-1, 8).sum(axis=1)
+        assert p.sum() == pytest.approx(1, abs=1e-4)
+        assert p[ord("t")] > p[ord("r")] > p[ord("g")]
+        before = p[ord("t")]
+        mixer.read(odds, gates, np.repeat(np.arange(256) == ord("t"), 8))
+    assert 10 ** bit_mixing.log10_p(mixer.odds(odds, gates)).reshape(-1, 8).sum(axis=1)[ord("t")] > before
 
 
 def test_many_contexts_stay_apart():
     data = np.random.default_rng(9).integers(97, 123, 400_000, np.uint8).tobytes()  # made-up letters
     want = Counter(data[i - 5 : i + 1] for i in range(5, len(data)))
-    keys, counts = bit_mixing.tally(list(bit_mixing.keys_of([data]))[bit_mixing.ORDERS.index(5)][5:-1])
-    assert len(keys) == len(want) > 1 << 18 and sorted(counts) == sorted(want.values())
+    keys = list(bit_mixing.keys_of([data]))[bit_mixing.ORDERS.index(5)][5:]
+    distinct, counts, _ = bit_mixing.tally(keys, np.ones(len(keys), np.int64))
+    assert len(distinct) == len(want) > 1 << 18 and sorted(counts) == sorted(want.values())
 
 
-def test_contexts_do_not_reach_into_other_texts():
-    alone = [k.tolist() for k in bit_mixing.keys_of([b"b Cd e"])]
-    behind = [k[-7:].tolist() for k in bit_mixing.keys_of([b"some text", b"", b"b Cd e"])]
+def test_contexts_do_not_reach_into_other_tokens():
+    alone = [k.tolist() for k in bit_mixing.keys_of([b"Cat "])]
+    behind = [k[-4:].tolist() for k in bit_mixing.keys_of([b"some ", b" ", b"Cat "])]
     assert alone == behind
 
 
+def test_passages_foretell_what_others_said():
+    keys = np.array([7, 7, 7, 9, 11], np.uint64)
+    told = [b"on the mat ", b"on the mat ", b"on the map ", b"alone ", b"twice "]
+    votes = passages.vote(keys, told, np.array([1, 0, 3, 1, 2]))
+    wrong = 8 * 9 + 8 - (ord("t") ^ ord("p")).bit_length()
+    # A training text has no vote for itself; the held-out second row has none at all.
+    assert votes.tolist() == [[3, 0, wrong, 1], [3, 1, wrong, 1], [2, 1, 88, 0], [0, 0, 0, 0], [1, 0, 48, 0]]
+    at, states = passages.foretold(votes[[4, 0]], np.array([3, 9]), np.array([6, 11]))
+    assert at.tolist() == [*range(3, 9), *range(9, 19)]
+    odds = bit_mixing.ODDS[states]
+    assert (odds[:-1] > 0).all() and (np.diff(odds[:-1, 0]) > 0).sum() >= 14
+    assert odds[-1, wrong % 8] < 0 and (states[-1, wrong % 8 + 1 :] == 0).all()
+
+
 def test_languages_of_held_out_texts(spark, odd, empty):
     rng = random.Random(3)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "end", "ung"]}  # made-up languages
