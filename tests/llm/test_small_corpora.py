@@ -227,14 +227,13 @@ def test_passages_foretell_what_others_said():
     keys = np.array([7, 7, 7, 9, 11], np.uint64)
     told = [b"on the mat ", b"on the mat ", b"on the map ", b"alone ", b"twice "]
     votes = passages.vote(keys, told, np.array([1, 0, 3, 1, 2]))
-    wrong = 8 * 9 + 8 - (ord("t") ^ ord("p")).bit_length()
     # A training text has no vote for itself; the held-out second row has none at all.
-    assert votes.tolist() == [[3, 0, wrong, 1], [3, 1, wrong, 1], [2, 1, 88, 0], [0, 0, 0, 0], [1, 0, 48, 0]]
-    at, states = passages.foretold(votes[[4, 0]], np.array([3, 9]), np.array([6, 11]))
-    assert at.tolist() == [*range(3, 9), *range(9, 19)]
-    odds = bit_mixing.ODDS[states]
-    assert (odds[:-1] > 0).all() and (np.diff(odds[:-1, 0]) > 0).sum() >= 14
-    assert odds[-1, wrong % 8] < 0 and (states[-1, wrong % 8 + 1 :] == 0).all()
+    assert votes.tolist() == [[3, 0, 9, 1], [3, 1, 9, 1], [2, 1, 11, 0], [0, 0, 0, 0], [1, 0, 6, 0]]
+    # "twice on the mat alone " is cut into three passages.
+    begins = np.array([0, 6, 9, 13, 17, 23])
+    token, came, kind = passages.foretold(votes[[4, 0, 3]], np.array([0, 1, 4]), np.array([1, 3, 1]), begins)
+    assert token.tolist() == [0, 1, 2, 3] and came.tolist() == [True, True, True, False]
+    assert (np.diff(kind) >= 0).all() and kind[1] > kind[0]
 
 
 def test_languages_of_held_out_texts(spark, odd, empty):
