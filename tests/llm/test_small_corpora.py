@@ -141,6 +141,16 @@ def test_near_copies_equal_pairwise_comparison(spark, odd, empty, tmp_path):
     assert near_copies.near_copies(empty, str(tmp_path / "b")).count() == 0
 
 
+def test_texts_without_copies_leave_little_on_disk(spark, tmp_path):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)) for _ in range(60)]  # made-up words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = near_copies.near_copies(docs, str(tmp_path)).collect()
+    assert all((r["n_shingles"], r["component_id"]) == (1996, r["doc_id"]) for r in rows)
+    kept = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert kept < sum(map(len, texts)) / 10
+
+
 def test_linked_sets_across_parts_of_a_cluster():
     sets = [np.arange(i, i + 20, dtype=np.uint64) for i in range(0, 12, 2)]  # neighbours share 18 of 22
     keys, parts = np.arange(6), np.array([0, 1, 0, 1, 0, 1])
