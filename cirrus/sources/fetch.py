@@ -25,6 +25,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ TIMEOUT_SECONDS = 15
 MAX_ATTEMPTS = 3
 BACKOFF_SECONDS = (2, 4)
 
+# Cities whose recorded replies a task holds as Python objects at once.
+REPLAYED_CITIES = 64
+
+_LANDING_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp": pa.timestamp("us", "UTC")}
+_LANDING_LAYOUT = pa.schema([(f.name, _LANDING_TYPES[f.dataType.simpleString()]) for f in LANDING_SCHEMA])
 _APPID = re.compile(r"appid=[^& ]*")
 
 Transport = Callable[[str, dict, float], tuple]
@@ -159,11 +165,12 @@ def replay_forecasts(
     first = replies.select("requested_city_id", "reply_id", "status", "body", "error").withColumn("n", order).filter(F.col("n") <= max_attempts)
     told = first.groupBy("requested_city_id").agg(F.array_sort(F.collect_list(F.struct("n", "status", "body", "error"))).alias("replies"))
 
-    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Few replies at a time become Python objects, since a batch can hold thousands of long ones.
+        for few in (batch.slice(at, REPLAYED_CITIES) for batch in batches for at in range(0, batch.num_rows, REPLAYED_CITIES)):
             rows = []
-            for city_id, recorded in zip(pdf["requested_city_id"].tolist(), pdf["replies"]):
-                recorded = [] if recorded is None else list(recorded)
+            for asked in few.to_pylist():
+                city_id, recorded = asked["requested_city_id"], asked["replies"] or []
                 left = iter(recorded)
 
                 def transport(url: str, params: dict, timeout: float) -> tuple[int, str | None]:
@@ -176,7 +183,7 @@ def replay_forecasts(
                 last = recorded[got["attempts"] - 1]["error"] if got["attempts"] <= len(recorded) else None
                 if got["error"] is not None and last:
                     got["error"] = redact(last)
-                rows.append({"requested_city_id": city_id, **got})
-            yield _landing_frame(rows, batch_id, fetched_at)
+                rows.append({"requested_city_id": city_id, **got, "batch_id": batch_id, "fetched_at": fetched_at or dt.datetime.now(dt.timezone.utc)})
+            yield pa.RecordBatch.from_pylist(rows, schema=_LANDING_LAYOUT)
 
-    return cities.join(told, "requested_city_id", "left").select("requested_city_id", "replies").mapInPandas(replay, LANDING_SCHEMA)
+    return cities.join(told, "requested_city_id", "left").select("requested_city_id", "replies").mapInArrow(replay, LANDING_SCHEMA)

@@ -49,3 +49,11 @@ def test_distributed_fetch_lands_one_row_per_city(spark):
     assert sorted(r.requested_city_id for r in rows) == [1, 2, 3, 4, 5]
     bad = [r for r in rows if r.requested_city_id == 3][0]
     assert bad.status == 404 and KEY not in (bad.error or "")
+
+
+def test_replays_hold_few_replies_at_once(spark):
+    n = 2 * fetch.REPLAYED_CITIES + 3
+    cities = spark.range(n).toDF("city_id").coalesce(1)
+    replies = spark.range(n).selectExpr("id requested_city_id", "id reply_id", "200 status", "concat('{\"id\":', id, '}') body", "'' error")
+    rows = fetch.replay_forecasts(cities, replies, "run-1").collect()
+    assert sorted((r.requested_city_id, r.status, r.attempts, r.body) for r in rows) == [(i, 200, 1, f'{{"id":{i}}}') for i in range(n)]
