@@ -200,6 +200,18 @@ def test_scores_know_the_order_of_words_and_copied_passages(spark, tmp_path):
     assert found[100]["score"] > 0.8 * found[101]["score"]
 
 
+def test_every_slice_teaches(spark, tmp_path, monkeypatch):
+    taught = []
+    monkeypatch.setattr(text_scores, "_taught", lambda lessons, mixer: taught.append(lessons.count()) or mixer)
+    docs = spark.range(64, numPartitions=8).selectExpr("id doc_id", "concat('word', id, ' of ', id * 7) text", "false held_out")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that few tokens make several blocks
+    try:
+        text_scores.score_texts(docs, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert taught == [spark.read.parquet(str(tmp_path / "vocabulary" / "blocks")).count()] and taught[0] > 1
+
+
 def test_byte_probabilities_sum_to_one():
     trained = [b"cat ", b"car ", b"dog "]
     following = [b"ca" + bytes([c]) for c in range(256)]
