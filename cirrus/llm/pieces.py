@@ -27,9 +27,11 @@ from cirrus.llm.texts import Numbering, documents, slices, spans
 
 SPACE = "▁"  # stands for a space in pieces
 # Words whose pieces a worker keeps; beyond that it starts again.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
+# Bytes of text that are encoded at once.
+ENCODED_TEXT = 1 << 20
 # Distinct words whose suffixes are sorted together.
-BATCH_WORDS = 100_000
+BATCH_WORDS = 20_000
 # A word with the spaces in front of it: no piece has a space behind another sign.
 _WORD = re.compile(r" +[^ ]*|[^ ]+")
 # Code that follows every word of the joined text; no character has it.
@@ -236,7 +238,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, check: bool = True) -> DataFr
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, size=ENCODED_TEXT):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids, counts = words.encode(texts)
             found = [pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), pa.array(ids, pa.int32()))]

@@ -151,6 +151,29 @@ def test_texts_without_copies_leave_little_on_disk(spark, tmp_path):
     assert kept < sum(map(len, texts)) / 10
 
 
+def test_texts_that_share_passages_form_no_cluster(spark, tmp_path):
+    rng = random.Random(6)
+    passages = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(301)]  # made-up words
+    # Each text shares a passage with the one before it and one with the next.
+    own = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(120)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, f"{passages[i]} {own[i]} {passages[i + 1]}") for i in range(300)], "doc_id long, text string")
+    rows = near_copies.describe(docs, 5, 80, str(tmp_path / "rows"))
+    assert near_copies.meetings(rows, 80, str(tmp_path / "pairs")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_similar_sets_share_a_cell(percent):
+    rng = np.random.default_rng(7)
+    for size in (1, 2, 5, 6, 9, 20, 64, 100, 300, 1000):
+        for _ in range(20):
+            union = rng.permutation(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            both = -(-percent * size // 100)
+            cut = rng.integers(both, size + 1)
+            sets = [np.sort(union[:cut]), np.sort(np.r_[union[:both], union[cut:]])]
+            keys, owner = near_copies.cell_keys(sets, percent)
+            assert set(keys[owner == 0]) & set(keys[owner == 1])
+
+
 def test_linked_sets_across_parts_of_a_cluster():
     sets = [np.arange(i, i + 20, dtype=np.uint64) for i in range(0, 12, 2)]  # neighbours share 18 of 22
     keys, parts = np.arange(6), np.array([0, 1, 0, 1, 0, 1])
