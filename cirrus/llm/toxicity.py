@@ -19,7 +19,7 @@ from math import inf, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,73 +193,118 @@ def _with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(measure, T.StructType([*docs.schema.fields, *[T.StructField(c, T.DoubleType()) for c in EVIDENCE]]))
 
 
-def _curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Slopes and offset of a logistic curve by Newton steps, held back a little so that clean cuts stay finite."""
-    data = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(data.shape[1])
-    hold = np.eye(len(w)) * 0.0003 * weight.sum()
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(data @ w, -30, 30)))
-        slope = data.T @ (weight * (y - p)) - hold @ w
-        bend = (data * (weight * p * (1 - p))[:, None]).T @ data + hold
-        w = w + np.clip(np.linalg.solve(bend, slope), -2, 2)
-    return w
-
+def learn_words(docs: DataFrame, labels: DataFrame, path: str, words: int = 40_000) -> ToxicityModel:
+    """Evidence of words from every document (doc_id, text) that has a label (doc_id, toxic 0/1).
 
-def fit(docs: DataFrame, labels: DataFrame, path: str, documents_per_label: int = 6000, words: int = 40_000, seed: int = 3) -> ToxicityModel:
-    """Learn from at most about ``documents_per_label`` documents (doc_id, text) of each label (doc_id, toxic 0/1).
-
-    The sample is kept under ``path``. The letter model learns from its ``words``
-    most frequent words. Rows with NULLs are left out; without documents of both
-    labels every document gets the same score.
+    The counts of all words are kept under ``path``. The letter model learns from
+    the ``words`` most frequent ones. Rows with NULLs are left out.
     """
     spark = docs.sparkSession
-    labels = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("toxic") == 1, documents_per_label / max(1, sizes.get(1, 0))).otherwise(documents_per_label / max(1, sizes.get(0, 0)))
-    chosen = labels.filter(draw < share)  # bounded by documents_per_label
-    docs.filter(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").write.parquet(path)
-    sample = spark.read.parquet(path)
-    taken = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-
+    # Both sides grow with the corpus, so they are dealt by id; a text's different words take far less than the text.
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    per_word = sample.select("toxic", F.explode(found).alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
+    told = docs.filter(F.col("text").isNotNull()).select("doc_id", F.array_join(found, " ").alias("words"))
+    labelled = told.join(_known(labels).hint("merge"), "doc_id")
+    # Every document also has the word '', whose counts are those of the documents.
+    each = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.concat("words", F.lit(" ")), " "))).alias("word"))
+    each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).write.parquet(path)
+    counts = spark.read.schema("word string, toxic long, all long").parquet(path)
+    per_word = counts.filter("word <> ''")
+    total = counts.filter("word = ''").first()
+    n_toxic, n_clean = (total["toxic"], total["all"] - total["toxic"]) if total else (0, 0)
+
     frequent = per_word.orderBy(F.desc("all"), "word").limit(words).collect()
     model = ToxicityModel(Letters({r["word"]: r["all"] for r in frequent}), {})
-    if len(taken) < 2:
-        model.offset = 5.0 if taken.get(1) else -5.0
+    if not n_toxic or not n_clean:
+        model.offset = 5.0 if n_toxic else -5.0
         return model
     parts = F.array(F.concat("word", F.lit("\n")), *[F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in PREFIXES])
     per_part = per_word.select(F.explode(parts).alias("part"), "toxic", "all").filter(F.col("part").isNotNull())
     # Thirty imagined cases, as toxic as all documents, keep rare parts near no evidence.
-    toxic_share = taken[1] / (taken[0] + taken[1])
+    toxic_share = n_toxic / (n_toxic + n_clean)
     toxic, clean = F.sum("toxic") + 30 * toxic_share, F.sum("all") - F.sum("toxic") + 30 * (1 - toxic_share)
-    ratio = F.log(toxic / clean) - log(taken[1] / taken[0])
+    ratio = F.log(toxic / clean) - log(n_toxic / n_clean)
     telling = per_part.groupBy("part").agg(ratio.alias("ratio")).filter(F.col("ratio") > 1)
-    model.evidence = {r["part"]: r["ratio"] for r in telling.collect()}  # far fewer than the sample's words
-    rows = _with_evidence(sample, model).select("toxic", *EVIDENCE).collect()
-    toxic, evidence = np.array([r["toxic"] for r in rows]), np.array([[r[c] for c in EVIDENCE] for r in rows])
-    *slopes, model.offset = _curve(evidence, toxic, np.where(toxic == 1, sizes[1] / taken[1], sizes[0] / taken[0])).tolist()
+    model.evidence = {r["part"]: r["ratio"] for r in telling.collect()}  # far fewer than all words
+    return model
+
+
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+
+
+def measure(docs: DataFrame, model: ToxicityModel, path: str) -> DataFrame:
+    """The evidence in every document (doc_id, text), worked out once and kept under ``path``."""
+    found = _with_evidence(docs.select("doc_id", "text"), model).drop("text")
+    found.write.parquet(path)
+    return docs.sparkSession.read.schema(found.schema).parquet(path)
+
+
+def learn_curve(model: ToxicityModel, measured: DataFrame, labels: DataFrame, path: str) -> None:
+    """Fit the model's logistic curve to all ``measured`` documents that have a label, by Newton steps.
+
+    Each step sums over the different cases, kept under ``path``. The slopes are
+    held back a little, so that clean cuts stay finite.
+    """
+    if not model.evidence:
+        return
+    cases = measured.join(_known(labels), "doc_id").groupBy("toxic", *EVIDENCE).agg(F.count("*").alias("n"))
+    cases.write.parquet(path)
+    cases = measured.sparkSession.read.schema(cases.schema).parquet(path)
+    data = [*map(F.col, EVIDENCE), F.lit(1.0)]
+    pairs = [(i, j) for i in range(len(data)) for j in range(i + 1)]
+    hold = np.eye(len(data)) * 0.0003 * cases.agg(F.sum("n")).first()[0]
+    w = np.zeros(len(data))
+    for _ in range(30):
+        told = sum((x * float(v) for x, v in zip(data, w)), F.lit(0.0))
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), told))))
+        at = cases.withColumn("p", p)
+        off, spread = F.col("n") * (F.col("toxic") - F.col("p")), F.col("n") * F.col("p") * (1 - F.col("p"))
+        sums = np.array(at.agg(*[F.sum(off * x) for x in data], *[F.sum(spread * data[i] * data[j]) for i, j in pairs]).first())
+        bend = np.zeros((len(data), len(data)))
+        for (i, j), value in zip(pairs, sums[len(data) :]):
+            bend[i, j] = bend[j, i] = value
+        step = np.clip(np.linalg.solve(bend + hold, sums[: len(data)] - hold @ w), -2, 2)
+        w = w + step
+        if np.abs(step).max() < 1e-9:
+            break
+    *slopes, model.offset = w.tolist()
     model.slopes = tuple(slopes)
+
+
+def fit(docs: DataFrame, labels: DataFrame, path: str) -> ToxicityModel:
+    """Learn from every document (doc_id, text) that has a label (doc_id, toxic 0/1).
+
+    What is counted and measured is kept under ``path``. Without documents of both
+    labels every document gets the same score.
+    """
+    model = learn_words(docs, labels, f"{path}/words")
+    labelled = docs.filter(F.col("text").isNotNull()).join(_known(labels), "doc_id", "left_semi")
+    learn_curve(model, measure(labelled, model, f"{path}/evidence"), labels, f"{path}/cases")
     return model
 
 
+def likelihood(model: ToxicityModel) -> Column:
+    """How likely a text with the measured evidence is toxic."""
+    total = sum((F.col(c) * slope for c, slope in zip(EVIDENCE, model.slopes)), F.lit(model.offset))
+    return 1 / (1 + F.exp(-total))
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, how likely the whole ``text`` is toxic; a NULL text scores as one without words.
 
     Other columns are returned as they are; a column of that name is replaced.
     """
-    total = sum((F.col(c) * slope for c, slope in zip(EVIDENCE, model.slopes)), F.lit(model.offset))
-    return _with_evidence(docs.drop("score", *EVIDENCE), model).withColumn("score", 1 / (1 + F.exp(-total))).drop(*EVIDENCE)
+    return _with_evidence(docs.drop("score", *EVIDENCE), model).withColumn("score", likelihood(model)).drop(*EVIDENCE)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out fifth."""
     docs = documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~in_fold(F.col("doc_id"), 5, 0))
-    model = fit(docs, labels, f"{run_folder(spark, 'toxicity')}/sample")
-    scored = score(docs.select("doc_id", "text"), model)
-    return scored.select(
+    path = run_folder(spark, "toxicity")
+    model = learn_words(docs, labels, f"{path}/words")
+    measured = measure(docs, model, f"{path}/evidence")  # of labelled and other documents at once
+    learn_curve(model, measured, labels, f"{path}/cases")
+    return measured.withColumn("score", likelihood(model)).select(
         "doc_id", in_fold(F.col("doc_id"), 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -4,7 +4,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pytest
@@ -310,6 +310,16 @@ def test_toxic_words_are_seen_through_disguise(spark, odd, empty, tmp_path):
     assert all(r["score"] < 0.5 for r in toxicity.score(odd, none).collect())
 
 
+def test_every_label_counts_as_evidence(spark, tmp_path):
+    # Made-up vocabulary: 450 of 900 toxic and 90 of 8,100 clean documents have the marked word.
+    rows = [(i, "river grumpo" if i % 20 == 0 or i % 100 == 1 else "river", int(i % 10 == 0)) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    marked = [sum(1 for _, text, toxic in rows if "grumpo" in text and toxic == t) for t in (0, 1)]
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), str(tmp_path / "all"))
+    expected = log((marked[1] + 30 * 0.1) / (marked[0] + 30 * 0.9)) - log(900 / 8100)
+    assert model.evidence["grumpo\n"] == pytest.approx(expected, abs=1e-9)
+
+
 def test_search_equals_full_comparison(spark, tmp_path):
     rng = np.random.default_rng(6)
     vectors = rng.integers(-2, 3, (90, 5)) / 4
