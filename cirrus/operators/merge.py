@@ -15,13 +15,14 @@ all of them instead of once per batch. A key holds at most one row per source
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.operators.dedupe import latest_per_key, null_key_rows, without_null_keys
-from cirrus.schemas import KEY_COLUMNS, OPTIONAL_COLUMNS, TABLE_COLUMNS
+from cirrus.functions import utc_date
+from cirrus.operators.dedupe import null_key_rows, without_null_keys
+from cirrus.schemas import KEY_COLUMNS, OPTIONAL_COLUMNS, PARTITION_COLUMN, TABLE_COLUMNS
 
 
 def presence_columns(optional: Sequence[str] = OPTIONAL_COLUMNS) -> list[str]:
@@ -37,33 +38,39 @@ def with_all_present(df: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS)
     return out
 
 
-def fold_state(current: DataFrame, batches: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:
-    """Every source row of the fold with what it keeps.
+def fold_state(
+    current: DataFrame,
+    batches: DataFrame,
+    optional: Sequence[str] = OPTIONAL_COLUMNS,
+    deal: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The rows of the fold with what it keeps.
 
     Returns the table columns (optional columns already carried over for the
     rows that win), ``load_order`` (0 for stored rows), ``_first`` (the first
     source holding the key) and ``_keep`` (the row is in the resulting table).
+    Stored rows that are replaced are left out.
 
-    Stored rows of keys no batch touches pass through unchanged (an anti-join,
-    copies and NULL keys included). Stored copies of a touched key are first
-    collapsed to the row the dedupe rule keeps (a grouped maximum, combined
-    map-side), so the per-key window holds one stored row plus one row per
-    batch, however many copies a key has.
+    Stored rows of keys no batch touches stay as they are, copies included; of
+    a touched key's stored copies the one that the dedupe rule keeps counts.
+    Rows with a NULL key pass by. Stored and staged rows meet in one exchange;
+    ``deal`` (given all rows with their UTC day, and the stored ones) may
+    partition them by day and city for it.
     """
     cols = list(TABLE_COLUMNS)
     flags = presence_columns(optional)
     staged = without_null_keys(with_all_present(batches, optional)).select(
         *cols, F.col("load_order").cast("int").alias("load_order"), *[F.coalesce(F.col(f), F.lit(True)).alias(f) for f in flags]
     )
-    touched = staged.select(*KEY_COLUMNS).distinct()
-    untouched = current.join(touched, list(KEY_COLUMNS), "left_anti").select(
-        *cols, F.lit(0).alias("load_order"), F.lit(0).alias("_first"), F.lit(True).alias("_keep")
-    )
-    stored_best = latest_per_key(without_null_keys(current).join(touched, list(KEY_COLUMNS), "left_semi").select(*cols))
-    cur = stored_best.select(*cols, F.lit(0).alias("load_order"), *[F.lit(True).alias(f) for f in flags])
-    union = cur.unionByName(staged)
-    by_key = Window.partitionBy(*KEY_COLUMNS)
-    ranked = Window.partitionBy(*KEY_COLUMNS).orderBy("load_order", "load_timestamp", *cols)
+    unkeyed = null_key_rows(current).select(*cols, F.lit(0).alias("load_order"), F.lit(0).alias("_first"), F.lit(True).alias("_keep"))
+    keyed = without_null_keys(current).select(*cols)
+    union = keyed.select(*cols, F.lit(0).alias("load_order"), *[F.lit(True).alias(f) for f in flags]).unionByName(staged)
+    # The day follows from the key; named among the keys, it lets rows stay where they were dealt by day.
+    union = union.withColumn(PARTITION_COLUMN, utc_date(F.col("forecast_timestamp")))
+    if deal is not None:
+        union = deal(union, keyed)
+    by_key = Window.partitionBy(PARTITION_COLUMN, *KEY_COLUMNS)
+    ranked = by_key.orderBy("load_order", "load_timestamp", *cols)
     u = union.withColumn("_rn", F.row_number().over(ranked))
     # Ordering columns first, then every per-key aggregate in one projection, so they share one window pass.
     u = u.select(*[F.when(F.col(f), F.col("_rn")).alias(f"_o_{c}") for c, f in zip(optional, flags)], *u.columns)
@@ -71,12 +78,13 @@ def fold_state(current: DataFrame, batches: DataFrame, optional: Sequence[str] =
         *u.columns,
         F.max("_rn").over(by_key).alias("_last_rn"),
         F.min("load_order").over(by_key).alias("_first"),
+        F.max("load_order").over(by_key).alias("_last"),
         *[F.max_by(F.col(c), F.col(f"_o_{c}")).over(by_key).alias(f"_v_{c}") for c in optional],
     )
-    winner = F.col("_rn") == F.col("_last_rn")
+    winner = (F.col("_rn") == F.col("_last_rn")) & (F.col("_last") > 0)
     out = [F.when(winner, F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c) if c in optional else F.col(c) for c in cols]
-    folded = u.select(*out, "load_order", "_first", winner.alias("_keep"))
-    return untouched.unionByName(folded)
+    folded = u.select(*out, "load_order", "_first", (winner | (F.col("_last") == 0)).alias("_keep"))
+    return unkeyed.unionByName(folded.filter(F.col("_keep") | (F.col("load_order") > 0)))
 
 
 def fold_batches(current: DataFrame, batches: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:

@@ -182,7 +182,8 @@ def stage_runs(landing: DataFrame | None, updates: DataFrame | None, order: Data
     for r, f in zip(rows[1:], flags[1:]):
         all_rows, all_flags = all_rows.unionByName(r), all_flags.unionByName(f)
     staged = write_staging(stage_batches(all_rows), f"{work_dir}/staging")
-    return staged.join(all_flags, "batch_id", "left").join(order.select("batch_id", "load_order"), "batch_id")
+    # One row per run on the other side of both joins.
+    return staged.join(F.broadcast(all_flags), "batch_id", "left").join(F.broadcast(order.select("batch_id", "load_order")), "batch_id")
 
 
 def apply_runs(
@@ -227,7 +228,7 @@ def load_run(
     transformed.write.parquet(f"{work_dir}/transformed")
     transformed = spark.read.schema(transformed.schema).parquet(f"{work_dir}/transformed")
     staged = write_staging(stage_batches(transformed), f"{work_dir}/staging")
-    batches = staged.join(run_field_presence(run, items), "batch_id", "left").withColumn("load_order", F.lit(1))
+    batches = staged.join(F.broadcast(run_field_presence(run, items)), "batch_id", "left").withColumn("load_order", F.lit(1))
     order = manifest_times(manifest.filter(F.col("batch_id") == batch_id)).withColumn("load_order", F.lit(1))
     report = table.upsert(batches, order.select("batch_id", "load_order"), work_dir)
 

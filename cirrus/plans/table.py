@@ -41,24 +41,32 @@ def with_partition(df: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
     return df.select(*described, *extra, day)
 
 
-def laid_out(df: DataFrame) -> DataFrame:
-    """Range-partition by (day, city) and sort by city within, ready for a day-partitioned write.
+def by_day_and_city(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Range-partition by (day, city).
 
     Range partitioning splits a large day over several tasks and packs small
     days together, so files follow the data, not a fixed count. It samples its
     input first, so it is applied to materialised rows (a scan), never to an
-    expensive plan such as a merge. There are at least as many writing tasks
-    as the scan has splits, so the task count grows with the data.
+    expensive plan such as a merge. There are at least as many tasks as the
+    ``scan`` that most rows come from has splits, so their count grows with the data.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
-        n = max(n, df.rdd.getNumPartitions())
+        n = max(n, (df if scan is None else scan).rdd.getNumPartitions())
     except Exception:
         pass
-    return df.repartitionByRange(n, PARTITION_COLUMN, "city_id").sortWithinPartitions(
-        PARTITION_COLUMN, "city_id", "forecast_timestamp"
-    )
+    return df.repartitionByRange(n, PARTITION_COLUMN, "city_id")
+
+
+def in_order(df: DataFrame) -> DataFrame:
+    """Sort by day, then city, inside each partition, ready for a day-partitioned write."""
+    return df.sortWithinPartitions(PARTITION_COLUMN, "city_id", "forecast_timestamp")
+
+
+def laid_out(df: DataFrame) -> DataFrame:
+    """Range-partition materialised rows by (day, city) and sort them within."""
+    return in_order(by_day_and_city(df))
 
 
 @dataclass
@@ -141,7 +149,8 @@ class ForecastTable:
         # The fold state (every source row with what the fold keeps) is saved once; the counts and the
         # published days are both read from it, and it can be published again after a failure.
         state_path = f"{work}/merged"
-        state = fold_state(current_days, batches)
+        # Rows are dealt by day and city before the fold, so neither it nor publishing exchanges them again.
+        state = fold_state(current_days, batches, deal=by_day_and_city)
         extra = ["load_order", "_first", "_keep"]
         with_partition(state, extra).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(state_path)
         saved = self.spark.read.parquet(state_path)
@@ -152,11 +161,13 @@ class ForecastTable:
     def publish(self, merged_path: str) -> None:
         """Replace the days present under ``merged_path`` by its kept rows; other days keep their files."""
         saved = self.spark.read.parquet(merged_path)
-        if "_keep" in saved.columns:
-            saved = saved.filter(F.col("_keep"))
         rows = saved.select(*TABLE_COLUMNS, PARTITION_COLUMN)
+        if "_keep" in saved.columns:  # saved by an upsert, dealt by day and city already
+            rows = in_order(saved.filter(F.col("_keep")).select(*rows.columns))
+        else:
+            rows = laid_out(rows)
         (
-            laid_out(rows)
+            rows
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
