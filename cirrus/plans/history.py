@@ -2,8 +2,8 @@
 
 The history is a table partitioned by UTC forecast day. A key's last revision
 holds the values that the stored table has now, so a later run needs no more
-than the last revisions of the keys it brings: rows that differ become new
-revisions, and only the days they lie in are rewritten.
+than the last revisions on the days it brings: rows that differ become new
+revisions, and only those days are rewritten.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from cirrus.functions import nan_to_null, utc_date
 from cirrus.operators.dedupe import latest_per_key, without_null_keys
 from cirrus.operators.merge import with_all_present
-from cirrus.plans.table import configure_writes, laid_out
+from cirrus.plans.table import by_day_and_city, configure_writes, in_order
 from cirrus.schemas import KEY_COLUMNS, OPTIONAL_COLUMNS, PARTITION_COLUMN, TABLE_SCHEMA
 
 # A forecast is revised when one of these changes.
@@ -41,20 +41,23 @@ def revise(last: DataFrame, batches: DataFrame) -> DataFrame:
 
     A batch row that lacks a whole column (``has_*`` is false) keeps the value that
     the key had. Windows run per key, over one row for each run that brings it.
+    All rows are dealt by day and city once, and stay so.
     """
     staged = without_null_keys(with_all_present(batches)).select(
         *KEY_COLUMNS, F.col("load_order").cast("int").alias("load_order"), F.lit(0).alias("revision"), F.col("load_timestamp").alias("valid_from"),
         "city_name", *VALUE_COLUMNS, *[F.coalesce(F.col(f"has_{c}"), F.lit(True)).alias(f"has_{c}") for c in OPTIONAL_COLUMNS],
     )
     before = with_all_present(last.drop("valid_to").withColumn("load_order", F.lit(0)))
-    by_load = Window.partitionBy(*KEY_COLUMNS).orderBy("load_order")
+    # The day follows from the key; named among the keys, it lets rows stay where they were dealt by day.
+    union = by_day_and_city(before.unionByName(staged).withColumn(PARTITION_COLUMN, utc_date(F.col("forecast_timestamp"))), last)
+    by_load = Window.partitionBy(PARTITION_COLUMN, *KEY_COLUMNS).orderBy("load_order")
     so_far = by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def held(c: str):
         """The column as the table holds it after the row's run; inside a struct a NULL is a value too."""
         return F.last(F.when(F.col(f"has_{c}"), F.struct(c)), ignorenulls=True).over(so_far)[c].alias(c) if c in OPTIONAL_COLUMNS else F.col(c)
 
-    states = before.unionByName(staged).select(*KEY_COLUMNS, "load_order", "revision", "valid_from", "city_name", *[held(c) for c in VALUE_COLUMNS])
+    states = union.select(PARTITION_COLUMN, *KEY_COLUMNS, "load_order", "revision", "valid_from", "city_name", *[held(c) for c in VALUE_COLUMNS])
     values = F.struct(*VALUE_COLUMNS)
     changed = (F.row_number().over(by_load) == 1) | ~values.eqNullSafe(F.lag(values).over(by_load))
     revisions = states.withColumn("changed", changed).filter("changed")
@@ -79,7 +82,8 @@ class ForecastHistory:
     def start(self, stored: DataFrame) -> None:
         """Begin with the rows of the stored table, the first revision of each key."""
         configure_writes(self.spark)
-        first = latest_per_key(without_null_keys(stored)).select(
+        dealt = by_day_and_city(without_null_keys(stored).withColumn(PARTITION_COLUMN, utc_date(F.col("forecast_timestamp"))))
+        first = latest_per_key(dealt, keys=(PARTITION_COLUMN, *KEY_COLUMNS)).select(
             *KEY_COLUMNS, F.lit(1).alias("revision"), F.col("load_timestamp").alias("valid_from"),
             F.lit(None).cast("timestamp").alias("valid_to"), "city_name", *VALUE_COLUMNS,
         )
@@ -99,11 +103,8 @@ class ForecastHistory:
         if not days:
             return
         held = self._stored().filter(F.unix_date(PARTITION_COLUMN).isin(days)).select(*HISTORY_COLUMNS)
-        touched = keyed.select(*KEY_COLUMNS).distinct()
-        open_now = held.filter("valid_to IS NULL")
-        others = held.filter("valid_to IS NOT NULL").unionByName(open_now.join(touched, list(KEY_COLUMNS), "left_anti"))
-        revised = revise(open_now.join(touched, list(KEY_COLUMNS), "left_semi"), keyed)
-        others.unionByName(revised).write.parquet(f"{work_dir}/history")
+        revised = revise(held.filter("valid_to IS NULL"), keyed)
+        held.filter("valid_to IS NOT NULL").unionByName(revised).write.parquet(f"{work_dir}/history")
         self._publish(self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{work_dir}/history"))
 
     def _stored(self) -> DataFrame:
@@ -111,8 +112,8 @@ class ForecastHistory:
         return self.spark.read.schema(T.StructType([*HISTORY_SCHEMA.fields, days])).parquet(self.path)
 
     def _publish(self, rows: DataFrame) -> None:
-        """Replace the days that ``rows`` hold; other days keep their files."""
-        by_day = laid_out(rows.withColumn(PARTITION_COLUMN, utc_date(F.col("forecast_timestamp"))))
+        """Replace the days that ``rows``, dealt by day and city, hold; other days keep their files."""
+        by_day = in_order(rows.withColumn(PARTITION_COLUMN, utc_date(F.col("forecast_timestamp"))))
         by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(self.path)
 
 

@@ -54,3 +54,18 @@ def test_views_read_only_needed_columns_from_flat_files(spark, sf001):
     plan = _plan(views.high_humidity(read_table(spark, sf001, "forecasts")))
     assert "PushedFilters: [IsNotNull(humidity), GreaterThan(humidity,90.0)]" in plan
     assert "ReadSchema: struct<city_name:string,forecast_timestamp:timestamp,humidity:double>" in plan
+
+
+def test_stored_rows_are_exchanged_once_by_upsert_and_history(spark, tmp_path):
+    from cirrus.operators.merge import fold_state
+    from cirrus.plans.history import HISTORY_SCHEMA, revise
+    from cirrus.plans.table import by_day_and_city
+    from cirrus.schemas import TABLE_SCHEMA, UPDATES_SCHEMA
+
+    for name, schema in (("stored", TABLE_SCHEMA), ("last", HISTORY_SCHEMA), ("staged", UPDATES_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}")
+    stored, last, staged = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("stored", "last", "staged"))
+    staged = staged.withColumn("load_order", F.lit(1))
+    for rows in (fold_state(stored, staged, deal=by_day_and_city), revise(last, staged)):
+        plan = _plan(rows)
+        assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1, plan
