@@ -245,7 +245,7 @@ def learn_curve(model: ToxicityModel, measured: DataFrame, labels: DataFrame, pa
     Each step sums over the different cases, kept under ``path``. The slopes are
     held back a little, so that clean cuts stay finite.
     """
-    if not model.evidence:
+    if model.offset:  # only one label is known
         return
     cases = measured.join(_known(labels), "doc_id").groupBy("toxic", *EVIDENCE).agg(F.count("*").alias("n"))
     cases.write.parquet(path)

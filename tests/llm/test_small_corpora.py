@@ -320,6 +320,12 @@ def test_every_label_counts_as_evidence(spark, tmp_path):
     assert model.evidence["grumpo\n"] == pytest.approx(expected, abs=1e-9)
 
 
+def test_without_telling_words_the_share_of_toxic_documents_is_the_score(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "river", int(i % 5 == 0)) for i in range(100)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), str(tmp_path / "even"))
+    assert toxicity.score(docs.limit(1), model).first()["score"] == pytest.approx(0.2, abs=0.01)
+
+
 def test_search_equals_full_comparison(spark, tmp_path):
     rng = np.random.default_rng(6)
     vectors = rng.integers(-2, 3, (90, 5)) / 4
