@@ -1,11 +1,12 @@
 """Token-id files compressed by pair replacement (Re-Pair), readable at any document.
 
 Ids are written in blocks. A block has its own grammar: the most frequent pair
-of symbols becomes a new symbol, again and again, until no pair is frequent. A
-rule never spans a boundary between the text chunks that the tokenizer keeps
-apart, so pairs are counted over the block's distinct chunks, each weighted by
-its occurrences. With every symbol the block stores how many ids it expands to,
-so one document is found and decoded without expanding those before it.
+of symbols becomes a new symbol, again and again, until no pair is frequent.
+Pairs inside the text chunks that the tokenizer keeps apart come first, counted
+over the block's distinct chunks, each weighted by its occurrences. Then pairs
+are replaced throughout each document, so words that come together and copied
+passages become one symbol. With every rule the block stores how many ids it
+expands to, so one document is found and decoded without expanding those before it.
 
 A file is Parquet with one row per block, written by Spark, so lost tasks leave
 no half-written files and any storage that Spark writes to can hold them.
@@ -37,6 +38,9 @@ KEPT_CHUNKS = 600_000
 JOINED_CHUNKS = 256
 # Bytes of text in a block.
 BLOCK_TEXT = 8 << 20
+# Occurrences from which on a pair saves more than its rule takes: 4 bytes each, against 12.
+FREQUENT = 4
+_SPREAD = -0x61C8864680B583EB
 
 BLOCK_SCHEMA = """
 shard int, block int, first_token long, n_tokens long,
@@ -55,15 +59,17 @@ class Grammar:
         """All rules' ids, one rule after another, and the start of each."""
         starts = np.cumsum(self.lengths) - self.lengths
         ids = np.zeros(int(self.lengths.sum()), np.uint32)
-        for (left, right), at, n in zip(self.rules.tolist(), starts.tolist(), self.lengths.tolist()):
-            for symbol, place in ((left, at), (right, None)):
-                if symbol < FIRST_RULE:
-                    ids[at + n - 1 if place is None else at] = symbol
-                else:
-                    size = int(self.lengths[symbol - FIRST_RULE])
-                    source = int(starts[symbol - FIRST_RULE])
-                    to = at + n - size if place is None else at
-                    ids[to : to + size] = ids[source : source + size]
+        order = np.argsort(self.lengths, kind="stable")
+        # Both symbols of a rule expand to fewer ids than the rule, so shorter rules come first.
+        for own in np.split(order, np.flatnonzero(np.diff(self.lengths[order])) + 1):
+            to = starts[own]
+            for symbols in self.rules[own].T:
+                plain = symbols < FIRST_RULE
+                ids[to[plain]] = symbols[plain]
+                rules = symbols[~plain] - FIRST_RULE
+                ids[spans(to[~plain], self.lengths[rules])] = ids[spans(starts[rules], self.lengths[rules])]
+                to = to + 1
+                to[~plain] += self.lengths[rules] - 1
         return ids, starts
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
@@ -77,54 +83,66 @@ class Grammar:
         return np.concatenate([ids, symbols.astype(np.uint32)])[spans(source, length)]
 
 
-def compress(
-    symbols: np.ndarray, sizes: np.ndarray, weights: np.ndarray, least: int = 16, rounds: int = 24
-) -> tuple[Grammar, np.ndarray, np.ndarray]:
-    """Replace pairs inside sequences that occur ``weights`` times each.
+def compress(symbols: np.ndarray, sizes: np.ndarray, weights: np.ndarray | None = None, known: Grammar | None = None) -> tuple[Grammar, np.ndarray, np.ndarray]:
+    """Replace pairs inside sequences, that occur ``weights`` times each, until no pair is frequent.
 
     ``symbols`` holds the sequences, of ``sizes``, one after another. Each round
-    replaces every pair that occurs at least ``least`` times and is the most
-    frequent one that its symbols take part in; rounds end when there is none.
-    Returns the grammar, the shortened sequences and their sizes.
+    replaces every frequent pair where no pair that overlaps it is more frequent.
+    Returns the grammar, which goes on from the ``known`` one, the shortened
+    sequences and their sizes.
     """
-    symbols, owner = symbols.astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)
-    rules: list[np.ndarray] = []
-    lengths: list[np.ndarray] = []
-    n_rules = 0
-    all_lengths = np.zeros(0, np.int64)
-    # Pairs that start here are counted; a rare pair is not looked at again until one of its symbols changes.
-    counted = np.ones(len(symbols), bool)
-    for _ in range(rounds):
-        inside = np.flatnonzero(counted[:-1] & (owner[1:] == owner[:-1]))
-        if not len(inside):
+    n = len(symbols)
+    symbols = np.append(symbols, 0).astype(np.int64)
+    ends = np.cumsum(sizes)
+    # Symbols are linked, so a round looks only at the pairs that may still be frequent. Place n is behind all.
+    behind, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+    last = ends[sizes > 0] - 1
+    behind[last] = behind[n] = n
+    before[np.append(0, last + 1)] = n
+    times = None if weights is None else np.repeat(weights, sizes)
+    rank = np.full(n + 1, n, np.int32)
+    there, counted = np.ones(n, bool), np.ones(n, bool)
+    rules, lengths = [known.rules] if known else [np.zeros((0, 2), np.int64)], known.lengths if known else np.zeros(0, np.int64)
+    while True:
+        at = np.flatnonzero(counted)
+        at = at[behind[at] < n]
+        keys = symbols[at] << 32 | symbols[behind[at]]
+        if len(at) > 1 << 16:  # most pairs are rare, and so are all that share their hash
+            hashes = (keys * _SPREAD >> 42) & (1 << 22) - 1
+            often = np.bincount(hashes, None if times is None else times[at])[hashes] >= FREQUENT
+            at, keys = at[often], keys[often]
+        pairs, which = np.unique(keys, return_inverse=True)
+        counts = np.bincount(which, None if times is None else times[at], len(pairs))
+        order = np.empty(len(pairs), np.int32)
+        order[np.argsort(-counts, kind="stable")] = np.arange(len(pairs))
+        often = counts[which] >= FREQUENT
+        at, which = at[often], which[often]
+        if not len(at):
             break
-        keys, which = np.unique(symbols[inside] << 32 | symbols[inside + 1], return_inverse=True)
-        counts = np.bincount(which, weights[owner[inside]])
-        counted[inside[counts[which] < least]] = False
-        rank = np.empty(len(keys), np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(len(keys))
-        # A pair is replaced where no neighbouring pair is more frequent, so no two replacements overlap.
-        own = np.full(len(symbols) + 1, len(keys))
-        own[inside + 1] = np.where(counts[which] >= least, rank[which], len(keys))
-        here, before, after = own[1:-1], own[:-2], own[2:]
-        start = np.flatnonzero((here < len(keys)) & (here < before) & (here <= after))
-        start = start[np.r_[True, np.diff(start) > 1]] if len(start) else start
-        if not len(start):
-            break
-        used, which = np.unique(symbols[start] << 32 | symbols[start + 1], return_inverse=True)
-        pairs = np.stack([used >> 32, used & 0xFFFFFFFF], axis=1)
-        size = [np.where(p >= FIRST_RULE, all_lengths[np.where(p >= FIRST_RULE, p - FIRST_RULE, 0)] if n_rules else 1, 1) for p in pairs.T]
-        rules.append(pairs)
-        lengths.append(size[0] + size[1])
-        all_lengths = np.concatenate([all_lengths, lengths[-1]])
-        symbols[start] = FIRST_RULE + n_rules + which
-        n_rules += len(used)
-        counted[start] = counted[np.maximum(start - 1, 0)] = True
-        keep = np.ones(len(symbols), bool)
-        keep[start + 1] = False
-        symbols, owner, counted = symbols[keep], owner[keep], counted[keep]
-    grammar = Grammar(np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), all_lengths)
-    return grammar, symbols, np.bincount(owner, minlength=len(sizes))
+        # A rare pair is not looked at again until one of its symbols changes.
+        counted[:] = False
+        counted[at] = True
+        rank[at] = order[which]
+        start = at[(rank[at] <= rank[before[at]]) & (rank[at] <= rank[behind[at]])]
+        rank[at] = n
+        # Neighbours among these are one pair again and again, as in "aaaa": every other one is replaced.
+        number = np.arange(len(start))
+        follows = np.append(False, behind[start[:-1]] == start[1:])
+        start = start[(number - np.maximum.accumulate(np.where(follows, 0, number))) % 2 == 0]
+        gone = behind[start]
+        used, which = np.unique(symbols[start] << 32 | symbols[gone], return_inverse=True)
+        made = np.stack([used >> 32, used & 0xFFFFFFFF], axis=1)
+        symbols[start] = FIRST_RULE + len(lengths) + which
+        rules.append(made)
+        lengths = np.append(lengths, np.where(made < FIRST_RULE, 1, np.append(lengths, 1)[np.maximum(made - FIRST_RULE, -1)]).sum(axis=1))
+        there[gone] = counted[gone] = False
+        behind[start] = behind[gone]
+        before[behind[start]] = start
+        before[n] = n
+        earlier = before[start]
+        counted[start] = counted[earlier[earlier < n]] = True
+    left = np.append(0, np.cumsum(there))
+    return Grammar(np.concatenate(rules), lengths), symbols[:n][there], left[ends] - left[ends - sizes]
 
 
 class ChunkIds:
@@ -190,11 +208,12 @@ def pack_block(doc_ids: np.ndarray, found: np.ndarray, counts: np.ndarray, chunk
     text = symbols[spans((np.cumsum(shorter) - shorter)[which], shorter[which])]
     first = np.cumsum(counts) - counts
     tokens = np.add.reduceat(sizes[which], first)
+    grammar, text, doc_symbols = compress(text, np.add.reduceat(shorter[which], first), known=grammar)
     return {
         "n_tokens": int(tokens.sum()),
         "doc_ids": doc_ids.astype("<i8").tobytes(),
         "doc_tokens": tokens.astype("<i8").tobytes(),
-        "doc_symbols": np.add.reduceat(shorter[which], first).astype("<i8").tobytes(),
+        "doc_symbols": doc_symbols.astype("<i8").tobytes(),
         "rules": grammar.rules.astype("<u4").tobytes(),
         "lengths": grammar.lengths.astype("<u4").tobytes(),
         "symbols": text.astype("<u4").tobytes(),

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from math import log, log10
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -83,6 +84,18 @@ def test_pair_replacement_shortens_and_expands_back():
     assert grammar.expand(short).tolist() == symbols.tolist()
 
 
+def test_pairs_are_replaced_across_words_until_none_is_frequent():
+    words = np.random.default_rng(2).permutation(2000)  # 2000 different one-token words, in the same order in five texts
+    chunk = SimpleNamespace(ids=np.arange(2000, dtype=np.uint32) + 1, sizes=np.ones(2000, np.int64))
+    texts = [words, words, np.append(words, 7), words, words, np.full(999, 3)]
+    block = grammar_files.pack_block(np.arange(6), np.concatenate(texts), np.array(list(map(len, texts))), chunk)
+    assert [(d, ids.tolist()) for d, _, ids in grammar_files.unpack_block(block)] == [(d, (t + 1).tolist()) for d, t in enumerate(texts)]
+    symbols, of_text = np.frombuffer(block["symbols"], "<u4"), np.repeat(np.arange(6), np.frombuffer(block["doc_symbols"], "<i8"))
+    assert (of_text < 5).sum() == 6
+    pairs = Counter((a, b) for a, b, x, y in zip(symbols, symbols[1:], of_text, of_text[1:]) if x == y)
+    assert max(pairs.values()) < grammar_files.FREQUENT
+
+
 def test_pieces_equal_the_library_and_decode(odd, empty):
     import sentencepiece
 
