@@ -48,7 +48,9 @@ def fold_state(
 
     Returns the table columns (optional columns already carried over for the
     rows that win), ``load_order`` (0 for stored rows), ``_first`` (the first
-    source holding the key) and ``_keep`` (the row is in the resulting table).
+    source holding the key), ``_keep`` (the row is in the resulting table) and
+    ``_grown`` (by how many rows its batch lets the key grow: the first batch
+    turns all stored copies, or none, into one row).
     Stored rows that are replaced are left out.
 
     Stored rows of keys no batch touches stay as they are, copies included; of
@@ -62,7 +64,7 @@ def fold_state(
     staged = without_null_keys(with_all_present(batches, optional)).select(
         *cols, F.col("load_order").cast("int").alias("load_order"), *[F.coalesce(F.col(f), F.lit(True)).alias(f) for f in flags]
     )
-    unkeyed = null_key_rows(current).select(*cols, F.lit(0).alias("load_order"), F.lit(0).alias("_first"), F.lit(True).alias("_keep"))
+    unkeyed = null_key_rows(current).select(*cols, F.lit(0).alias("load_order"), F.lit(0).alias("_first"), F.lit(True).alias("_keep"), F.lit(0).alias("_grown"))
     keyed = without_null_keys(current).select(*cols)
     union = keyed.select(*cols, F.lit(0).alias("load_order"), *[F.lit(True).alias(f) for f in flags]).unionByName(staged)
     # The day follows from the key; named among the keys, it lets rows stay where they were dealt by day.
@@ -79,11 +81,14 @@ def fold_state(
         F.max("_rn").over(by_key).alias("_last_rn"),
         F.min("load_order").over(by_key).alias("_first"),
         F.max("load_order").over(by_key).alias("_last"),
+        F.min(F.when(F.col("load_order") > 0, F.col("load_order"))).over(by_key).alias("_first_staged"),
+        F.count(F.when(F.col("load_order") == 0, 1)).over(by_key).alias("_copies"),
         *[F.max_by(F.col(c), F.col(f"_o_{c}")).over(by_key).alias(f"_v_{c}") for c in optional],
     )
     winner = (F.col("_rn") == F.col("_last_rn")) & (F.col("_last") > 0)
     out = [F.when(winner, F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c) if c in optional else F.col(c) for c in cols]
-    folded = u.select(*out, "load_order", "_first", (winner | (F.col("_last") == 0)).alias("_keep"))
+    grown = F.when(F.col("load_order") == F.col("_first_staged"), 1 - F.col("_copies")).otherwise(0).cast("int")
+    folded = u.select(*out, "load_order", "_first", (winner | (F.col("_last") == 0)).alias("_keep"), grown.alias("_grown"))
     return unkeyed.unionByName(folded.filter(F.col("_keep") | (F.col("load_order") > 0)))
 
 
@@ -93,11 +98,12 @@ def fold_batches(current: DataFrame, batches: DataFrame, optional: Sequence[str]
 
 
 def counts_from_state(state: DataFrame, batches: DataFrame, order: DataFrame) -> DataFrame:
-    """Per-batch counts read off a saved fold state: NULL-key rows, staged keys, updates, inserts."""
-    keys = state.filter(F.col("load_order") > 0).select("load_order", *KEY_COLUMNS, "_first").distinct()
+    """Per-batch counts read off a saved fold state: NULL-key rows, staged keys, updates, inserts, and rows that the table grew by."""
+    keys = state.filter(F.col("load_order") > 0).select("load_order", *KEY_COLUMNS, "_first", "_grown").distinct()
     counts = keys.groupBy("load_order").agg(
         F.count(F.lit(1)).alias("staged"),
         F.sum(F.when(F.col("_first") < F.col("load_order"), 1).otherwise(0)).alias("updated"),
+        F.sum("_grown").alias("grown"),
     )
     nulls = null_key_rows(batches).groupBy(F.col("load_order").cast("int").alias("load_order")).agg(
         F.count(F.lit(1)).alias("null_keys")
@@ -112,6 +118,7 @@ def counts_from_state(state: DataFrame, batches: DataFrame, order: DataFrame) ->
         F.coalesce("staged", F.lit(0)).cast("long").alias("staged"),
         F.coalesce("updated", F.lit(0)).cast("long").alias("updated"),
         (F.coalesce("staged", F.lit(0)) - F.coalesce("updated", F.lit(0))).cast("long").alias("inserted"),
+        F.coalesce("grown", F.lit(0)).cast("long").alias("grown"),
     )
 
 

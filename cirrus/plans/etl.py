@@ -215,30 +215,43 @@ def read_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
 def load_run(
     spark: SparkSession, table: ForecastTable, landing: DataFrame, manifest: DataFrame, batch_id: str, work_dir: str, audit_dir: str
 ) -> None:
-    """Load one landed run into the lasting ``table`` and keep its audit row under ``audit_dir``.
+    """Load one landed run into the lasting ``table`` and keep its audit row under ``audit_dir``, as ``load_runs`` does."""
+    load_runs(spark, table, landing, manifest, [batch_id], work_dir, audit_dir)
 
-    Only the run's replies are read, and only the days that its rows touch are
-    rewritten. Loading a run again replaces its audit row. ``work_dir`` must be new.
+
+def load_runs(
+    spark: SparkSession, table: ForecastTable, landing: DataFrame, manifest: DataFrame, batch_ids: Sequence[str], work_dir: str, audit_dir: str
+) -> None:
+    """Load landed runs into the lasting ``table`` in load order and keep an audit row for each under ``audit_dir``.
+
+    Table and audit rows are those of one load after another, but the runs'
+    replies are read once, and the days that their rows touch are rewritten once
+    for all of them. Loading a run again replaces its audit row. ``work_dir`` must be new.
     """
-    run = landing.filter(F.col("batch_id") == batch_id)
-    decoded = decode_once(run, f"{work_dir}/decoded")
+    runs = landing.filter(F.col("batch_id").isin(list(batch_ids)))
+    decoded = decode_once(runs, f"{work_dir}/decoded")
     items = L.items_of(decoded)
-    quarantine(run, decoded).write.parquet(f"{work_dir}/quarantine")
+    quarantine(runs, decoded).write.parquet(f"{work_dir}/quarantine")
     transformed = _transform_items(items, manifest)
     transformed.write.parquet(f"{work_dir}/transformed")
     transformed = spark.read.schema(transformed.schema).parquet(f"{work_dir}/transformed")
     staged = write_staging(stage_batches(transformed), f"{work_dir}/staging")
-    batches = staged.join(F.broadcast(run_field_presence(run, items)), "batch_id", "left").withColumn("load_order", F.lit(1))
-    order = manifest_times(manifest.filter(F.col("batch_id") == batch_id)).withColumn("load_order", F.lit(1))
+    order = load_order(manifest.filter(F.col("batch_id").isin(list(batch_ids)))).select("batch_id", "load_timestamp", "load_order")
+    # One row per run on the other side of both joins.
+    batches = staged.join(F.broadcast(run_field_presence(runs, items)), "batch_id", "left")
+    batches = batches.join(F.broadcast(order.select("batch_id", "load_order")), "batch_id", "left").fillna(1, ["load_order"])
     report = table.upsert(batches, order.select("batch_id", "load_order"), work_dir)
 
-    extracted, kept, rows = items.count(), transformed.count(), table.read().count()
-    outcome = F.when(F.lit(extracted == 0), "no_data").when(F.col("staged") == 0, "nothing_staged").otherwise("loaded")
-    counts = order.join(report.counts.select("batch_id", "staged", "updated", "inserted"), "batch_id", "left").fillna(0)
+    rows = table.read().count()
+    later = Window.orderBy(F.col("load_order").desc()).rowsBetween(Window.unboundedPreceding, -1)  # one row per run
+    counts = order.join(report.counts.drop("load_order"), "batch_id", "left")
+    for name, counted in (("extracted", items), ("transformed", transformed)):
+        counts = counts.join(counted.groupBy("batch_id").agg(F.count("*").alias(name)), "batch_id", "left")
+    counts = counts.fillna(0)
+    outcome = F.when(F.col("extracted") == 0, "no_data").when(F.col("staged") == 0, "nothing_staged").otherwise("loaded")
     audit = counts.select(
-        "load_timestamp", outcome.alias("outcome"), F.lit(extracted).cast("long").alias("extracted"),
-        F.lit(kept).cast("long").alias("transformed"), *[F.col(c).cast("long") for c in ("staged", "updated", "inserted")],
-        F.lit(rows).cast("long").alias("table_rows"), "batch_id",
+        "load_timestamp", outcome.alias("outcome"), *[F.col(c).cast("long") for c in ("extracted", "transformed", "staged", "updated", "inserted")],
+        (F.lit(rows) - F.coalesce(F.sum("grown").over(later), F.lit(0))).cast("long").alias("table_rows"), "batch_id",
     )
     audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(audit_dir)
 

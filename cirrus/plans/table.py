@@ -144,14 +144,14 @@ class ForecastTable:
         work = work_dir.rstrip("/")
         counts_path = f"{work}/merge_counts"
         if not days:
-            merge_counts(current_days, batches, order).write.mode("overwrite").parquet(counts_path)
+            merge_counts(current_days, batches, order).withColumn("grown", F.lit(0).cast("long")).write.mode("overwrite").parquet(counts_path)
             return UpsertReport(counts=self.spark.read.parquet(counts_path), days=[], merged_path=None)
         # The fold state (every source row with what the fold keeps) is saved once; the counts and the
         # published days are both read from it, and it can be published again after a failure.
         state_path = f"{work}/merged"
         # Rows are dealt by day and city before the fold, so neither it nor publishing exchanges them again.
         state = fold_state(current_days, batches, deal=by_day_and_city)
-        extra = ["load_order", "_first", "_keep"]
+        extra = ["load_order", "_first", "_keep", "_grown"]
         with_partition(state, extra).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(state_path)
         saved = self.spark.read.parquet(state_path)
         counts_from_state(saved, batches, order).write.mode("overwrite").parquet(counts_path)

@@ -125,6 +125,29 @@ def test_loading_runs_in_turn_and_again(spark, tmp_path):
     assert sorted(round(r[0], 2) for r in table.read().select("temperature_celsius").collect()) == [26.85, 36.85, 37.85]
 
 
+def test_loading_runs_at_once_reads_and_rewrites_once(spark, tmp_path):
+    manifest = spark.createDataFrame(
+        [(f"run-{i}", AT + dt.timedelta(hours=3 * i), "landing/") for i in (1, 2, 3, 4)], schemas.MANIFEST_SCHEMA
+    )
+    day = 86400
+    landing = _landing(spark, [_body(300.0), _body(301.0, 1776060000 + day)])
+    for run, bodies in (("run-2", [_body(310.0, 1776060000 + day), _body(311.0, 1776070800 + day)]), ("run-4", [_body(305.0)])):
+        landing = landing.unionByName(_landing(spark, bodies, run))
+    found = []
+    for name, loads in (("turns", [["run-1"], ["run-2"], ["run-3"], ["run-4"]]), ("once", [["run-4", "run-2", "run-1", "run-3"]])):
+        table = ForecastTable(spark, str(tmp_path / name / "table"))
+        etl.load_run(spark, table, landing, manifest, "run-1", str(tmp_path / name / "first"), str(tmp_path / name / "audit"))
+        table.overwrite(spark.createDataFrame(table.read().collect() * 2, table.read().schema))  # every stored row twice
+        upsert, rewrites = table.upsert, []
+        table.upsert = lambda *args: rewrites.append(1) or upsert(*args)
+        for n, runs in enumerate(loads):
+            etl.load_runs(spark, table, landing, manifest, runs, str(tmp_path / name / f"work-{n}"), str(tmp_path / name / "audit"))
+        assert len(rewrites) == len(loads)
+        found.append([sorted(map(str, rows.collect())) for rows in (table.read(), etl.read_audit(spark, str(tmp_path / name / "audit")))])
+    assert found[0] == found[1]
+    assert ["table_rows=2" in row for row in found[0][1]] == [True, False, False, False]
+
+
 def test_a_cluster_without_shared_folder_is_refused():
     class Session:
         class conf:  # the settings of a session on a cluster
