@@ -33,9 +33,10 @@ def latest_per_key(
     df: DataFrame, keys: Sequence[str] = KEY_COLUMNS, first: Sequence[str] = ("load_timestamp",)
 ) -> DataFrame:
     """Keep one row per key: largest ``first`` columns, then the row that sorts last on all columns in order."""
-    cols = list(df.columns)
-    best = F.max(F.struct(*[F.col(c) for c in first], F.struct(*[F.col(c) for c in cols]).alias("row")))
-    return df.groupBy(*keys).agg(best.alias("_best")).select("_best.row.*")
+    # Rows of a group agree in the keys, and those that tie in the first columns too: the struct holds each column once.
+    compared = [*first, *[c for c in df.columns if c not in (*keys, *first)]]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 # ---------------------------------------------------------------- the same results stated in SQL (DuckDB dialect)
