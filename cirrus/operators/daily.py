@@ -71,13 +71,18 @@ def day_metrics(df: DataFrame, group_cols: Sequence[str], hours: tuple[int, int]
 
 
 def enrich_daily_metrics(df: DataFrame, group_cols: Sequence[str], hours: tuple[int, int] = TREND_HOURS) -> DataFrame:
-    """Replace the three metric columns of every row by its group-day values; other columns unchanged."""
-    metrics = day_metrics(df, group_cols, hours)
+    """Replace the three metric columns of every row by its group-day values; other columns unchanged.
+
+    A group's days are joined as one map, so rows that the outlier rule has
+    dealt by group already are not exchanged again.
+    """
     metric_cols = ["daily_avg_temp_celsius", "humidity_trend", "daily_avg_feels_like_celsius"]
-    base = df.drop(*[c for c in metric_cols if c in df.columns]).withColumn(
-        "forecast_date", utc_date(F.col("forecast_timestamp"))
-    )
-    out = base.join(metrics, on=[*group_cols, "forecast_date"], how="left").drop("forecast_date")
+    by_day = F.collect_list(F.struct("forecast_date", F.struct(*metric_cols)))
+    days = day_metrics(df, group_cols, hours).groupBy(*group_cols).agg(F.map_from_entries(by_day).alias("_days"))
+    base = df.drop(*[c for c in metric_cols if c in df.columns])
+    found = base.join(days, on=list(group_cols), how="left")
+    of_day = F.try_element_at("_days", utc_date(F.col("forecast_timestamp")))
+    out = found.select(*base.columns, of_day.alias("_day")).select(*base.columns, "_day.*")
     order = list(df.columns) if all(c in df.columns for c in metric_cols) else list(df.columns) + metric_cols
     return out.select(*order)
 

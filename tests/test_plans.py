@@ -69,3 +69,18 @@ def test_stored_rows_are_exchanged_once_by_upsert_and_history(spark, tmp_path):
     for rows in (fold_state(stored, staged, deal=by_day_and_city), revise(last, staged)):
         plan = _plan(rows)
         assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1, plan
+
+
+def test_rows_dealt_by_group_get_their_daily_metrics_there(spark, tmp_path):
+    from cirrus.operators.cleaning import sigma_filter
+    from cirrus.operators.daily import enrich_daily_metrics
+    from cirrus.schemas import UPDATES_SCHEMA
+
+    spark.createDataFrame([], UPDATES_SCHEMA).write.parquet(f"{tmp_path}/staged")
+    groups = ["batch_id", "city_name"]
+    kept = sigma_filter(spark.read.parquet(f"{tmp_path}/staged").hint("merge"), groups)
+    found = _plan(enrich_daily_metrics(kept, groups))
+    # The rows and the outlier statistics, for the result and for the metrics.
+    assert found.count("Exchange hashpartitioning(batch_id") <= 4 and "forecast_date" not in "".join(
+        line for line in found.splitlines() if "Exchange" in line
+    ), found
